@@ -27,7 +27,9 @@ def trailing_years(df: DataFrame, years: int = 2) -> DataFrame:
     29 February maps to 28 February (``add_months`` clamps to the month end).
     """
     newest = F.max("date").over(Window.partitionBy("symbol"))
-    return df.filter(F.col("date") >= F.add_months(newest, -12 * years))
+    return (df.withColumn("_newest", newest)
+            .filter(F.col("date") >= F.add_months(F.col("_newest"), -12 * years))
+            .drop("_newest"))
 
 
 def training_frame(features: DataFrame, years: int = 2, order: str = "cut_first") -> DataFrame:

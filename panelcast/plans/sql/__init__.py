@@ -47,4 +47,4 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n)"
