@@ -120,3 +120,31 @@ def signal_coverage(classified: DataFrame) -> DataFrame:
         F.min("target_date").alias("first_date"),
         F.max("target_date").alias("last_date"),
     )
+
+
+# Wording of the scoring prompt.  The scale runs from extremely bullish (1.0)
+# to extremely bearish (-1.0); the reply must be a single JSON object.
+PROMPT_TEMPLATE = (
+    "You are rating how news may move the stock %s.\n"
+    "Headlines about the company from %s to %s:\n%s\n"
+    "Headlines about its industry over the same days:\n%s\n"
+    "For each horizon (2, 5 and 14 trading days after %s) pick one value on this scale: "
+    "1.0 extremely bullish, 0.5 bullish, 0.2 slightly bullish, 0.0 neutral, "
+    "-0.2 slightly bearish, -0.5 bearish, -1.0 extremely bearish.\n"
+    "Also give your confidence between 0 and 1.\n"
+    "Answer with one JSON object and nothing else, in this form:\n"
+    '{"stock": "%s", "date": "%s", "return_2_signal": 0.0, "return_5_signal": 0.0, '
+    '"return_14_signal": 0.0, "confidence": 0.0}'
+)
+
+
+def signal_prompts(digests: DataFrame, days: int = 7) -> DataFrame:
+    """One scoring prompt per (symbol, target_date) from its company and industry digests."""
+    sym = F.upper(F.col("symbol"))
+    start = F.date_format("range_start", "yyyy-MM-dd")
+    target = F.date_format("target_date", "yyyy-MM-dd")
+    with_start = digests.withColumn("range_start", F.date_sub("target_date", days))
+    prompt = F.format_string(PROMPT_TEMPLATE, sym, start, target, F.col("company_digest"),
+                             F.col("industry_digest"), target, sym, target)
+    return with_start.select("symbol", "target_date", "range_start", "company_digest", "industry_digest",
+                             prompt.alias("prompt"))

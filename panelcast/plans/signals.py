@@ -59,3 +59,10 @@ def run_ingest_signal_replies(spark: SparkSession, data_dir: str, signals_path:
         rejects.write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
+
+
+def build_signal_prompts(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """One scoring prompt per symbol and backlog date, from the eight-day news digests."""
+    from panelcast.plans.news import news_window_digest
+
+    return signals.signal_prompts(news_window_digest(spark, data_dir, as_of))
