@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col_(c: str | Column) -> Column:
@@ -20,7 +19,7 @@ def col_(c: str | Column) -> Column:
 
 def utc_wall(ts: str | Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(ts)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_date(ts: str | Column) -> Column:

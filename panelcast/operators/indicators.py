@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from panelcast.schemas import HORIZONS, SIGNAL_COLUMNS
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
+
+
+def by_symbol() -> Window:
+    """Each symbol's rows in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def rows(n: int) -> Window:
     """The current row and the n - 1 before it."""
-    return BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    return by_symbol().rowsBetween(-(n - 1), 0)
 
 
 def full(value: Column, inputs: Column, n: int) -> Column:
@@ -42,7 +46,7 @@ def rsi(close: str, n: int) -> Column:
 
     L = 0 < G gives 100; G = L = 0 gives null; fewer than n rows give null.
     """
-    delta = F.coalesce(F.col(close) - F.lag(close).over(BY_SYMBOL), F.lit(0.0))
+    delta = F.coalesce(F.col(close) - F.lag(close).over(by_symbol()), F.lit(0.0))
     gain = F.avg(F.greatest(delta, F.lit(0.0))).over(rows(n))
     loss = F.avg(F.greatest(-delta, F.lit(0.0))).over(rows(n))
     value = (F.when((loss == 0) & (gain > 0), F.lit(100.0))
@@ -52,7 +56,7 @@ def rsi(close: str, n: int) -> Column:
 
 def true_range(high: str = "high", low: str = "low", close: str = "close") -> Column:
     """Greatest non-null of high - low, |high - previous close|, |low - previous close|."""
-    prev = F.lag(close).over(BY_SYMBOL)
+    prev = F.lag(close).over(by_symbol())
     return F.greatest(F.col(high) - F.col(low), F.abs(F.col(high) - prev), F.abs(F.col(low) - prev))
 
 
@@ -63,17 +67,17 @@ def atr(n: int, tr_col: str = "_tr") -> Column:
 
 def forward_fill(c: str) -> Column:
     """Carry the last non-null value forward; leading nulls stay."""
-    return F.last(c, ignorenulls=True).over(BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0))
+    return F.last(c, ignorenulls=True).over(by_symbol().rowsBetween(Window.unboundedPreceding, 0))
 
 
 def forward_return(close: str, h: int) -> Column:
     """(close h rows later - close) / close; null for the last h rows or a zero close."""
-    return F.try_divide(F.lead(close, h).over(BY_SYMBOL) - F.col(close), F.col(close))
+    return F.try_divide(F.lead(close, h).over(by_symbol()) - F.col(close), F.col(close))
 
 
 def pct_change(c: str) -> Column:
     """value / previous row's value - 1; null if either is null or the previous is 0."""
-    prev = F.lag(c).over(BY_SYMBOL).cast("double")
+    prev = F.lag(c).over(by_symbol()).cast("double")
     return F.when(prev != 0, F.col(c).cast("double") / prev - F.lit(1.0))
 
 

@@ -1,0 +1,216 @@
+"""Distributed model fitting and scoring.
+
+``fit`` sends each (symbol, configuration) its flat feature rows (never the
+L-times larger windows) and trains one network per group in a grouped pandas
+UDF; groups are spread over tasks by the shuffle on (symbol, run_id), so a
+grid of configurations trains in parallel across the cluster.  One output row
+per fit carries the weights, the scalers, the chosen epoch and the per-epoch
+metric history.
+
+``predict`` co-groups each symbol's feature rows with that symbol's models and
+scores windows in one task per symbol; one symbol's history is bounded by the
+trading calendar.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.operators.lstm import Adam, Network, horizon_weights, stopped, weighted_loss_grad
+from panelcast.schemas import ALL_MODEL_FEATURES, TARGETS
+
+VALUE_COLUMNS = ALL_MODEL_FEATURES + TARGETS
+CONFIG_COLUMNS = ["run_id", "feature_columns", "target_columns", "projection_size", "hidden_size", "num_layers",
+                  "seq_len", "num_epochs", "lr", "weight_decay"]
+
+FIT_SCHEMA = (
+    "symbol STRING, run_id STRING, weights BINARY, feature_columns ARRAY<STRING>, target_columns ARRAY<STRING>, "
+    "seq_len INT, feature_mean ARRAY<DOUBLE>, feature_scale ARRAY<DOUBLE>, target_mean ARRAY<DOUBLE>, "
+    "target_scale ARRAY<DOUBLE>, start_date DATE, end_date DATE, epochs BIGINT, best_step BIGINT, "
+    "history ARRAY<STRUCT<step: BIGINT, key: STRING, value: DOUBLE>>"
+)
+PREDICTION_SCHEMA = "run_id STRING, symbol STRING, date DATE, target STRING, predicted DOUBLE"
+
+BATCH_SIZE = 64
+
+
+def seed_of(run_id: str) -> int:
+    return int.from_bytes(hashlib.sha256(run_id.encode()).digest()[:8], "little")
+
+
+def scaler(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and population deviation per column; a constant column gets scale 1."""
+    mean = values.mean(0)
+    scale = values.std(0)
+    return mean, np.where(scale == 0, 1.0, scale)
+
+
+def windows(x: np.ndarray, y: np.ndarray, seq_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``seq_len`` consecutive rows with the last row's targets."""
+    n = len(x) - seq_len + 1
+    if n <= 0:
+        return np.zeros((0, seq_len, x.shape[1]), x.dtype), np.zeros((0, y.shape[1]), y.dtype)
+    idx = np.arange(seq_len)[None, :] + np.arange(n)[:, None]
+    return x[idx], y[seq_len - 1:]
+
+
+def holdout_metrics(net: Network, x: np.ndarray, y: np.ndarray, w: np.ndarray, targets: list[str],
+                    t_mean: np.ndarray, t_scale: np.ndarray) -> dict[str, float]:
+    """Inference-mode metrics on scaled windows: weighted val_loss and per-target errors."""
+    pred, _ = net.forward(x, train=False)
+    se = (pred - y) ** 2
+    out = {"val_loss": float((se * w).sum(1).mean())}
+    pred_u, y_u = pred * t_scale + t_mean, y * t_scale + t_mean
+    for k, name in enumerate(targets):
+        out[f"{name}_test_loss"] = float(se[:, k].mean())
+        out[f"{name}_test_unscaled_mae"] = float(np.abs(pred_u[:, k] - y_u[:, k]).mean())
+        out[f"{name}_test_direction_acc"] = float(((pred_u[:, k] > 0) == (y_u[:, k] > 0)).mean())
+    return out
+
+
+def train_one(rows: pd.DataFrame, config: dict, dtype=np.float32) -> dict:
+    """Fit one network on a symbol's rows (with a ``split`` column) for one configuration."""
+    features, targets = list(config["feature_columns"]), list(config["target_columns"])
+    seq_len = int(config["seq_len"])
+    rows = rows.sort_values("date")
+    train = rows[rows["split"] == "train"]
+    test = rows[rows["split"] == "test"]
+    f_mean, f_scale = scaler(train[features].to_numpy(np.float64))
+    t_mean, t_scale = scaler(train[targets].to_numpy(np.float64))
+
+    def scaled(part: pd.DataFrame):
+        x = (part[features].to_numpy(np.float64) - f_mean) / f_scale
+        y = (part[targets].to_numpy(np.float64) - t_mean) / t_scale
+        return windows(x.astype(dtype), y.astype(dtype), seq_len)
+
+    x_tr, y_tr = scaled(train)
+    x_te, y_te = scaled(test) if len(test) else (None, None)
+    has_holdout = x_te is not None and len(x_te) > 0
+    w = horizon_weights(len(targets), float(config["weight_decay"])).astype(dtype)
+    net = Network(len(features), len(targets), int(config["projection_size"]), int(config["hidden_size"]),
+                  int(config["num_layers"]), seed=seed_of(config["run_id"]), dtype=dtype)
+    opt = Adam(net.params, float(config["lr"]))
+    epochs = int(config["num_epochs"])
+    patience = max(epochs // 10, 0)
+    history, monitored, best = [], [], None
+    rng = np.random.default_rng(seed_of(config["run_id"]) + 1)
+    for epoch in range(1, epochs + 1):
+        if len(x_tr) == 0:
+            break
+        order = rng.permutation(len(x_tr))
+        losses, per_target = [], np.zeros(len(targets))
+        for start in range(0, len(order), BATCH_SIZE):
+            idx = order[start:start + BATCH_SIZE]
+            pred, cache = net.forward(x_tr[idx], train=True)
+            loss, dy = weighted_loss_grad(pred, y_tr[idx], w)
+            opt.step(net.params, net.backward(dy.astype(dtype), cache))
+            losses.append(loss)
+            per_target += ((pred - y_tr[idx]) ** 2).mean(0)
+        metrics = {"train_loss": float(np.mean(losses))}
+        metrics.update({f"{t}_train_loss": float(v / len(losses)) for t, v in zip(targets, per_target)})
+        if has_holdout:
+            metrics.update(holdout_metrics(net, x_te, y_te, w, targets, t_mean, t_scale))
+        history += [(epoch, key, value) for key, value in metrics.items()]
+        loss_now = metrics["val_loss"] if has_holdout else metrics["train_loss"]
+        monitored.append(loss_now)
+        if not np.isnan(loss_now) and (best is None or loss_now < best[0]):
+            best = (loss_now, epoch, net.to_bytes(), dict(metrics))
+        if stopped(monitored, patience):
+            break
+    if best is None:
+        best = (float("nan"), None, net.to_bytes(), {})
+    history += [(0, f"final_{key}", value) for key, value in best[3].items()]
+    return {
+        "run_id": config["run_id"], "weights": best[2], "feature_columns": features, "target_columns": targets,
+        "seq_len": seq_len, "feature_mean": f_mean.tolist(), "feature_scale": f_scale.tolist(),
+        "target_mean": t_mean.tolist(), "target_scale": t_scale.tolist(),
+        "start_date": train["date"].min() if len(train) else None,
+        "end_date": train["date"].max() if len(train) else None,
+        "epochs": len(monitored), "best_step": best[1],
+        "history": [{"step": s, "key": k, "value": v} for s, k, v in history],
+    }
+
+
+def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    config = {c: pdf[c].iloc[0] for c in CONFIG_COLUMNS}
+    result = train_one(pdf, config)
+    result["symbol"] = pdf["symbol"].iloc[0]
+    return pd.DataFrame([result])
+
+
+def fit(split_rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """Train one network per (symbol, configuration).
+
+    ``split_rows``: feature rows with ``split`` ('train' / 'test'); ``configs``:
+    one row per (symbol, run_id) with the network and training settings.
+    """
+    rows = split_rows.select("symbol", "date", "split", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
+    joined = rows.join(configs.select("symbol", *CONFIG_COLUMNS), "symbol")
+    return joined.groupBy("symbol", "run_id").applyInPandas(_fit_group, FIT_SCHEMA)
+
+
+def history_rows(fits: DataFrame) -> DataFrame:
+    """The per-epoch metric history of each fit as (symbol, run_id, step, key, value) rows."""
+    return fits.select("symbol", "run_id", F.inline("history"))
+
+
+def empty_predictions() -> pd.DataFrame:
+    return pd.DataFrame({"run_id": pd.Series([], dtype=object), "symbol": pd.Series([], dtype=object),
+                         "date": pd.Series([], dtype=object), "target": pd.Series([], dtype=object),
+                         "predicted": pd.Series([], dtype="float64")})
+
+
+def score(model: dict, rows: pd.DataFrame, since=None) -> pd.DataFrame:
+    """Predictions of one stored model for every window of ``rows`` (ending on or after ``since``)."""
+    rows = rows.sort_values("date")
+    features, targets = list(model["feature_columns"]), list(model["target_columns"])
+    seq_len = int(model["seq_len"])
+    x = (rows[features].to_numpy(np.float64) - np.asarray(model["feature_mean"])) / np.asarray(model["feature_scale"])
+    dates = rows["date"].to_numpy()
+    empty = empty_predictions()
+    if len(x) < seq_len:
+        return empty
+    idx = np.arange(seq_len)[None, :] + np.arange(len(x) - seq_len + 1)[:, None]
+    ends = dates[seq_len - 1:]
+    if since is not None and not pd.isna(since):
+        keep = ends >= since
+        idx, ends = idx[keep], ends[keep]
+    if len(idx) == 0:
+        return empty
+    net = Network.from_bytes(model["weights"])
+    pred, _ = net.forward(x[idx].astype(net.params["W_in"].dtype), train=False)
+    pred = pred * np.asarray(model["target_scale"]) + np.asarray(model["target_mean"])
+    out = pd.DataFrame(pred, columns=targets)
+    out["date"] = ends
+    long = out.melt(id_vars="date", var_name="target", value_name="predicted")
+    long["run_id"] = model["run_id"]
+    long["symbol"] = model["symbol"]
+    return long[["run_id", "symbol", "date", "target", "predicted"]]
+
+
+def _predict_group(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    parts = [score(m, rows, m.get("since")) for m in models.to_dict("records")]
+    parts = [p for p in parts if len(p)]
+    if not parts:
+        return empty_predictions()
+    return pd.concat(parts, ignore_index=True)
+
+
+def predict(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Score every window of each model's symbol with the model's own scalers; predictions unscaled.
+
+    ``models`` needs the fit columns plus an optional ``since`` date (the first
+    window end to score).
+    """
+    if "since" not in models.columns:
+        models = models.withColumn("since", F.lit(None).cast("date"))
+    rows = features.select("symbol", "date", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
+    model_cols = models.select("symbol", "run_id", "weights", "feature_columns", "target_columns", "seq_len",
+                               "feature_mean", "feature_scale", "target_mean", "target_scale", "since")
+    return (rows.groupBy("symbol").cogroup(model_cols.groupBy("symbol"))
+            .applyInPandas(_predict_group, PREDICTION_SCHEMA))

@@ -1,0 +1,110 @@
+"""The single-horizon next-close experiment, per symbol.
+
+Input is read from the CSV export of the price history; then the extended
+indicators, a chronological ratio split (the cut at int(N * (1 - f)), without
+dropping rows first), feature scaling fitted on train rows only, windows
+labelled with the close ``offset`` rows after each window, one plain LSTM per
+symbol trained with mean squared error, and the test RMSE with the split
+profile.  Each symbol trains in its own task of a grouped pandas UDF.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from panelcast.operators.indicators import extended_indicators
+from panelcast.operators.lstm import Adam, Network, stopped, weighted_loss_grad
+from panelcast.operators.training import scaler, seed_of
+from panelcast.plans.common import price_history
+from panelcast.session import scratch_path
+from panelcast.sources.csv import read_prices_csv, write_prices_csv
+
+# The notebook's feature list and training settings.
+FEATURES = ["close", "volume", "MA5", "MA10", "MA20", "RSI", "ATR", "MACD", "MACD_signal", "volatility",
+            "price_position"]
+SETTINGS = {"hidden_size": 128, "num_layers": 2, "lr": 0.001, "epochs": 100, "batch_size": 32, "seq_len": 30,
+            "patience": 15, "test_fraction": 0.2, "offset": 2}
+
+RESULT_SCHEMA = ("symbol STRING, n_train BIGINT, n_test BIGINT, epochs BIGINT, best_epoch BIGINT, "
+                 "train_loss DOUBLE, test_mse DOUBLE, test_rmse DOUBLE, train_period STRING, test_period STRING, "
+                 "label_mean DOUBLE, label_std DOUBLE")
+
+
+def _windows(x: np.ndarray, label: np.ndarray, seq_len: int, offset: int):
+    n = len(x) - seq_len - offset + 1
+    if n <= 0:
+        return np.zeros((0, seq_len, x.shape[1]), x.dtype), np.zeros((0, 1), x.dtype)
+    idx = np.arange(seq_len)[None, :] + np.arange(n)[:, None]
+    return x[idx], label[seq_len - 1 + offset:][:n, None]
+
+
+def _period(dates: pd.Series) -> str:
+    if len(dates) == 0:
+        return ""
+    return f"{pd.Timestamp(dates.min()):%Y%m%d}_{pd.Timestamp(dates.max()):%Y%m%d}"
+
+
+def run_symbol(pdf: pd.DataFrame, settings: dict = SETTINGS) -> pd.DataFrame:
+    """Train and evaluate one symbol's plain LSTM; one result row."""
+    pdf = pdf.sort_values("date")
+    train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+    mean, scale = scaler(train[FEATURES].to_numpy(np.float64)) if len(train) else (0.0, 1.0)
+
+    def prepared(part):
+        x = ((part[FEATURES].to_numpy(np.float64) - mean) / scale).astype(np.float32)
+        return _windows(x, part["close"].to_numpy(np.float32), settings["seq_len"], settings["offset"])
+
+    x_tr, y_tr = prepared(train)
+    x_te, y_te = prepared(test)
+    symbol = pdf["symbol"].iloc[0]
+    net = Network(len(FEATURES), 1, 0, settings["hidden_size"], settings["num_layers"], seed=seed_of(symbol),
+                  dtype=np.float32, plain=True)
+    opt, w = Adam(net.params, settings["lr"]), np.ones(1, np.float32)
+    rng = np.random.default_rng(seed_of(symbol) + 1)
+    monitored, best, train_loss = [], (np.inf, None), float("nan")
+    for epoch in range(1, settings["epochs"] + 1):
+        if len(x_tr) == 0:
+            break
+        order, losses = rng.permutation(len(x_tr)), []
+        for start in range(0, len(order), settings["batch_size"]):
+            idx = order[start:start + settings["batch_size"]]
+            pred, cache = net.forward(x_tr[idx], train=True)
+            loss, dy = weighted_loss_grad(pred, y_tr[idx], w)
+            opt.step(net.params, net.backward(dy.astype(np.float32), cache))
+            losses.append(loss)
+        train_loss = float(np.mean(losses))
+        if len(x_te):
+            val = float(((net.forward(x_te, train=False)[0] - y_te) ** 2).mean())
+        else:
+            val = train_loss
+        monitored.append(val)
+        if val < best[0]:
+            best = (val, epoch)
+        if stopped(monitored, settings["patience"], delta=0.001, relative=False):
+            break
+    test_mse = best[0] if len(x_te) and best[1] is not None else float("nan")
+    labels = train["close"].to_numpy(np.float64)
+    return pd.DataFrame([{
+        "symbol": symbol, "n_train": len(x_tr), "n_test": len(x_te), "epochs": len(monitored),
+        "best_epoch": best[1], "train_loss": train_loss, "test_mse": test_mse,
+        "test_rmse": float(np.sqrt(test_mse)) if test_mse == test_mse else float("nan"),
+        "train_period": _period(train["date"]), "test_period": _period(test["date"]),
+        "label_mean": float(labels.mean()) if len(labels) else float("nan"),
+        "label_std": float(labels.std()) if len(labels) else float("nan")}])
+
+
+def next_close_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: test RMSE of a plain LSTM forecasting the close two bars after each window."""
+    path = scratch_path(spark, "experiment-prices-csv")
+    write_prices_csv(price_history(spark, data_dir), path)
+    rows = extended_indicators(read_prices_csv(spark, path))
+    n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
+    rn = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
+    cut = (n.cast("double") * (1 - SETTINGS["test_fraction"])).cast("long")
+    split = rows.withColumn("split", F.when(rn <= cut, "train").otherwise("test"))
+    return split.select("symbol", "date", "split", *[F.col(c).cast("double") for c in FEATURES]).groupBy(
+        "symbol").applyInPandas(run_symbol, RESULT_SCHEMA)

@@ -62,3 +62,13 @@ def run_merge_price_batch(spark: SparkSession, stored_path: str, batch_raw: Data
 
     stored = read_written(spark, stored_path, PRICES)
     return write_table(merge_price_batch(stored, batch_raw, spark, data_dir), stored_path)
+
+
+def bars_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the price history as CSV with a header, and read it back with an explicit schema."""
+    from panelcast.session import scratch_path
+    from panelcast.sources.csv import read_prices_csv, write_prices_csv
+
+    path = scratch_path(spark, "prices-csv")
+    write_prices_csv(price_history(spark, data_dir), path)
+    return read_prices_csv(spark, path)

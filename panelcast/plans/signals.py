@@ -66,3 +66,55 @@ def build_signal_prompts(spark: SparkSession, data_dir: str, as_of: dt.date | st
     from panelcast.plans.news import news_window_digest
 
     return signals.signal_prompts(news_window_digest(spark, data_dir, as_of))
+
+
+# Scoring rule of the language-model service: up to 10 tries with linear
+# back-off, invalid replies retried too, and a rate-limit reply ends the run.
+SCORE_ATTEMPTS, SCORE_WAIT = 10, 2.0
+
+
+def reply_is_valid(status: int, body: str) -> bool:
+    """Quick in-worker check used only to decide on a retry; the stored reply is validated in Spark."""
+    import json
+
+    if status != 200 or body is None:
+        return False
+    first, last = body.find("{"), body.rfind("}")
+    text = body[first:last + 1] if first >= 0 and last >= 0 else body
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return False
+    return isinstance(obj, dict) and all(obj.get(k) is not None for k in
+                                         ("stock", "return_2_signal", "return_5_signal", "return_14_signal",
+                                          "confidence"))
+
+
+def score_signal_prompts(spark: SparkSession, data_dir: str, provider, as_of: dt.date | str | None = None,
+                         sleep=None) -> DataFrame:
+    """Send every backlog prompt to the scoring service; raw replies in the stored-reply layout."""
+    from panelcast.operators.fanout import call_all, linear_backoff
+
+    prompts = build_signal_prompts(spark, data_dir, as_of)
+    requests = prompts.select(F.unix_date("target_date").cast("bigint").alias("request_id"), "symbol",
+                              F.date_format("target_date", "yyyy-MM-dd").alias("target_date"), "prompt")
+    kwargs = {"sleep": sleep} if sleep else {}
+    raw = call_all(requests, provider, SCORE_ATTEMPTS, linear_backoff(SCORE_WAIT), stop_on_rate_limit=True,
+                   retry_if=lambda status, body: not reply_is_valid(status, body), **kwargs)
+    return raw.select(
+        (F.col("request_id") * 100 + F.col("attempt")).alias("request_id"), "symbol",
+        F.date_from_unix_date(F.col("request_id").cast("int")).alias("target_date"), "attempt", "status",
+        F.col("fetched_at").alias("requested_at"), F.when(F.col("status") == 200, F.col("body")).alias("reply"))
+
+
+def refresh_signals(spark: SparkSession, data_dir: str, provider, as_of: dt.date | str | None = None,
+                    sleep=None) -> DataFrame:
+    """The whole signal job: backlog, digests, prompts, scoring, validation and append.
+
+    Returns the signal table after appending the newly accepted replies, the
+    latest reply winning per (symbol, date).
+    """
+    replies = score_signal_prompts(spark, data_dir, provider, as_of, sleep)
+    fresh = signals.accepted_signals(signals.classify_replies(replies))
+    stored = signals.accepted_signals(classified_replies(spark, data_dir))
+    return signals.latest_signals(stored.unionByName(fresh))
