@@ -1,0 +1,125 @@
+"""The network kernel, distributed fitting and scoring, and the request fan-out."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from panelcast.operators import fanout, training
+from panelcast.operators.lstm import Adam, Network, horizon_weights, stopped, weighted_loss_grad
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_gradients_match_finite_differences(plain):
+    net = Network(4, 3, 5, 6, 2, seed=1, plain=plain)
+    net.use_dropout = False
+    rng = np.random.default_rng(0)
+    x, y, w = rng.normal(size=(7, 5, 4)), rng.normal(size=(7, 3)), horizon_weights(3, 0.7)
+
+    def loss():
+        return weighted_loss_grad(net.forward(x, True)[0], y, w)[0]
+
+    out, cache = net.forward(x, True)
+    grads = net.backward(weighted_loss_grad(out, y, w)[1], cache)
+    for name, value in net.params.items():
+        for idx in list(np.ndindex(value.shape))[:5]:
+            old = value[idx]
+            value[idx] = old + 1e-6
+            up = loss()
+            value[idx] = old - 1e-6
+            down = loss()
+            value[idx] = old
+            numeric = (up - down) / 2e-6
+            assert abs(numeric - grads[name][idx]) <= 1e-4 * max(1e-6, abs(numeric) + abs(grads[name][idx])), name
+
+
+def test_hand_computed_forward_pass():
+    net = Network(1, 1, 1, 1, 1, seed=0, plain=True)
+    for k in net.params:
+        net.params[k][...] = 0.0
+    net.params["lstm_b0"][2] = 1.0  # cell candidate tanh(1); gates sigmoid(0) = 0.5
+    net.params["W2"][...] = 1.0
+    y, _ = net.forward(np.zeros((1, 1, 1)), train=False)
+    c = 0.5 * np.tanh(1.0)
+    assert y[0, 0] == pytest.approx(0.5 * np.tanh(c))
+
+
+def test_loss_falls_on_a_learnable_series_and_is_seeded():
+    t = np.arange(400, dtype=np.float32)
+    series = np.sin(t / 8.0).astype(np.float32)
+    idx = np.arange(20)[None, :] + np.arange(370)[:, None]
+    x, y = series[idx][..., None], series[idx[:, -1] + 1][:, None]
+
+    def run():
+        net = Network(1, 1, 8, 16, 1, seed=3, dtype=np.float32)
+        opt, w, losses = Adam(net.params, 0.01), np.ones(1, np.float32), []
+        for _ in range(15):
+            batch = []
+            for s in range(0, len(x), 64):
+                pred, cache = net.forward(x[s:s + 64], True)
+                loss, dy = weighted_loss_grad(pred, y[s:s + 64], w)
+                opt.step(net.params, net.backward(dy, cache))
+                batch.append(loss)
+            losses.append(np.mean(batch))
+        return losses
+
+    first, second = run(), run()
+    assert first == second
+    assert first[-1] < 0.5 * first[0]
+
+
+def test_stop_rule_matches_examples():
+    assert stopped([1.0, 0.8, 0.7995, 0.81], 2)
+    assert not stopped([1.0, 0.8, 0.7995], 2)
+    assert stopped([1.0, 0.9995, 0.9999], 2, relative=False)
+
+
+def test_fit_and_predict_small_network(spark):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    cols = training.VALUE_COLUMNS
+    rows = []
+    for sym in ("A", "B"):
+        for i, d in enumerate(days):
+            values = {c: float(np.sin(i / 5 + len(c)) + (sym == "B")) for c in cols}
+            rows.append({"symbol": sym, "date": d, "split": "test" if i >= 100 else "train", **values})
+    split_rows = spark.createDataFrame(pd.DataFrame(rows))
+    configs = spark.createDataFrame([
+        (sym, f"run-{sym}", ["open", "close", "ma20"], ["return_2", "return_5", "return_14"], 4, 8, 1, 10, 4, 1e-3, 0.7)
+        for sym in ("A", "B")],
+        "symbol string, run_id string, feature_columns array<string>, target_columns array<string>, "
+        "projection_size int, hidden_size int, num_layers int, seq_len int, num_epochs int, lr double, "
+        "weight_decay double")
+    fits = training.fit(split_rows, configs).cache()
+    assert fits.count() == 2
+    hist = training.history_rows(fits)
+    assert hist.filter("key = 'val_loss' AND step >= 1").count() == 8
+    assert hist.filter("key = 'final_val_loss'").count() == 2
+    preds = training.predict(split_rows.drop("split"), fits)
+    # every window of 10 rows in 120 rows, three targets, two symbols
+    assert preds.count() == 2 * 111 * 3
+    again = training.predict(split_rows.drop("split"), fits)
+    assert sorted(map(tuple, preds.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_fanout_retries_and_stops(spark):
+    # Made-up service: request 2 of symbol A always fails; symbol B is rate-limited on request 2.
+    def provider(req):
+        if req["symbol"] == "A" and req["request_id"] == 2:
+            return 500, "error"
+        if req["symbol"] == "B" and req["request_id"] == 2:
+            return 429, "slow down"
+        return 200, json.dumps({"ok": req["request_id"]})
+
+    reqs = spark.createDataFrame([(s, i) for s in "AB" for i in (1, 2, 3)], "symbol string, request_id long")
+    out = fanout.call_all(reqs, provider, 3, fanout.linear_backoff(0.0), stop_on_rate_limit=True,
+                          sleep=lambda s: None).cache()
+    attempts = {(r["symbol"], r["request_id"]): r["n"] for r in out.groupBy("symbol", "request_id").agg(
+        F.count("*").alias("n")).collect()}
+    assert attempts == {("A", 1): 1, ("A", 2): 3, ("B", 1): 1, ("B", 2): 1}
+    kept = sorted((r["symbol"], r["request_id"]) for r in fanout.successful_prefix(out).collect())
+    assert kept == [("A", 1), ("B", 1)]
