@@ -97,6 +97,8 @@ def train_one(rows: pd.DataFrame, config: dict, dtype=np.float32) -> dict:
     opt = Adam(net.params, float(config["lr"]))
     epochs = int(config["num_epochs"])
     patience = max(epochs // 10, 0)
+    if config.get("max_epochs") is not None and not pd.isna(config["max_epochs"]):
+        epochs = min(epochs, int(config["max_epochs"]))
     history, monitored, best = [], [], None
     rng = np.random.default_rng(seed_of(config["run_id"]) + 1)
     for epoch in range(1, epochs + 1):
@@ -137,7 +139,7 @@ def train_one(rows: pd.DataFrame, config: dict, dtype=np.float32) -> dict:
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    config = {c: pdf[c].iloc[0] for c in CONFIG_COLUMNS}
+    config = {c: pdf[c].iloc[0] for c in CONFIG_COLUMNS + ["max_epochs"]}
     result = train_one(pdf, config)
     result["symbol"] = pdf["symbol"].iloc[0]
     return pd.DataFrame([result])
@@ -147,10 +149,14 @@ def fit(split_rows: DataFrame, configs: DataFrame) -> DataFrame:
     """Train one network per (symbol, configuration).
 
     ``split_rows``: feature rows with ``split`` ('train' / 'test'); ``configs``:
-    one row per (symbol, run_id) with the network and training settings.
+    one row per (symbol, run_id) with the network and training settings, and
+    optionally ``max_epochs`` to train a fixed number of epochs at most (as a
+    recorded run did) while ``num_epochs`` still sets the early-stopping patience.
     """
+    if "max_epochs" not in configs.columns:
+        configs = configs.withColumn("max_epochs", F.lit(None).cast("int"))
     rows = split_rows.select("symbol", "date", "split", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
-    joined = rows.join(configs.select("symbol", *CONFIG_COLUMNS), "symbol")
+    joined = rows.join(configs.select("symbol", *CONFIG_COLUMNS, "max_epochs"), "symbol")
     return joined.groupBy("symbol", "run_id").applyInPandas(_fit_group, FIT_SCHEMA)
 
 
