@@ -30,6 +30,9 @@ def classify_replies(replies: DataFrame, confidence_floor: float = -1.0) -> Data
     not_a_number, out_of_range.  The reply's own date is ignored; the requested
     ``target_date`` is the signal's date.
     """
+    # The parsed object comes out of a one-row generator: filters on the reason
+    # (accepted / rejected) then stop above it, so each reply is parsed once
+    # instead of once per condition that mentions it.
     obj = parsed_object(extracted_json(F.col("reply")))
     parsed = replies.select(
         "request_id",
@@ -37,7 +40,7 @@ def classify_replies(replies: DataFrame, confidence_floor: float = -1.0) -> Data
         "target_date",
         "status",
         F.col("reply").isNull().alias("no_reply"),
-        obj.alias("obj"),
+        F.inline(F.array(F.struct(obj.alias("obj")))),
     )
     with_values = parsed.select("*", *[numeric_value(F.col("obj")[n]).alias(n) for n in VALUE_FIELDS])
     any_missing = F.lit(False)

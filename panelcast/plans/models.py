@@ -8,14 +8,18 @@ it back instead of recomputing it.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import model_name
 from panelcast.operators import datasets, metrics, model_windows, runs, training
 from panelcast.plans.common import feature_table
-from panelcast.session import scratch_path
+from panelcast.session import scratch_path, scratch_root
 from panelcast.sources.tables import read_raw, read_written, write_table
+from panelcast.sources.versioned import current_version
 
 CONFIG_SETTINGS = ["feature_columns", "target_columns", "projection_size", "hidden_size", "num_layers", "seq_len",
                    "num_epochs", "lr", "weight_decay"]
@@ -38,25 +42,48 @@ def deployed_configs(spark: SparkSession, data_dir: str, alias: str = "productio
     return resolved.select("name", "version", "run_id").join(configs, "run_id")
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write an expensive result once to the shared scratch folder and read it back."""
-    path = scratch_path(spark, label)
+def materialize(spark: SparkSession, df: DataFrame, label: str, key: str | None = None) -> DataFrame:
+    """Write an expensive result once to the shared scratch folder and read it back.
+
+    With a ``key`` (a description of every input of a deterministic result,
+    such as seeded fits of given configurations on given data) the table lives
+    at a path derived from the key, and a later job in the same scratch folder
+    reads it instead of recomputing it.
+    """
+    if key is None:
+        path = scratch_path(spark, label)
+    else:
+        digest = hashlib.sha256(key.encode()).hexdigest()[:24]
+        path = f"{scratch_root(spark).rstrip('/')}/{label}-{digest}"
+        if current_version(path) is not None:
+            return read_written(spark, path)
     write_table(df, path)
     return read_written(spark, path)
 
 
+def config_key(configs: DataFrame, *parts) -> str:
+    """A description of a small configuration table (one row per model) and other inputs."""
+    rows = sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in configs.collect())
+    return "|".join([*map(str, parts), *rows])
+
+
 def fit_on_split(spark: SparkSession, data_dir: str, configs: DataFrame, order: str = "cut_first",
-                 holdout: bool = True, years: int = 2) -> DataFrame:
-    """Fit each (symbol, configuration) on its trailing years, with or without the period holdout."""
+                 holdout: bool = True, years: int = 2, reuse: bool = False) -> DataFrame:
+    """Fit each (symbol, configuration) on its trailing years, with or without the period holdout.
+
+    ``reuse`` keys the written fits by the data folder and the (small)
+    configuration table, so jobs fitting the same deployed models share one fit.
+    """
     frame = datasets.training_frame(feature_table(spark, data_dir), years, order)
     rows = datasets.period_split(frame) if holdout else frame.withColumn("split", F.lit("train"))
-    return materialize(spark, training.fit(rows, configs), "fits")
+    key = config_key(configs, data_dir, order, holdout, years) if reuse else None
+    return materialize(spark, training.fit(rows, configs), "fits", key)
 
 
 def fit_models(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
     """Fit every deployed configuration on fresh data with a holdout; per-epoch history rows."""
     configs = deployed_configs(spark, data_dir, alias).select("symbol", "run_id", *CONFIG_SETTINGS)
-    return training.history_rows(fit_on_split(spark, data_dir, configs))
+    return training.history_rows(fit_on_split(spark, data_dir, configs, reuse=True))
 
 
 def run_records(fits: DataFrame, experiment: str, run_type: str) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +108,7 @@ def run_records(fits: DataFrame, experiment: str, run_type: str) -> tuple[DataFr
 def record_runs(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
     """Tracking-store metric rows (per epoch and final_ checkpoint) of fresh fits of the deployed configurations."""
     configs = deployed_configs(spark, data_dir, alias).select("symbol", "run_id", *CONFIG_SETTINGS)
-    fits = fit_on_split(spark, data_dir, configs)
+    fits = fit_on_split(spark, data_dir, configs, reuse=True)
     return run_records(fits, "fit_models", "candidate")[1]
 
 
