@@ -97,9 +97,9 @@ def run_records(fits: DataFrame, experiment: str, run_type: str) -> tuple[DataFr
         F.lit("signature"), schema)
     tags = F.create_map(F.lit("run_type"), F.lit(run_type), F.lit("stock"), F.col("symbol"))
     now = F.current_timestamp()
-    run_rows = fits.select("run_id", F.lit(experiment).alias("experiment"), "run_id", F.lit("FINISHED").alias("status"),
-                           now.alias("start_time"), now.alias("end_time"), params.alias("params"), tags.alias("tags"))
-    run_rows = run_rows.toDF("run_id", "experiment", "run_name", "status", "start_time", "end_time", "params", "tags")
+    run_rows = fits.select("run_id", F.lit(experiment).alias("experiment"), F.col("run_id").alias("run_name"),
+                           F.lit("FINISHED").alias("status"), now.alias("start_time"), now.alias("end_time"),
+                           params.alias("params"), tags.alias("tags"))
     metric_rows = fits.select("run_id", F.inline("history")).select(
         "run_id", "key", "value", "step", now.alias("logged_at"))
     return run_rows, metric_rows

@@ -55,10 +55,10 @@ def schema_sidecar(df: DataFrame) -> dict[str, str]:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` and write a ``{column: coarse type}`` sidecar beside it.
 
-    The rows are first written to a new version folder; the table pointer
-    (``_CURRENT``) is switched only after that write committed, so readers and
-    a restarted job see either the old or the new table, never a half-written
-    one.  Returns the folder holding the new version.
+    The rows are first written to a new version folder; a commit row naming it
+    is appended to the table's commit log only after that write finished, so
+    readers and a restarted job see either the old or the new table, never a
+    half-written one.  Returns the folder holding the new version.
     """
     from panelcast.sources.versioned import commit_version, new_version_path
 
