@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.fanout import Provider, call_all, linear_backoff, successful_prefix
 from panelcast.plans.news import news_fetch_requests
 from panelcast.plans.prices import price_fetch_requests
+from panelcast.sources.tables import materialize
 
 # Retry rules of the two services: prices try 5 times waiting 0, 5, ... 20 s;
 # news searches try 6 times waiting 5, 10, ... 30 s.
@@ -48,7 +49,8 @@ def fetch_vendor_data(spark: SparkSession, data_dir: str, price_provider: Provid
                       lambda attempt: PRICE_WAIT * (attempt - 1), **kwargs).withColumn("kind", F.lit("prices"))
     news = call_all(news_requests(spark, data_dir, as_of), news_provider, NEWS_ATTEMPTS,
                     linear_backoff(NEWS_WAIT), **kwargs).withColumn("kind", F.lit("news"))
-    return prices.unionByName(news)
+    # Replies are side effects of paid calls: write them once, then everything reads the saved rows.
+    return materialize(spark, prices.unionByName(news), "vendor-replies")
 
 
 def usable_replies(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ it back instead of recomputing it.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.text import model_name
 from panelcast.operators import datasets, metrics, model_windows, runs, training
 from panelcast.plans.common import feature_table
-from panelcast.session import scratch_path, scratch_root
-from panelcast.sources.tables import read_raw, read_written, write_table
-from panelcast.sources.versioned import current_version
+from panelcast.sources.tables import materialize, read_raw
 
 CONFIG_SETTINGS = ["feature_columns", "target_columns", "projection_size", "hidden_size", "num_layers", "seq_len",
                    "num_epochs", "lr", "weight_decay"]
@@ -42,25 +39,6 @@ def deployed_configs(spark: SparkSession, data_dir: str, alias: str = "productio
     return resolved.select("name", "version", "run_id").join(configs, "run_id")
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str, key: str | None = None) -> DataFrame:
-    """Write an expensive result once to the shared scratch folder and read it back.
-
-    With a ``key`` (a description of every input of a deterministic result,
-    such as seeded fits of given configurations on given data) the table lives
-    at a path derived from the key, and a later job in the same scratch folder
-    reads it instead of recomputing it.
-    """
-    if key is None:
-        path = scratch_path(spark, label)
-    else:
-        digest = hashlib.sha256(key.encode()).hexdigest()[:24]
-        path = f"{scratch_root(spark).rstrip('/')}/{label}-{digest}"
-        if current_version(path) is not None:
-            return read_written(spark, path)
-    write_table(df, path)
-    return read_written(spark, path)
-
-
 def config_key(configs: DataFrame, *parts) -> str:
     """A description of a small configuration table (one row per model) and other inputs."""
     rows = sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in configs.collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import signals
 from panelcast.plans.common import as_date, classified_replies, latest_signals as _latest, resolve_as_of
-from panelcast.sources.tables import read_raw
+from panelcast.sources.tables import materialize, read_raw
 
 
 def ingest_signal_replies(spark: SparkSession, data_dir: str, confidence_floor: float = -1.0) -> DataFrame:
@@ -101,6 +101,7 @@ def score_signal_prompts(spark: SparkSession, data_dir: str, provider, as_of: dt
     kwargs = {"sleep": sleep} if sleep else {}
     raw = call_all(requests, provider, SCORE_ATTEMPTS, linear_backoff(SCORE_WAIT), stop_on_rate_limit=True,
                    retry_if=lambda status, body: not reply_is_valid(status, body), **kwargs)
+    raw = materialize(spark, raw, "scoring-replies")
     return raw.select(
         (F.col("request_id") * 100 + F.col("attempt")).alias("request_id"), "symbol",
         F.date_from_unix_date(F.col("request_id").cast("int")).alias("target_date"), "attempt", "status",
