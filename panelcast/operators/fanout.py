@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import ship_package
+
 # A provider takes one request (a dict of the request row) and returns (status, body).
 Provider = Callable[[dict], tuple[int, str]]
 
@@ -77,6 +79,7 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
             if out:
                 yield pd.DataFrame(out)
 
+    ship_package(requests.sparkSession)
     ordered = requests.repartition("symbol").sortWithinPartitions("symbol", "request_id")
     return ordered.mapInPandas(run, REPLY_SCHEMA)
 

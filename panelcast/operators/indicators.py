@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.schemas import HORIZONS, SIGNAL_COLUMNS
+from panelcast.session import ship_package
 
 
 
@@ -171,6 +172,7 @@ def extended_indicators(bars: DataFrame) -> DataFrame:
         full(F.stddev_samp("close").over(rows(n)), F.col("close"), n).alias("volatility"),
         full(F.when(hi != lo, (F.col("close") - lo) / (hi - lo)), F.col("close"), n).alias("price_position"),
     )
+    ship_package(bars.sparkSession)
     schema = windowed.schema.simpleString()[len("struct<"):-1]
     out_schema = schema + ",MACD:double,MACD_signal:double,MACD_histogram:double"
     with_macd = windowed.groupBy("symbol").applyInPandas(add_macd, out_schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.lstm import Adam, Network, horizon_weights, stopped, weighted_loss_grad
 from panelcast.schemas import ALL_MODEL_FEATURES, TARGETS
+from panelcast.session import ship_package
 
 VALUE_COLUMNS = ALL_MODEL_FEATURES + TARGETS
 CONFIG_COLUMNS = ["run_id", "feature_columns", "target_columns", "projection_size", "hidden_size", "num_layers",
@@ -153,6 +154,7 @@ def fit(split_rows: DataFrame, configs: DataFrame) -> DataFrame:
     optionally ``max_epochs`` to train a fixed number of epochs at most (as a
     recorded run did) while ``num_epochs`` still sets the early-stopping patience.
     """
+    ship_package(configs.sparkSession)
     if "max_epochs" not in configs.columns:
         configs = configs.withColumn("max_epochs", F.lit(None).cast("int"))
     rows = split_rows.select("symbol", "date", "split", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
@@ -213,6 +215,7 @@ def predict(features: DataFrame, models: DataFrame) -> DataFrame:
     ``models`` needs the fit columns plus an optional ``since`` date (the first
     window end to score).
     """
+    ship_package(models.sparkSession)
     if "since" not in models.columns:
         models = models.withColumn("since", F.lit(None).cast("date"))
     rows = features.select("symbol", "date", *[F.col(c).cast("double") for c in VALUE_COLUMNS])

@@ -20,7 +20,7 @@ from panelcast.operators.indicators import extended_indicators
 from panelcast.operators.lstm import Adam, Network, stopped, weighted_loss_grad
 from panelcast.operators.training import scaler, seed_of
 from panelcast.plans.common import price_history
-from panelcast.session import scratch_path
+from panelcast.session import scratch_path, ship_package
 from panelcast.sources.csv import read_prices_csv, write_prices_csv
 
 # The notebook's feature list and training settings.
@@ -99,6 +99,7 @@ def run_symbol(pdf: pd.DataFrame, settings: dict = SETTINGS) -> pd.DataFrame:
 
 def next_close_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: test RMSE of a plain LSTM forecasting the close two bars after each window."""
+    ship_package(spark)
     path = scratch_path(spark, "experiment-prices-csv")
     write_prices_csv(price_history(spark, data_dir), path)
     rows = extended_indicators(read_prices_csv(spark, path))
