@@ -165,3 +165,24 @@ def next_step_windows(df: DataFrame, seq_len: int = 30, offset: int = 2,
                       F.lead("date", offset).over(by_symbol).alias("_label_date"))
             .filter((F.size("x") == seq_len) & F.col("_label_date").isNotNull())
             .drop("_label_date"))
+
+
+def feature_coverage(features: DataFrame, years: int = 2, holdout_rows: int = 74, seq_len: int = 60) -> DataFrame:
+    """Per symbol: feature rows, complete rows, the trailing training frame and whether it can train.
+
+    ``trainable`` says the trailing frame has more rows than the holdout plus
+    one window, so a period split leaves at least one training window.
+    """
+    complete = F.lit(True)
+    for c in features.columns:
+        complete = complete & F.col(c).isNotNull()
+    flagged = features.select("symbol", "date", complete.alias("complete"))
+    newest = F.max("date").over(Window.partitionBy("symbol"))
+    framed = flagged.withColumn("in_frame", F.col("complete") & (F.col("date") >= F.add_months(newest, -12 * years)))
+    return framed.groupBy("symbol").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(F.when(F.col("complete"), 1)).cast("bigint").alias("complete_rows"),
+        F.min(F.when(F.col("complete"), F.col("date"))).alias("first_complete"),
+        F.max(F.when(F.col("complete"), F.col("date"))).alias("last_complete"),
+        F.count(F.when(F.col("in_frame"), 1)).cast("bigint").alias("frame_rows"),
+    ).withColumn("trainable", F.col("frame_rows") >= holdout_rows + seq_len)

@@ -250,3 +250,18 @@ def candidate_grid(symbols: DataFrame, num_epochs: int = 100, output_size: int =
         "num_layers", "seq_len", "lr", features.alias("features"), F.size(features).cast("int").alias("input_size"),
         F.lit(output_size).alias("output_size"), F.lit(num_epochs).alias("num_epochs"),
         F.substring(F.sha2(key, 256), 1, 32).alias("run_id"))
+
+
+def alias_history(aliases: DataFrame) -> DataFrame:
+    """Every alias assignment with the version it replaced and when it was replaced in turn.
+
+    Aliases compare lower-cased and trimmed; events of one (name, alias) are
+    ordered by (set_at, event_seq).
+    """
+    keyed = aliases.select("name", F.lower(F.trim("alias")).alias("alias"), "version", "set_at", "event_seq")
+    w = Window.partitionBy("name", "alias").orderBy("set_at", "event_seq")
+    return keyed.select(
+        "name", "alias", "version", "set_at", "event_seq",
+        F.lag("version").over(w).alias("previous_version"),
+        F.lead("set_at").over(w).alias("replaced_at"),
+    )

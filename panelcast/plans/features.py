@@ -94,3 +94,8 @@ def next_step_windows(spark: SparkSession, data_dir: str, seq_len: int = 30, off
     ext = indicators.extended_indicators(price_history(spark, data_dir))
     feats = features or [c for c in EXTENDED_COLUMNS if c not in ("symbol", "date")]
     return datasets.next_step_windows(ext, seq_len, offset, feats)
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: how many complete feature rows exist and whether the trailing frame can train."""
+    return datasets.feature_coverage(feature_table(spark, data_dir))

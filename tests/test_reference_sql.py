@@ -48,6 +48,8 @@ JOBS = {
     "holdout_metrics": monitoring.holdout_metrics,
     "weighted_loss": monitoring.weighted_loss,
     "monitor_windows": monitoring.monitor_windows,
+    "feature_coverage": features.feature_coverage,
+    "alias_history": runs.alias_history,
 }
 
 
