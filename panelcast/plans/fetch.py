@@ -56,3 +56,52 @@ def fetch_vendor_data(spark: SparkSession, data_dir: str, price_provider: Provid
 def usable_replies(raw: DataFrame) -> DataFrame:
     """Successful replies before each run's first failed request (resuming leaves no hole)."""
     return successful_prefix(raw)
+
+
+# Reply bodies of the price service: {"bars": [{Date, Open, High, Low, Close, Volume}], "dividends": [{Date, Dividends}]}
+PRICE_BODY = ("struct<bars: array<struct<Date: string, Open: double, High: double, Low: double, Close: double, "
+              "Volume: bigint>>, dividends: array<struct<Date: string, Dividends: double>>>")
+
+
+def price_pulls(replies: DataFrame) -> DataFrame:
+    """Successful price replies as raw bar pulls (the daily_bars layout); one pull per reply."""
+    ok = usable_replies(replies.filter(F.col("kind") == "prices"))
+    body = ok.select("symbol", (F.col("request_id") * 100 + F.col("attempt")).alias("pull_id"), "fetched_at",
+                     F.from_json("body", PRICE_BODY).alias("b"))
+    return body.select("symbol", "pull_id", "fetched_at", F.inline("b.bars")).select(
+        "symbol", F.to_timestamp_ntz("Date").alias("Date"), "Open", "High", "Low", "Close", "Volume", "pull_id",
+        "fetched_at")
+
+
+def dividend_pulls(replies: DataFrame) -> DataFrame:
+    """Successful price replies' dividend histories as raw dividend pulls (the dividend_events layout)."""
+    ok = usable_replies(replies.filter(F.col("kind") == "prices"))
+    body = ok.select("symbol", (F.col("request_id") * 100 + F.col("attempt")).alias("pull_id"), "fetched_at",
+                     F.from_json("body", PRICE_BODY).alias("b"))
+    return body.select("symbol", "pull_id", "fetched_at", F.inline("b.dividends")).select(
+        "symbol", F.to_timestamp("Date").alias("Date"), "Dividends", "pull_id", "fetched_at")
+
+
+def news_response_rows(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every news-search attempt in the stored-response layout (failed attempts included)."""
+    news = replies.filter(F.col("kind") == "news")
+    req = requests.select("request_id", F.col("symbol").alias("run"), "scope", "query",
+                          F.to_date("slice_start", "MM/dd/yyyy").alias("slice_start"),
+                          F.to_date("slice_end", "MM/dd/yyyy").alias("slice_end"))
+    joined = news.join(req, (news["request_id"] == req["request_id"]) & (news["symbol"] == req["run"]))
+    return joined.select(
+        (news["request_id"] * 100 + F.col("attempt")).alias("request_id"),
+        F.split("run", "/")[0].alias("symbol"), "scope", "query", "slice_start", "slice_end", "attempt",
+        "status", "fetched_at", "body")
+
+
+def download(spark: SparkSession, data_dir: str, price_provider: Provider, news_provider: Provider,
+             as_of: dt.date | str | None = None, sleep=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The incremental download: (new bar pulls, new dividend pulls, new news responses).
+
+    Appending them to the raw tables and rerunning ``ingest_prices`` /
+    ``ingest_news`` extends the histories; stored rows always win.
+    """
+    replies = fetch_vendor_data(spark, data_dir, price_provider, news_provider, as_of, sleep)
+    return (price_pulls(replies), dividend_pulls(replies),
+            news_response_rows(replies, news_requests(spark, data_dir, as_of)))
