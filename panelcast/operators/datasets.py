@@ -116,15 +116,29 @@ def fit_scalers(split_rows: DataFrame, columns: list[str] | None = None) -> Data
     return long_stats(wide, columns)
 
 
-def scale_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(x - mean) / scale for every row (train and test) and column, in long form.
+def with_train_stats(split_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row with its symbol's training mean and scale of every column, as window aggregates.
 
-    The per-symbol statistics are joined wide on ``symbol`` (one small row per
-    symbol) before unpivoting.
+    The rows are already partitioned by symbol by the windows that built them,
+    so unordered per-symbol windows add the statistics in the same pass: no
+    second computation of the rows and no join.  Rows of symbols without
+    training rows are dropped.
     """
+    w = Window.partitionBy("symbol")
+    train = F.col("split") == "train"
+    stats = [F.count(F.when(train, 1)).over(w).alias("_train_rows")]
+    for c in columns:
+        x = F.when(train, F.col(c).cast("double"))
+        std = F.stddev_pop(x).over(w)
+        stats += [F.avg(x).over(w).alias(f"{c}__mean"),
+                  F.when(std == 0, F.lit(1.0)).otherwise(std).alias(f"{c}__scale")]
+    return split_rows.select("*", *stats).filter(F.col("_train_rows") > 0).drop("_train_rows")
+
+
+def scale_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """(x - mean) / scale for every row (train and test) and column, in long form."""
     columns = columns or SCALED_COLUMNS
-    wide = scaler_stats_wide(split_rows.filter(F.col("split") == "train"), columns)
-    joined = split_rows.join(wide, "symbol")
+    joined = with_train_stats(split_rows, columns)
     entries = F.array(*[F.struct(F.lit(c).alias("name"),
                                  ((F.col(c).cast("double") - F.col(f"{c}__mean")) / F.col(f"{c}__scale")).alias("value"))
                         for c in columns])
@@ -132,6 +146,19 @@ def scale_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataF
         "symbol", "date", "name", "split", "value")
 
 
+def scale_and_invert_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Standardise every value and map it back with the same statistics, in one pass (long form)."""
+    columns = columns or SCALED_COLUMNS
+    joined = with_train_stats(split_rows, columns)
+
+    def round_trip(c: str) -> Column:
+        z = (F.col(c).cast("double") - F.col(f"{c}__mean")) / F.col(f"{c}__scale")
+        return z * F.col(f"{c}__scale") + F.col(f"{c}__mean")
+
+    entries = F.array(*[F.struct(F.lit(c).alias("name"), round_trip(c).alias("value")) for c in columns])
+    return joined.select("symbol", "date", F.inline(entries))
+
+
 def invert_long(scaled: DataFrame, stats: DataFrame) -> DataFrame:
     """z * scale + mean with the statistics of the same symbol and column."""
     return scaled.join(stats, ["symbol", "name"]).select(

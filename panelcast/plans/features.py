@@ -78,9 +78,7 @@ def scale_features(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 def invert_scaling(spark: SparkSession, data_dir: str, columns: list[str] | None = None, **split_args) -> DataFrame:
     """Standardised values mapped back to original units, as done for model outputs."""
-    rows = split_rows(spark, data_dir, **split_args)
-    scaled = datasets.scale_long(rows, columns)
-    return datasets.invert_long(scaled, datasets.fit_scalers(rows, columns))
+    return datasets.scale_and_invert_long(split_rows(spark, data_dir, **split_args), columns)
 
 
 def split_profile(spark: SparkSession, data_dir: str, **split_args) -> DataFrame:
