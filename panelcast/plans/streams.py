@@ -18,7 +18,7 @@ from panelcast.schemas import NEWS, PRICES, RAW_TABLES, SIGNALS
 from panelcast.session import scratch_path
 from panelcast.sources.tables import read_raw, read_written, table_path, write_table
 from panelcast.streaming import bars, forecasts, news, signals
-from panelcast.streaming.maintained import file_stream
+from panelcast.streaming.maintained import file_stream, read_maintained
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -35,14 +35,14 @@ def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream_bar_ingest")
     bars.catch_up(spark, table_stream(spark, data_dir, "daily_bars"), table_stream(spark, data_dir, "dividend_events"),
                   read_raw(spark, data_dir, "tickers"), f"{run}/prices", f"{run}/checkpoint")
-    return read_written(spark, f"{run}/prices", PRICES)
+    return read_maintained(spark, f"{run}/prices", PRICES, bars.KEYS)
 
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated news table maintained from streamed search responses."""
     run = scratch_path(spark, "stream_news_ingest")
     news.catch_up(table_stream(spark, data_dir, "news_responses"), f"{run}/news", f"{run}/checkpoint")
-    return read_written(spark, f"{run}/news", NEWS)
+    return read_maintained(spark, f"{run}/news", NEWS, news.KEYS)
 
 
 def stream_signal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_signal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream_signal_ingest")
     signals.catch_up(table_stream(spark, data_dir, "signal_replies"), f"{run}/signals", f"{run}/quarantine",
                      f"{run}/checkpoint")
-    return read_written(spark, f"{run}/signals", SIGNALS)
+    return read_maintained(spark, f"{run}/signals", SIGNALS, signals.KEYS)
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = read_written(spark, returns_path)
     forecasts.catch_up(table_stream(spark, data_dir, "forecasts"), returns, f"{run}/latest", f"{run}/summary",
                        f"{run}/checkpoint")
-    return read_written(spark, f"{run}/summary", forecasts.SUMMARY)
+    return read_maintained(spark, f"{run}/summary", forecasts.SUMMARY, forecasts.GROUP_KEYS)

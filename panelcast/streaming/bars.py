@@ -6,7 +6,7 @@ candidate dated on the exchange's local calendar (a stream-static join with
 ``tickers``).  One streaming aggregation keeps, per (symbol, date), the
 winning bar and the winning dividend, so the earliest pull wins even when it
 arrives last, and a dividend that arrives before or after its bar still lands
-on it.  Keys with a bar are upserted into the maintained price table.
+on it.  Keys with a bar are recorded in the maintained (merge-on-read) price table.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def start_bar_ingest(spark: SparkSession, bars_stream: DataFrame, dividends_stre
     won = winners(price_candidates(bars_stream, dividends_stream, tickers))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(price_rows(batch), table_path, KEYS, PRICES)
+        upsert(price_rows(batch), batch_id, table_path, KEYS, PRICES)
 
     writer = won.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,7 +5,8 @@ date, target) keeps the latest score of every prediction, so a re-scored
 prediction replaces the earlier one even when it arrives first.  Each
 micro-batch upserts the changed predictions, then recomputes the summary of
 only the (name, version, target) groups it touched from the maintained
-predictions and the realised returns, and swaps those summary rows.
+predictions and the realised returns, and records those summary rows (a
+group left with no scorable prediction is recorded as deleted).
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import norm_symbol
 from panelcast.operators import metrics
-from panelcast.sources.tables import read_written, write_table
-from panelcast.streaming.maintained import run_until_caught_up, upsert
+from panelcast.streaming.maintained import read_maintained, run_until_caught_up, upsert
 
 FORECAST_KEYS = ["name", "version", "date", "target"]
 GROUP_KEYS = ["name", "version", "target"]
@@ -32,23 +32,26 @@ def forecast_winners(forecasts: DataFrame) -> DataFrame:
         *FORECAST_KEYS, "f.scored_at", "f.run_id", "f.predicted", "f.symbol")
 
 
-def refresh_summary(batch: DataFrame, latest_path: str, summary_path: str, returns: DataFrame) -> None:
+def refresh_summary(batch: DataFrame, batch_id: int, latest_path: str, summary_path: str,
+                    returns: DataFrame) -> None:
     spark = batch.sparkSession
-    upsert(batch, latest_path, FORECAST_KEYS, LATEST)
+    upsert(batch, batch_id, latest_path, FORECAST_KEYS, LATEST)
     touched = batch.select(*GROUP_KEYS).distinct()
-    current = (read_written(spark, latest_path, LATEST).join(touched, GROUP_KEYS, "left_semi")
+    current = (read_maintained(spark, latest_path, LATEST, FORECAST_KEYS).join(touched, GROUP_KEYS, "left_semi")
                .filter(F.col("predicted").isNotNull() & ~F.isnan("predicted"))
                .select("name", "version", "symbol", "date", "target", "predicted"))
     fresh = metrics.monitor_summary(metrics.forecast_errors(metrics.with_actuals(current, returns)))
-    stored = read_written(spark, summary_path, SUMMARY)
-    write_table(stored.join(touched, GROUP_KEYS, "left_anti").unionByName(fresh), summary_path)
+    gone = touched.join(fresh.select(*GROUP_KEYS), GROUP_KEYS, "left_anti")
+    changes = fresh.withColumn("_live", F.lit(True)).unionByName(
+        gone.withColumn("_live", F.lit(False)), allowMissingColumns=True)
+    upsert(changes, batch_id, summary_path, GROUP_KEYS, SUMMARY)
 
 
 def start_forecast_monitor(forecasts_stream: DataFrame, returns: DataFrame, latest_path: str, summary_path: str,
                            checkpoint: str, available_now: bool = True):
     """``returns``: a materialised (symbol, date, return_2, return_5, return_14) table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        refresh_summary(batch, latest_path, summary_path, returns)
+        refresh_summary(batch, batch_id, latest_path, summary_path, returns)
 
     writer = (forecast_winners(forecasts_stream).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

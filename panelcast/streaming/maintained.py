@@ -4,34 +4,83 @@ Pattern shared by every stream here: a stateless projection of each arriving
 row, then ``groupBy(key).agg(min|max(struct(order..., values...)))`` in update
 mode.  The state store (checkpointed with the query) keeps each key's winner,
 so rows may arrive late and in any order and the outcome equals the batch
-job's.  Each micro-batch carries only the keys whose winner changed; the sink
-replaces those keys in a versioned table and commits a new version atomically.
-Replaying a micro-batch after a failure recomputes the same winners, so the
-upsert is idempotent and a restart leaves no duplicate and no hole.
+job's.  Each micro-batch carries only the keys whose winner changed.
+
+The maintained table is merge-on-read, so a micro-batch costs what it changed,
+not the size of the table:
+
+    path/changes/batch=<id>/   the changed rows of micro-batch <id> (overwritten on replay)
+    path/base/                 a compacted version (atomic commit) covering batches <= its mark
+
+Readers take, per key, the row of the newest batch (a grouped max that
+aggregates partially before its shuffle).  Every ``compact_every`` batches the
+sink commits a new base, so reads only scan the changes since then.  Rows may
+carry ``_live = false`` to delete a key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.schemas import struct
 from panelcast.sources.tables import read_written, write_table
 
-
-def upsert(batch: DataFrame, path: str, keys: list[str], schema: str) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path`` and commit a new version."""
-    spark = batch.sparkSession
-    fresh = batch.select(*[c.split(" ")[0] for c in _columns(schema)])
-    stored = read_written(spark, path, schema)
-    merged = stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-    write_table(merged, path)
+COMPACT_EVERY = 20
 
 
 def _columns(schema: str) -> list[str]:
-    return [part.strip() for part in schema.split(",")]
+    return [f.name for f in struct(schema).fields]
+
+
+def record_changes(batch: DataFrame, batch_id: int, path: str, schema: str) -> None:
+    """Write one micro-batch's changed rows; a replay of the same batch overwrites the same folder.
+
+    A ``_live`` column, when present, marks deleted keys with false.
+    """
+    live = F.col("_live") if "_live" in batch.columns else F.lit(True)
+    rows = batch.select(*_columns(schema), live.alias("_live"))
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/changes/batch={batch_id:012d}")
+
+
+def _changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    cols = struct(schema).add("_live", "boolean").add("batch", "long")
+    try:
+        return spark.read.schema(cols).parquet(f"{path.rstrip('/')}/changes")
+    except Exception as exc:  # no micro-batch has written yet
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], cols)
+        raise
+
+
+def read_maintained(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current table: per key, the row of the newest batch (base rows count as their mark)."""
+    base_schema = struct(schema).add("_live", "boolean").add("batch", "long")
+    base = read_written(spark, f"{path.rstrip('/')}/base", base_schema)
+    mark = base.agg(F.max("batch")).first()[0]
+    changes = _changes(spark, path, schema)
+    if mark is not None:
+        changes = changes.filter(F.col("batch") > F.lit(mark))
+    values = [c for c in _columns(schema) if c not in keys]
+    newest = F.max(F.struct("batch", "_live", *values)).alias("w")
+    merged = base.unionByName(changes).groupBy(*keys).agg(newest)
+    return merged.filter(F.col("w._live")).select(*keys, *[F.col(f"w.{c}").alias(c) for c in values]).select(
+        *_columns(schema))
+
+
+def compact(spark: SparkSession, path: str, schema: str, keys: list[str], upto: int) -> None:
+    """Commit a base version holding the current table as of batch ``upto``."""
+    current = read_maintained(spark, path, schema, keys)
+    write_table(current.withColumn("_live", F.lit(True)).withColumn("batch", F.lit(upto).cast("long")),
+                f"{path.rstrip('/')}/base")
 
 
-def read_maintained(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_written(spark, path, schema)
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: str,
+           compact_every: int = COMPACT_EVERY) -> None:
+    """Record a micro-batch's changed rows, compacting every ``compact_every`` batches."""
+    record_changes(batch, batch_id, path, schema)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(batch.sparkSession, path, schema, keys, batch_id)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,

@@ -30,7 +30,7 @@ def news_winners(responses: DataFrame) -> DataFrame:
 
 def start_news_ingest(responses_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, KEYS, NEWS)
+        upsert(batch, batch_id, table_path, KEYS, NEWS)
 
     writer = (news_winners(responses_stream).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

@@ -4,7 +4,7 @@ Two queries share the reply stream, each with its own checkpoint:
 
 * accepted replies feed a streaming ``max(struct(ingest_seq, ...))`` per
   (symbol, date), so the greatest request id wins even if it arrives first,
-  upserted into the maintained signal table;
+  recorded in the maintained (merge-on-read) signal table;
 * rejected replies are appended to a Parquet quarantine through the file
   sink, whose commit log makes the append exactly-once across restarts.
 """
@@ -32,7 +32,7 @@ def start_signal_ingest(replies_stream: DataFrame, table_path: str, quarantine_p
                         available_now: bool = True, confidence_floor: float = -1.0):
     """Start both queries; returns (signals query, quarantine query)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, KEYS, SIGNALS)
+        upsert(batch, batch_id, table_path, KEYS, SIGNALS)
 
     latest = (signal_winners(replies_stream, confidence_floor).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{checkpoint}/signals"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from panelcast.plans import monitoring, news, prices, signals
 from panelcast.plans.common import price_history
 from panelcast.schemas import NEWS, PRICES, RAW_TABLES, SIGNALS
-from panelcast.sources.tables import read_raw, read_written
+from panelcast.sources.tables import read_raw
 from panelcast.streaming import bars as bar_stream
 from panelcast.streaming import forecasts as forecast_stream
 from panelcast.streaming import news as news_stream
 from panelcast.streaming import signals as signal_stream
-from panelcast.streaming.maintained import file_stream
+from panelcast.streaming.maintained import file_stream, read_maintained
 from tests.conftest import data_root
 
 DATA = os.path.join(data_root(), "odd")
@@ -65,13 +65,13 @@ def test_bar_stream_with_restart_matches_batch(spark):
     land(bar_parts[1], landing_bars, 1)
     land(div_parts[1], landing_divs, 1)
     run()
-    assert read_written(spark, table, PRICES).count() > 0
+    assert read_maintained(spark, table, PRICES, bar_stream.KEYS).count() > 0
     land(bar_parts[2], landing_bars, 2)
     land(bar_parts[3], landing_bars, 3)
     land(div_parts[0], landing_divs, 0)
     run()
     run()
-    assert same_rows(read_written(spark, table, PRICES), prices.ingest_prices(spark, DATA))
+    assert same_rows(read_maintained(spark, table, PRICES, bar_stream.KEYS), prices.ingest_prices(spark, DATA))
 
 
 def test_news_stream_restart_matches_batch(spark):
@@ -81,7 +81,7 @@ def test_news_stream_restart_matches_batch(spark):
     source = file_stream(spark, os.path.join(base, "in"), RAW_TABLES["news_responses"], max_files=1)
     news_stream.catch_up(source, table, ckpt)
     news_stream.catch_up(source, table, ckpt)  # a restart with nothing new changes nothing
-    assert same_rows(read_written(spark, table, NEWS), news.ingest_news(spark, DATA))
+    assert same_rows(read_maintained(spark, table, NEWS, news_stream.KEYS), news.ingest_news(spark, DATA))
 
 
 def test_signal_stream_matches_batch_and_quarantine(spark):
@@ -91,7 +91,7 @@ def test_signal_stream_matches_batch_and_quarantine(spark):
     table, quarantine = os.path.join(base, "signals"), os.path.join(base, "quarantine")
     signal_stream.catch_up(source, table, quarantine, os.path.join(base, "ckpt"))
     signal_stream.catch_up(source, table, quarantine, os.path.join(base, "ckpt"))
-    assert same_rows(read_written(spark, table, SIGNALS), signals.latest_signals(spark, DATA))
+    assert same_rows(read_maintained(spark, table, SIGNALS, signal_stream.KEYS), signals.latest_signals(spark, DATA))
     assert same_rows(spark.read.parquet(quarantine), signals.signal_reply_rejects(spark, DATA))
 
 
@@ -104,5 +104,25 @@ def test_forecast_stream_matches_batch(spark):
     source = file_stream(spark, os.path.join(base, "in"), RAW_TABLES["forecasts"], max_files=1)
     forecast_stream.catch_up(source, returns, os.path.join(base, "latest"), os.path.join(base, "summary"),
                              os.path.join(base, "ckpt"))
-    got = read_written(spark, os.path.join(base, "summary"), forecast_stream.SUMMARY)
+    got = read_maintained(spark, os.path.join(base, "summary"), forecast_stream.SUMMARY, forecast_stream.GROUP_KEYS)
     assert same_rows(got, monitoring.monitor_summary(spark, DATA), round_to=9)
+
+
+def test_merge_on_read_table_replays_compacts_and_deletes(spark):
+    from panelcast.streaming.maintained import upsert
+
+    path = os.path.join(tempfile.mkdtemp(prefix="maintained-"), "t")
+    schema = "k STRING, v DOUBLE"
+
+    def batch(rows, live=True):
+        df = spark.createDataFrame(rows, schema)
+        return df.withColumn("_live", F.lit(live))
+
+    upsert(batch([("a", 1.0), ("b", 2.0)]), 0, path, ["k"], schema, compact_every=2)
+    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema, compact_every=2)
+    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema, compact_every=2)  # a replayed micro-batch
+    upsert(batch([("b", None)], live=False).unionByName(batch([("c", 5.0)])), 2, path, ["k"], schema,
+           compact_every=2)  # compacts after recording
+    upsert(batch([("c", 6.0)]), 3, path, ["k"], schema, compact_every=2)
+    got = sorted(tuple(r) for r in read_maintained(spark, path, schema, ["k"]).collect())
+    assert got == [("a", 3.0), ("c", 6.0)]
