@@ -10,9 +10,13 @@ from panelcast.plans.common import feature_table, price_history
 from panelcast.sources.tables import read_raw
 
 
-def scored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.forward_returns_only(price_history(spark, data_dir))
+
+
+def scored_forecasts(spark: SparkSession, data_dir: str, returns: DataFrame | None = None) -> DataFrame:
     """Deduplicated logged forecasts with the realised forward return of their target."""
-    returns = indicators.forward_returns_only(price_history(spark, data_dir))
+    returns = returns if returns is not None else realised_returns(spark, data_dir)
     return metrics.with_actuals(metrics.latest_forecasts(read_raw(spark, data_dir, "forecasts")), returns)
 
 
@@ -47,8 +51,9 @@ def registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's horizon-weighted loss on scaled errors, from logged predictions."""
-    returns = indicators.forward_returns_only(price_history(spark, data_dir))
-    return metrics.weighted_loss(scored_forecasts(spark, data_dir), registered_models(spark, data_dir), returns)
+    returns = realised_returns(spark, data_dir)
+    return metrics.weighted_loss(scored_forecasts(spark, data_dir, returns), registered_models(spark, data_dir),
+                                 returns)
 
 
 def deployed_models(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
