@@ -48,7 +48,12 @@ def _period(dates: pd.Series) -> str:
     return f"{pd.Timestamp(dates.min()):%Y%m%d}_{pd.Timestamp(dates.max()):%Y%m%d}"
 
 
-def run_symbol(pdf: pd.DataFrame, settings: dict = SETTINGS) -> pd.DataFrame:
+def run_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Grouped-UDF entry point: one symbol's rows in, one result row out."""
+    return train_symbol(pdf, SETTINGS)
+
+
+def train_symbol(pdf: pd.DataFrame, settings: dict) -> pd.DataFrame:
     """Train and evaluate one symbol's plain LSTM; one result row."""
     pdf = pdf.sort_values("date")
     train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]

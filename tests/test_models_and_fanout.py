@@ -123,3 +123,21 @@ def test_fanout_retries_and_stops(spark):
     assert attempts == {("A", 1): 1, ("A", 2): 3, ("B", 1): 1, ("B", 2): 1}
     kept = sorted((r["symbol"], r["request_id"]) for r in fanout.successful_prefix(out).collect())
     assert kept == [("A", 1), ("B", 1)]
+
+
+def test_next_close_experiment_trains_one_symbol():
+    from panelcast.plans.experiment import FEATURES, run_symbol, train_symbol
+
+    n = 80
+    days = pd.date_range("2022-01-03", periods=n, freq="B").date
+    frame = pd.DataFrame({c: np.sin(np.arange(n) / 7 + k) + 10 for k, c in enumerate(FEATURES)})
+    frame.insert(0, "symbol", "S")
+    frame.insert(1, "date", days)
+    frame.insert(2, "split", ["train"] * 64 + ["test"] * 16)
+    settings = {"hidden_size": 4, "num_layers": 2, "lr": 0.01, "epochs": 3, "batch_size": 8, "seq_len": 5,
+                "patience": 15, "test_fraction": 0.2, "offset": 2}
+    out = train_symbol(frame, settings).iloc[0]
+    assert out["n_train"] == 64 - 5 - 2 + 1 and out["n_test"] == 16 - 5 - 2 + 1
+    assert out["epochs"] == 3 and out["test_rmse"] == pytest.approx(np.sqrt(out["test_mse"]))
+    assert out["train_period"].startswith("20220103_")
+    assert callable(run_symbol)
