@@ -15,12 +15,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Defaults for sessions built here.  Adaptive execution sizes shuffle partitions
+# from measured bytes and splits skewed join partitions; streaming state (one
+# winner per key) lives in RocksDB so it can exceed executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
