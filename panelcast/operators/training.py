@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.lstm import Adam, Network, horizon_weights, stopped, weighted_loss_grad
 from panelcast.schemas import ALL_MODEL_FEATURES, TARGETS
-from panelcast.session import ship_package
+from panelcast.session import ship_package, spread
 
 VALUE_COLUMNS = ALL_MODEL_FEATURES + TARGETS
 CONFIG_COLUMNS = ["run_id", "feature_columns", "target_columns", "projection_size", "hidden_size", "num_layers",
@@ -159,7 +159,7 @@ def fit(split_rows: DataFrame, configs: DataFrame) -> DataFrame:
         configs = configs.withColumn("max_epochs", F.lit(None).cast("int"))
     rows = split_rows.select("symbol", "date", "split", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
     joined = rows.join(configs.select("symbol", *CONFIG_COLUMNS, "max_epochs"), "symbol")
-    return joined.groupBy("symbol", "run_id").applyInPandas(_fit_group, FIT_SCHEMA)
+    return spread(joined, "symbol", "run_id").groupBy("symbol", "run_id").applyInPandas(_fit_group, FIT_SCHEMA)
 
 
 def history_rows(fits: DataFrame) -> DataFrame:
@@ -221,5 +221,5 @@ def predict(features: DataFrame, models: DataFrame) -> DataFrame:
     rows = features.select("symbol", "date", *[F.col(c).cast("double") for c in VALUE_COLUMNS])
     model_cols = models.select("symbol", "run_id", "weights", "feature_columns", "target_columns", "seq_len",
                                "feature_mean", "feature_scale", "target_mean", "target_scale", "since")
-    return (rows.groupBy("symbol").cogroup(model_cols.groupBy("symbol"))
+    return (spread(rows, "symbol").groupBy("symbol").cogroup(spread(model_cols, "symbol").groupBy("symbol"))
             .applyInPandas(_predict_group, PREDICTION_SCHEMA))

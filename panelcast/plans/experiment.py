@@ -20,7 +20,7 @@ from panelcast.operators.indicators import extended_indicators
 from panelcast.operators.lstm import Adam, Network, stopped, weighted_loss_grad
 from panelcast.operators.training import scaler, seed_of
 from panelcast.plans.common import price_history
-from panelcast.session import scratch_path, ship_package
+from panelcast.session import scratch_path, ship_package, spread
 from panelcast.sources.csv import read_prices_csv, write_prices_csv
 
 # The notebook's feature list and training settings.
@@ -112,5 +112,5 @@ def next_close_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     rn = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
     cut = (n.cast("double") * (1 - SETTINGS["test_fraction"])).cast("long")
     split = rows.withColumn("split", F.when(rn <= cut, "train").otherwise("test"))
-    return split.select("symbol", "date", "split", *[F.col(c).cast("double") for c in FEATURES]).groupBy(
-        "symbol").applyInPandas(run_symbol, RESULT_SCHEMA)
+    rows = split.select("symbol", "date", "split", *[F.col(c).cast("double") for c in FEATURES])
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run_symbol, RESULT_SCHEMA)

@@ -109,3 +109,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("panelcast", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df, *keys: str):
+    """Hash-partition rows by ``keys`` over all task slots before a compute-heavy grouped UDF.
+
+    Adaptive execution sizes shuffle partitions by bytes, which packs many
+    small-but-expensive groups (model fits) into a few tasks.  An explicit
+    partition count is kept as is, and the following grouping by the same
+    keys needs no further shuffle.
+    """
+    slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(slots, *keys)
