@@ -117,7 +117,9 @@ def spread(df, *keys: str):
     Adaptive execution sizes shuffle partitions by bytes, which packs many
     small-but-expensive groups (model fits) into a few tasks.  An explicit
     partition count is kept as is, and the following grouping by the same
-    keys needs no further shuffle.
+    keys needs no further shuffle.  When the rows are already partitioned by
+    exactly these keys (say, by window functions), the optimizer keeps that
+    partitioning instead, so spread where rows change keys or leave a pandas UDF.
     """
     slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     return df.repartition(slots, *keys)
