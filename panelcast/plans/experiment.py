@@ -107,12 +107,12 @@ def next_close_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     path = scratch_path(spark, "experiment-prices-csv")
     write_prices_csv(price_history(spark, data_dir), path)
-    # The indicator step ends in a pandas UDF, whose output carries no partitioning: spread once more here
-    # so the split windows and the per-symbol fits share one explicit partitioning over all task slots.
+    # The indicator step ends in a pandas UDF, whose output carries no partitioning: spread here so the
+    # split windows and the per-symbol fits share one explicit partitioning over all task slots.
     rows = spread(extended_indicators(read_prices_csv(spark, path)), "symbol")
     n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     rn = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
     cut = (n.cast("double") * (1 - SETTINGS["test_fraction"])).cast("long")
     split = rows.withColumn("split", F.when(rn <= cut, "train").otherwise("test"))
     rows = split.select("symbol", "date", "split", *[F.col(c).cast("double") for c in FEATURES])
-    return spread(rows, "symbol").groupBy("symbol").applyInPandas(run_symbol, RESULT_SCHEMA)
+    return rows.groupBy("symbol").applyInPandas(run_symbol, RESULT_SCHEMA)
