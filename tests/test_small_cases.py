@@ -198,3 +198,23 @@ def test_early_stop_and_best_epoch(spark):
     params = spark.createDataFrame([("r", 20)], "run_id string, num_epochs int")
     curve = runs.loss_curves(hist, params).first()
     assert curve["stop_step"] == 4 and curve["best_step"] == 3 and curve["patience"] == 2
+
+
+def test_prompts_carry_what_the_scorer_needs(spark):
+    import os
+    import re
+
+    from panelcast.plans import signals as signal_jobs
+    from tests.conftest import data_root
+
+    prompts = signal_jobs.build_signal_prompts(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert prompts
+    for p in prompts[:20]:
+        text = p["prompt"]
+        assert p["symbol"].upper() in text
+        assert str(p["range_start"]) in text and str(p["target_date"]) in text
+        assert p["company_digest"] in text and p["industry_digest"] in text
+        values = re.findall(r"(-?\d\.\d) (?:extremely|slightly)? ?(?:bullish|bearish|neutral)", text)
+        assert values == ["1.0", "0.5", "0.2", "0.0", "-0.2", "-0.5", "-1.0"]
+        for key in ("stock", "date", "return_2_signal", "return_5_signal", "return_14_signal", "confidence"):
+            assert f'"{key}"' in text
