@@ -101,14 +101,24 @@ def one_per_day(articles: DataFrame) -> DataFrame:
     return _first_delivery(candidates, ["symbol", "scope", "date"])
 
 
-def merge_news(stored: DataFrame, fresh_articles: DataFrame) -> DataFrame:
-    """Merge newly parsed articles into a stored news table; the earlier delivery of a link wins."""
-    fresh = dedup_news(fresh_articles)
-    return (stored.select(*NEWS_COLUMNS).unionByName(fresh)
-            .groupBy("symbol", "scope", "link")
-            .agg(F.min(F.struct("ingest_seq", "position", "title", "snippet", "date", "source", "imageUrl")).alias("w"))
-            .select("symbol", "scope", "w.title", "link", "w.snippet", "w.date", "w.source", "w.imageUrl",
-                    "w.ingest_seq", "w.position"))
+def merge_news(stored: DataFrame, fresh_articles: DataFrame, keys: tuple[str, ...] = ("link",)) -> DataFrame:
+    """Merge newly parsed articles into a stored news table, first delivery winning per key.
+
+    The key is (symbol, scope) plus ``keys``: ``("link",)`` keeps every
+    distinct article; ``("date",)`` keeps one article per day.  Stored rows
+    were delivered first, and within a load ``ingest_seq`` (the request id)
+    and ``position`` give the delivery order.
+    """
+    key_cols = ["symbol", "scope", *keys]
+    fresh = _first_delivery(fresh_articles.filter(F.col("link").isNotNull() & (F.col("link") != "")), key_cols)
+    ranked = (stored.select(*NEWS_COLUMNS).withColumn("_load", F.lit(0))
+              .unionByName(fresh.withColumn("_load", F.lit(1))))
+    rest = [c for c in NEWS_COLUMNS if c not in key_cols and c not in ("ingest_seq", "position")]
+    winner = F.min(F.struct("_load", "ingest_seq", "position", *rest)).alias("w")
+    merged = ranked.groupBy(*key_cols).agg(winner)
+    cols = {k: F.col(k) for k in key_cols}
+    cols.update({c: F.col(f"w.{c}") for c in rest + ["ingest_seq", "position"]})
+    return merged.select(*[cols[c].alias(c) for c in NEWS_COLUMNS])
 
 
 def search_groups(search_terms: DataFrame) -> DataFrame:

@@ -70,3 +70,20 @@ def test_features_do_not_look_ahead_and_symbols_are_independent(spark):
     alone = hist.filter(F.col("symbol") == symbol)
     assert past_indicators(hist) == past_indicators(alone)
     assert isinstance(cut, dt.date)
+
+
+def test_news_merge_keeps_stored_rows_and_is_idempotent(spark):
+    from panelcast.operators import news
+
+    responses = read_raw(spark, DATA, "news_responses")
+    cut = responses.agg(F.expr("percentile_approx(request_id, 0.5)")).first()[0]
+    early = news.parse_responses(responses.filter(F.col("request_id") < cut))
+    late = news.parse_responses(responses.filter(F.col("request_id") >= cut))
+    stored = news.dedup_news(early)
+    once = news.merge_news(stored, late)
+    assert as_set(news.merge_news(once, late)) == as_set(once)
+    kept = once.join(stored.select("symbol", "scope", "link", F.col("ingest_seq").alias("s")),
+                     ["symbol", "scope", "link"])
+    assert kept.filter(F.col("ingest_seq") != F.col("s")).count() == 0
+    by_day = news.merge_news(news.one_per_day(early), late, keys=("date",))
+    assert by_day.groupBy("symbol", "scope", "date").count().filter("count > 1").count() == 0
