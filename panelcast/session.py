@@ -121,5 +121,7 @@ def spread(df, *keys: str):
     exactly these keys (say, by window functions), the optimizer keeps that
     partitioning instead, so spread where rows change keys or leave a pandas UDF.
     """
+    # Several partitions per task slot, so free slots pick up the next partition and a few long groups
+    # do not leave the rest of the cluster idle.
     slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(slots, *keys)
+    return df.repartition(slots * 4, *keys)
