@@ -52,7 +52,8 @@ def fit_on_split(spark: SparkSession, data_dir: str, configs: DataFrame, order:
     ``reuse`` keys the written fits by the data folder and the (small)
     configuration table, so jobs fitting the same deployed models share one fit.
     """
-    frame = datasets.training_frame(feature_table(spark, data_dir), years, order)
+    features = feature_table(spark, data_dir).join(configs.select("symbol").distinct(), "symbol", "left_semi")
+    frame = datasets.training_frame(features, years, order)
     rows = datasets.period_split(frame) if holdout else frame.withColumn("split", F.lit("train"))
     key = config_key(configs, data_dir, order, holdout, years) if reuse else None
     return materialize(spark, training.fit(rows, configs), "fits", key)
@@ -124,7 +125,8 @@ def compare_on_holdout(spark: SparkSession, data_dir: str, stored_models: DataFr
     deployed = deployed_configs(spark, data_dir, alias)
     configs = deployed.select("symbol", F.concat(F.col("run_id"), F.lit("-retrain")).alias("run_id"), *CONFIG_SETTINGS)
     fits = fit_on_split(spark, data_dir, configs, order="drop_first")
-    frame = datasets.training_frame(feature_table(spark, data_dir), 2, "drop_first")
+    features = feature_table(spark, data_dir).join(deployed.select("symbol").distinct(), "symbol", "left_semi")
+    frame = datasets.training_frame(features, 2, "drop_first")
     test = datasets.period_split(frame).filter(F.col("split") == "test")
     first_test = test.groupBy("symbol").agg(F.min("date").alias("test_start"))
 
@@ -160,7 +162,7 @@ def monitor_with_model(spark: SparkSession, data_dir: str, stored_models: DataFr
     ``stored_models`` holds fit rows (weights, scalers) keyed by ``symbol``.
     """
     deployed = deployed_configs(spark, data_dir, alias).select("name", "version", "symbol", "seq_len", "end_date")
-    features = feature_table(spark, data_dir)
+    features = feature_table(spark, data_dir).join(deployed.select("symbol").distinct(), "symbol", "left_semi")
     windows = model_windows.replay_windows(features.select("symbol", "date"), deployed)
     since = windows.groupBy("name", "version", "symbol").agg(F.min("window_end").alias("since"))
     models = stored_models.drop("seq_len").join(

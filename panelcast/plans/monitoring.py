@@ -10,14 +10,25 @@ from panelcast.plans.common import feature_table, price_history
 from panelcast.sources.tables import read_raw
 
 
-def realised_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.forward_returns_only(price_history(spark, data_dir))
+def realised_returns(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None) -> DataFrame:
+    """Forward returns per (symbol, date), optionally only for the given symbols.
+
+    A symbol's returns depend on its own rows only, so restricting to the
+    symbols that have forecasts is exact; the semi-join is pushed below the
+    windows and the pull deduplication, down to the scans.
+    """
+    history = price_history(spark, data_dir)
+    if symbols is not None:
+        history = history.join(symbols, "symbol", "left_semi")
+    return indicators.forward_returns_only(history)
 
 
 def scored_forecasts(spark: SparkSession, data_dir: str, returns: DataFrame | None = None) -> DataFrame:
     """Deduplicated logged forecasts with the realised forward return of their target."""
-    returns = returns if returns is not None else realised_returns(spark, data_dir)
-    return metrics.with_actuals(metrics.latest_forecasts(read_raw(spark, data_dir, "forecasts")), returns)
+    latest = metrics.latest_forecasts(read_raw(spark, data_dir, "forecasts"))
+    if returns is None:
+        returns = realised_returns(spark, data_dir, latest.select("symbol").distinct())
+    return metrics.with_actuals(latest, returns)
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +62,10 @@ def registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's horizon-weighted loss on scaled errors, from logged predictions."""
-    returns = realised_returns(spark, data_dir)
-    return metrics.weighted_loss(scored_forecasts(spark, data_dir, returns), registered_models(spark, data_dir),
-                                 returns)
+    models = registered_models(spark, data_dir)
+    forecast_symbols = metrics.latest_forecasts(read_raw(spark, data_dir, "forecasts")).select("symbol")
+    returns = realised_returns(spark, data_dir, forecast_symbols.union(models.select("symbol")).distinct())
+    return metrics.weighted_loss(scored_forecasts(spark, data_dir, returns), models, returns)
 
 
 def deployed_models(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
@@ -65,10 +77,12 @@ def deployed_models(spark: SparkSession, data_dir: str, alias: str = "production
 def latest_model_window(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
     """The newest input window of each deployed model, with its own features and length."""
     models = deployed_models(spark, data_dir, alias).select("name", "version", "symbol", "seq_len", "feature_columns")
-    return model_windows.latest_windows(feature_table(spark, data_dir), models)
+    features = feature_table(spark, data_dir).join(models.select("symbol").distinct(), "symbol", "left_semi")
+    return model_windows.latest_windows(features, models)
 
 
 def monitor_windows(spark: SparkSession, data_dir: str, alias: str = "production") -> DataFrame:
     """Every window a deployed model is replayed on, from its last training date onwards."""
     models = deployed_models(spark, data_dir, alias).select("name", "version", "symbol", "seq_len", "end_date")
-    return model_windows.replay_windows(feature_table(spark, data_dir).select("symbol", "date"), models)
+    features = feature_table(spark, data_dir).join(models.select("symbol").distinct(), "symbol", "left_semi")
+    return model_windows.replay_windows(features.select("symbol", "date"), models)
