@@ -127,7 +127,7 @@ def forward_returns_only(prices: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Extended (notebook) indicator table
+# Extended indicator table
 
 
 def ema(values: pd.Series, span: int) -> pd.Series:
@@ -149,7 +149,7 @@ def add_macd(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def extended_indicators(bars: DataFrame) -> DataFrame:
-    """The notebook's indicator table, complete rows only, no forward fill.
+    """The extended indicator table, complete rows only, no forward fill.
 
     All rolling indicators are JVM window functions; the windowed rows, already
     partitioned by symbol, then pass once through a grouped pandas UDF that

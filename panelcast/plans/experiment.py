@@ -23,7 +23,7 @@ from panelcast.plans.common import price_history
 from panelcast.session import scratch_path, ship_package, spread
 from panelcast.sources.csv import read_prices_csv, write_prices_csv
 
-# The notebook's feature list and training settings.
+# Feature list and training settings of the single-horizon experiment.
 FEATURES = ["close", "volume", "MA5", "MA10", "MA20", "RSI", "ATR", "MACD", "MACD_signal", "volatility",
             "price_position"]
 SETTINGS = {"hidden_size": 128, "num_layers": 2, "lr": 0.001, "epochs": 100, "batch_size": 32, "seq_len": 30,

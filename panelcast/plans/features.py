@@ -32,7 +32,7 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wider notebook indicator table (MA5/10/20, changes, RSI, ATR, MACD, volatility, position)."""
+    """The wider indicator table (MA5/10/20, changes, RSI, ATR, MACD, volatility, position), complete rows."""
     return indicators.extended_indicators(price_history(spark, data_dir))
 
 

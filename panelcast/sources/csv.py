@@ -1,4 +1,4 @@
-"""CSV export and import of the price history, as the notebook experiment reads its input.
+"""CSV export and import of the price history, as the single-horizon experiment reads its input.
 
 Writing uses a header row, ``yyyy-MM-dd`` dates and empty fields for nulls;
 reading uses an explicit schema (no inference) and fails fast on a malformed
