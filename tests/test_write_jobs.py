@@ -55,3 +55,35 @@ def test_news_table_replacement_matches_ingest(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="news-"), "news.parquet")
     news.run_ingest_news(spark, DATA, out)
     assert read_written(spark, out).count() == news.ingest_news(spark, DATA).count()
+
+
+def test_download_chain_extends_history_without_touching_stored_rows(spark):
+    import datetime as dt
+    import json
+
+    from panelcast.operators import news as news_ops
+    from panelcast.operators import prices as price_ops
+    from panelcast.plans import fetch
+
+    # Made-up vendor and search services for the test: flat prices, one article per slice.
+    def vendor(req):
+        day, end, bars = dt.date.fromisoformat(req["start_date"]), dt.date.fromisoformat(req["end_date"]), []
+        while day <= end:
+            if day.weekday() < 5:
+                bars.append({"Date": day.isoformat(), "Open": 1.0, "High": 1.0, "Low": 1.0, "Close": 1.0, "Volume": 1})
+            day += dt.timedelta(days=1)
+        return 200, json.dumps({"bars": bars, "dividends": []})
+
+    def search(req):
+        article = {"title": "t", "link": f"https://example.test/{req['slice_start']}", "date": "1 day ago"}
+        return 200, json.dumps({"news": [article]})
+
+    data = os.path.join(data_root(), "sf0.001")
+    bars, divs, responses = fetch.download(spark, data, vendor, search, sleep=lambda s: None)
+    raw = read_raw(spark, data, "daily_bars")
+    divs_raw, tickers = read_raw(spark, data, "dividend_events"), read_raw(spark, data, "tickers")
+    before = price_ops.price_history(raw, divs_raw, tickers)
+    after = price_ops.price_history(raw.unionByName(bars), divs_raw.unionByName(divs), tickers)
+    assert bars.count() > 0 and after.count() > before.count()
+    assert before.subtract(after).count() == 0
+    assert news_ops.parse_responses(responses).count() == responses.filter("status = 200").count()
