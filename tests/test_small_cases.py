@@ -218,3 +218,15 @@ def test_prompts_carry_what_the_scorer_needs(spark):
         assert values == ["1.0", "0.5", "0.2", "0.0", "-0.2", "-0.5", "-1.0"]
         for key in ("stock", "date", "return_2_signal", "return_5_signal", "return_14_signal", "confidence"):
             assert f'"{key}"' in text
+
+
+def test_invert_undoes_scaling(spark):
+    rows = spark.createDataFrame(
+        [("S", D(2020, 1, i + 1), "train" if i < 6 else "test", float(i * i), 3.0) for i in range(8)],
+        "symbol string, date date, split string, a double, b double")
+    scaled = datasets.scale_long(rows, ["a", "b"])
+    back = datasets.invert_long(scaled, datasets.fit_scalers(rows, ["a", "b"]))
+    got = {(r["date"], r["name"]): r["value"] for r in back.collect()}
+    for r in rows.collect():
+        assert got[(r["date"], "a")] == pytest.approx(r["a"], abs=1e-12)
+        assert got[(r["date"], "b")] == pytest.approx(3.0)
