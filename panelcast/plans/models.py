@@ -131,7 +131,7 @@ def compare_on_holdout(spark: SparkSession, data_dir: str, stored_models: DataFr
     first_test = test.groupBy("symbol").agg(F.min("date").alias("test_start"))
 
     def holdout_loss(models: DataFrame, label: str) -> DataFrame:
-        scoped = models.join(first_test, "symbol").withColumn("since", F.date_add("test_start", 0))
+        scoped = models.join(first_test, "symbol").withColumn("since", F.col("test_start"))
         preds = training.predict(test, scoped.drop("test_start"))
         target = F.col("target_columns")[0]
         joined = (preds.join(models.select("run_id", "target_columns"), "run_id")
