@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import held_out, map_arrow, read_corpus_table, stored
 from panelcast.session import scratch_path, ship_package
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 #: Discount and strength of the context restaurants, then of their shared parent.
 DISCOUNT, STRENGTH = 0.8, 2.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
@@ -37,6 +38,17 @@ PACKED = "block long, part int, keys binary, amounts binary"
 RETURNED = "block long, part int, sums binary, first binary, total array<double>"
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed place by place: neighbours mostly differ in their last bytes alone."""
+    values = np.ascontiguousarray(values)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack_documents(docs: DataFrame, train) -> DataFrame:
     """Blocks of documents: ids, whether they are for training, lengths, tokens (places in ``hashes``), and the sorted
     hashes of the distinct words.  Every text ends with an end token, which also is the context of the next first word."""
@@ -55,7 +67,8 @@ def pack_documents(docs: DataFrame, train) -> DataFrame:
             return pa.record_batch(
                 [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([flags], pa.list_(pa.bool_())),
                  pa.array([[len(x) for x in parts]], pa.list_(pa.int32())),
-                 pa.array([place[np.concatenate(parts)].tobytes()]), pa.array([hashes[order].tobytes()])],
+                 pa.array([squeezed(place[np.concatenate(parts)])]),
+                 pa.array([squeezed(np.diff(hashes[order], prepend=np.uint64(0)))])],
                 ["block", "doc_ids", "train", "lengths", "tokens", "hashes"])
 
         for batch in batches:
@@ -83,7 +96,7 @@ class Block:
     def __init__(self, row: dict):
         self.number, self.doc_ids = row["block"], row["doc_ids"]
         self.lengths, self.train = np.array(row["lengths"], np.int64), np.array(row["train"], bool)
-        self.tokens, self.hashes = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["hashes"], np.uint64)
+        self.tokens, self.hashes = unsqueezed(row["tokens"], np.int32), np.cumsum(unsqueezed(row["hashes"], np.uint64))
         self.learned = np.repeat(self.train, self.lengths)
         self.before = np.roll(self.tokens, 1)
 
@@ -97,8 +110,9 @@ class Block:
         """Rows of ``PACKED``, one for each part; ``amounts`` has a row for each key."""
         cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1, 1 << bits, dtype=np.uint64))
         for part, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(amounts, cuts))):
-            yield pa.record_batch([pa.array([self.number]), pa.array([part], pa.int32()), pa.array([k.tobytes()]),
-                                   pa.array([np.ascontiguousarray(a, float).tobytes()])],
+            yield pa.record_batch([pa.array([self.number]), pa.array([part], pa.int32()),
+                                   pa.array([squeezed(np.diff(k, prepend=np.uint64(0)))]),
+                                   pa.array([squeezed(a.astype(float).T)])],
                                   ["block", "part", "keys", "amounts"])
 
 
@@ -109,8 +123,8 @@ def summed(packed: DataFrame, width: int, finish: Callable[[np.ndarray, np.ndarr
 
     def work(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
-        keys = [np.frombuffer(x, np.uint64) for x in group["keys"]]
-        amounts = np.concatenate([np.frombuffer(x, float).reshape(-1, width) for x in group["amounts"]])
+        keys = [np.cumsum(unsqueezed(x, np.uint64)) for x in group["keys"]]
+        amounts = np.concatenate([unsqueezed(x, float).reshape(width, -1).T for x in group["amounts"]])
         own, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         result = finish(own, np.stack([np.bincount(which, column, len(own)) for column in amounts.T], axis=1))
         mark = np.zeros(len(which), bool)
@@ -118,8 +132,8 @@ def summed(packed: DataFrame, width: int, finish: Callable[[np.ndarray, np.ndarr
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         return pd.DataFrame({
             "block": group["block"].to_numpy(), "part": group["part"].to_numpy(),
-            "sums": [x.tobytes() for x in np.split(result[which], cuts)],
-            "first": [x.tobytes() for x in np.split(mark, cuts)],
+            "sums": [squeezed(x.T) for x in np.split(result[which], cuts)],
+            "first": [squeezed(x) for x in np.split(mark, cuts)],
             "total": [result.sum(axis=0).tolist(), *[None] * (len(group) - 1)]})
 
     return stored(packed.groupBy("part").applyInPandas(work, RETURNED), "sums")
@@ -150,7 +164,7 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, ways:
     out = np.minimum(customers, 1.0)
     for c in range(2, EXACT + 1):
         at = np.flatnonzero((customers == c) if c < EXACT else (customers >= c))
-        for some in np.array_split(at, len(at) // 100_000 + 1):
+        for some in np.array_split(at, len(at) // 20_000 + 1):
             if not len(some):
                 continue
             odds = ways[c, 1: c + 1] + np.log(pull[some])[:, None] * np.arange(1, c + 1)
@@ -171,8 +185,8 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, ways:
 def returned(row: dict, name: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's sums and marks, put together from all parts."""
     rows = row[name]
-    return (np.concatenate([np.frombuffer(x["sums"], float) for x in rows]).reshape(-1, width),
-            np.concatenate([np.frombuffer(x["first"], bool) for x in rows]))
+    return (np.concatenate([unsqueezed(x["sums"], float).reshape(width, -1).T for x in rows]),
+            np.concatenate([unsqueezed(x["first"], bool) for x in rows]))
 
 
 def score_corpus(docs: DataFrame, train) -> DataFrame:
@@ -186,7 +200,8 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
     ship_package(spark)
     packed = pack_documents(docs, train)
     # Kept in buckets by block, the documents stay where they are when sums come back to them.
-    packed.write.bucketBy(max(4, min(4096, packed.rdd.getNumPartitions())), "block") \
+    buckets = max(4, min(4096, packed.rdd.getNumPartitions()))
+    packed.write.bucketBy(buckets, "block") \
         .option("path", scratch_path(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
     blocks = spark.table(name)
     bits = max(2, blocks.count().bit_length())
@@ -194,7 +209,8 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
     def each(extra: dict[str, DataFrame], work: Callable[[dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         joined = blocks
         for column, sums in extra.items():
-            parts = sums.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "sums", "first"))).alias(column))
+            parts = sums.repartition(buckets, "block").groupBy("block") \
+                .agg(F.sort_array(F.collect_list(F.struct("part", "sums", "first"))).alias(column))
             joined = joined.join(parts, "block")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
