@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 VALUE_FIELDS = ["return_2_signal", "return_5_signal", "return_14_signal", "confidence"]
 REQUIRED_FIELDS = ["stock"] + VALUE_FIELDS
 
+# Spark's parser is lenient by default; replies must be JSON as its standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+DECIMAL = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
 REPLY_SCHEMA = "array<struct<" + ",".join(f"{name}:string" for name in REQUIRED_FIELDS) + ">>"
 
 
@@ -32,7 +36,7 @@ def extracted_json(reply: Column) -> Column:
 
 def parsed_object(text: Column) -> Column:
     """The object's fields as a struct of strings, or null unless the text is exactly one JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), REPLY_SCHEMA)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), REPLY_SCHEMA, STRICT_JSON)
     return F.when(F.size(parsed) == 1, parsed[0])
 
 
@@ -44,7 +48,12 @@ def numeric_value(text: Column) -> Column:
     """
     overflow = (F.when(text == F.lit('"Infinity"'), F.lit(float("inf")))
                 .when(text == F.lit('"-Infinity"'), F.lit(float("-inf"))))
-    return F.coalesce(overflow, text.try_cast("double"))
+    return F.coalesce(overflow, decimal_value(text))
+
+
+def decimal_value(text: Column) -> Column:
+    """A number written in decimal digits, with or without an exponent, or a word for one that is not finite."""
+    return F.when(text.rlike(DECIMAL), F.regexp_replace(text, r"\s", "").try_cast("double"))
 
 
 def in_bounds(x: Column, low: float, high: float = 1.0) -> Column:

@@ -2,13 +2,13 @@
 
 A request table (one row per call to make) is hash-partitioned by symbol and
 sorted within partitions, then ``mapInPandas`` walks each symbol's requests in
-order, calling an injected provider.  Concurrency is bounded by the number of
-partitions.  Every attempt becomes one output row (request id, attempt,
+order, calling an injected provider.  ``concurrency`` partitions call at once.  Every attempt becomes one output row (request id, attempt,
 status, body, time), so replies are saved once and all later parsing reads the
 saved table instead of calling the service again.
 
-Stop rules follow the services' semantics: a rate-limit reply (429) ends the
-run for that symbol at once when ``stop_on_rate_limit`` is set, and a request
+Stop rules follow the services' semantics: the limit is shared by all callers,
+so a rate-limit reply (429) ends all remaining calls of its task when
+``stop_on_rate_limit`` is set.  A request
 that fails all its attempts ends the run for that symbol, so a resumed run
 leaves no hole behind a failure.
 """
@@ -20,6 +20,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,13 @@ from panelcast.session import ship_package
 # A provider takes one request (a dict of the request row) and returns (status, body).
 Provider = Callable[[dict], tuple[int, str]]
 
-REPLY_SCHEMA = ("request_id BIGINT, symbol STRING, attempt INT, status INT, fetched_at TIMESTAMP, body STRING, "
+REPLY_SCHEMA = ("reply_id BIGINT, request_id BIGINT, symbol STRING, attempt INT, status INT, fetched_at TIMESTAMP, body STRING, "
                 "request STRING")
 
+# Reply ids hold, from the top, the load's second since 2020, its partition and the call's place in it.  They are
+# unique over all symbols and loads, and grow with the calls of one symbol.
+EPOCH, PARTITION_BITS, CALL_BITS = 1_577_836_800, 13, 20
+
 
 def linear_backoff(step: float) -> Callable[[int], float]:
     """Wait ``step * attempt`` seconds before the next attempt."""
@@ -39,24 +44,28 @@ def linear_backoff(step: float) -> Callable[[int], float]:
 
 def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: Callable[[int], float],
              stop_on_rate_limit: bool = False, retry_if: Callable[[int, str], bool] | None = None,
-             sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+             sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None) -> DataFrame:
     """Call ``provider`` for every request row; one output row per attempt.
 
     ``requests`` must have ``request_id`` (the call order within a run) and
     ``symbol`` (the run: a stop ends the rest of that symbol's requests); all
     its columns are passed to the provider.  ``retry_if(status, body)`` decides
     whether an answer is a failure worth retrying (default: status other than 200).
+    ``concurrency`` is the number of tasks that call at once (default: the cluster's task slots).
     """
     retry_if = retry_if or (lambda status, body: status != 200)
     columns = requests.columns
+    concurrency = min(concurrency or requests.sparkSession.sparkContext.defaultParallelism, 1 << PARTITION_BITS)
+    load = int(time.time()) - EPOCH << PARTITION_BITS + CALL_BITS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stopped: set[str] = set()
+        limited, reply_id = False, load + (TaskContext.get().partitionId() << CALL_BITS)
         for batch in batches:
             out = []
             for request in batch.sort_values(["symbol", "request_id"]).to_dict("records"):
                 symbol = request["symbol"]
-                if symbol in stopped:
+                if limited or symbol in stopped:
                     continue
                 payload = {c: request[c] for c in columns}
                 for attempt in range(1, max_attempts + 1):
@@ -64,11 +73,12 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
                         status, body = provider(payload)
                     except Exception as exc:  # a transport error counts as a failed attempt
                         status, body = 599, f"{type(exc).__name__}: {exc}"
-                    out.append({"request_id": request["request_id"], "symbol": symbol, "attempt": attempt,
+                    reply_id += 1
+                    out.append({"reply_id": reply_id, "request_id": request["request_id"], "symbol": symbol, "attempt": attempt,
                                 "status": int(status), "fetched_at": dt.datetime.now(dt.timezone.utc),
                                 "body": body, "request": str(payload)})
                     if status == 429 and stop_on_rate_limit:
-                        stopped.add(symbol)
+                        limited = True
                         break
                     if not retry_if(status, body):
                         break
@@ -80,7 +90,7 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
                 yield pd.DataFrame(out)
 
     ship_package(requests.sparkSession)
-    ordered = requests.repartition("symbol").sortWithinPartitions("symbol", "request_id")
+    ordered = requests.repartition(concurrency, "symbol").sortWithinPartitions("symbol", "request_id")
     return ordered.mapInPandas(run, REPLY_SCHEMA)
 
 

@@ -56,6 +56,28 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
         F.when(F.col("predicted") * F.col("actual") > 0, 1.0).otherwise(0.0).alias("direction_correct"))
 
 
+def monitoring_metrics(forecasts: DataFrame, returns: DataFrame) -> DataFrame:
+    """Stepped metrics of each monitoring run: five per scored date (``step``: its midnight in epoch seconds) and two
+    summaries per target at step 0.  Repeated rows of a run's date and target count once."""
+    actual = forecasts.filter(F.col("predicted").isNotNull() & ~F.isnan("predicted")) \
+        .dropDuplicates(["run_id", "date", "target"]).join(returns, ["symbol", "date"]) \
+        .withColumn("actual", target_value(F.col("target"))).filter("actual is not null and actual != 0")
+    error = F.abs(F.col("predicted") - F.col("actual"))
+    scored = actual.select("run_id", "target", (F.unix_date("date").cast("long") * 86400).alias("step"), "actual",
+                           "predicted", error.alias("error"), (error / F.abs("actual")).alias("error_pct"),
+                           F.when(F.col("predicted") * F.col("actual") > 0, 1.0).otherwise(0.0).alias("direction_correct"))
+
+    def rows(frame: DataFrame, names: list[str]) -> DataFrame:
+        return frame.select("run_id", "step", F.explode(F.array(*[
+            F.struct(F.concat_ws("_", F.lit(name), "target").alias("key"), F.col(name).alias("value"))
+            for name in names])).alias("m")).select("run_id", "m.key", "step", "m.value")
+
+    summary = scored.groupBy("run_id", "target").agg(F.avg("error").alias("mae"), F.avg("direction_correct").alias(
+        "direction_accuracy")).withColumn("step", F.lit(0).cast("long"))
+    return rows(scored, ["actual", "predicted", "error", "error_pct", "direction_correct"]) \
+        .unionByName(rows(summary, ["mae", "direction_accuracy"]))
+
+
 def monitor_summary(errors: DataFrame) -> DataFrame:
     return errors.groupBy("name", "version", "target").agg(
         F.avg("error").alias("mae"), F.avg("direction_correct").alias("direction_accuracy"),

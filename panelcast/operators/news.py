@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import date_range, utc_wall
+from panelcast.functions.replies import STRICT_JSON
 from panelcast.functions.text import keyword_query, norm_symbol
 
 BODY_SCHEMA = (
@@ -38,7 +39,7 @@ def article_date(text: Column, fetched_at: Column) -> Column:
     clamped to the month end), then its UTC date; anything else is null.
     Case and surrounding white space are ignored.
     """
-    t = F.lower(F.trim(text))
+    t = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(t, _ABSOLUTE_TEXT, 1))
     written = F.concat_ws("-", F.regexp_extract(t, _ABSOLUTE_TEXT, 3), month.cast("string"),
                           F.regexp_extract(t, _ABSOLUTE_TEXT, 2))
@@ -47,11 +48,9 @@ def article_date(text: Column, fetched_at: Column) -> Column:
     n = F.regexp_extract(t, _RELATIVE, 1).try_cast("int")
     unit = F.regexp_extract(t, _RELATIVE, 2)
     wall = utc_wall(fetched_at)
-    shifted = (F.when(unit == "minute", F.timestamp_add("MINUTE", -n, wall))
-               .when(unit == "hour", F.timestamp_add("HOUR", -n, wall))
-               .when(unit == "day", F.timestamp_add("DAY", -n, wall))
-               .when(unit == "week", F.timestamp_add("DAY", -7 * n, wall))
-               .when(unit == "month", F.timestamp_add("MONTH", -n, wall)))
+    ago = F.coalesce(*[F.when(unit == name, F.try_make_interval(**{f"{name}s" if name != "minute" else "mins": n}))
+                       for name in ("minute", "hour", "day", "week", "month")])
+    shifted = F.try_subtract(wall, ago)  # null where the count is too large for a date
     from_relative = F.when(t.rlike(_RELATIVE), F.to_date(shifted))
     return F.coalesce(from_text, from_iso, from_relative)
 
@@ -60,7 +59,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per article of every successful response; failed or unparsable bodies give none."""
     ok = responses.filter(F.col("status") == 200).select(
         "request_id", norm_symbol("symbol").alias("symbol"), "scope", "fetched_at",
-        F.from_json("body", BODY_SCHEMA).alias("b"))
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>", STRICT_JSON).alias("b")) \
+        .filter(F.size("b") == 1).withColumn("b", F.col("b")[0])
     exploded = ok.select("request_id", "symbol", "scope", "fetched_at",
                          F.posexplode(F.col("b.news")).alias("pos", "a"))
     return exploded.select(

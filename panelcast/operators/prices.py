@@ -145,15 +145,28 @@ def bar_quality(raw_bars: DataFrame) -> DataFrame:
     )
 
 
+def listed_symbols(tickers: DataFrame, as_of: Column) -> DataFrame:
+    """Symbols with a row not delisted by ``as_of``, each with the earliest ``history_start`` of all its rows."""
+    live = F.col("delisted_on").isNull() | (F.col("delisted_on") > as_of)
+    return (tickers.groupBy(norm_symbol("symbol").alias("symbol"))
+            .agg(F.min("history_start").alias("history_start"), F.bool_or(live).alias("live"))
+            .filter("live").drop("live"))
+
+
+def dividend_requests(tickers: DataFrame, as_of: Column) -> DataFrame:
+    """Full dividend history of every listed symbol, so that dividends published late are fetched too."""
+    return (listed_symbols(tickers, as_of)
+            .select("symbol", F.col("history_start").alias("start_date"), F.date_sub(as_of, 1).alias("end_date"))
+            .filter(F.col("start_date") <= F.col("end_date")))
+
+
 def fetch_requests(prices: DataFrame, tickers: DataFrame, as_of: Column) -> DataFrame:
     """Next incremental download per listed symbol: the day after its last stored bar to ``as_of - 1``.
 
     Symbols with no stored bar start at their earliest ``history_start``;
     a symbol already current gets no row, so a same-day rerun requests nothing.
     """
-    listed = (tickers.filter(F.col("delisted_on").isNull() | (F.col("delisted_on") > as_of))
-              .groupBy(norm_symbol("symbol").alias("symbol"))
-              .agg(F.min("history_start").alias("history_start")))
+    listed = listed_symbols(tickers, as_of)
     stored = prices.groupBy("symbol").agg(F.max("date").alias("last_date"))
     return (listed.join(stored, "symbol", "left")
             .select("symbol",

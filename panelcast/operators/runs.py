@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.replies import decimal_value
 from panelcast.functions.text import model_name, norm_symbol
 
 INT_PARAMS = ["input_size", "output_size", "projection_size", "hidden_size", "num_layers", "seq_len", "num_epochs"]
@@ -37,7 +38,7 @@ def recover_params(runs: DataFrame) -> DataFrame:
         norm_symbol(F.col("tags")["stock"]).alias("symbol"),
         p["model"].alias("model"),
         *[F.trim(p[k]).try_cast("int").alias(k) for k in INT_PARAMS],
-        *[F.trim(p[k]).try_cast("double").alias(k) for k in FLOAT_PARAMS],
+        *[decimal_value(p[k]).alias(k) for k in FLOAT_PARAMS],
         name_list(p["feature_columns"]).alias("feature_columns"),
         name_list(p["target_columns"]).alias("target_columns"),
         p["data_period"].alias("data_period"),
@@ -178,6 +179,19 @@ def register(nominations: DataFrame, runs: DataFrame, versions: DataFrame) -> Da
                     "run_id", F.lit("None").alias("stage"), F.lit("champion").alias("alias")))
 
 
+def promote(versions: DataFrame, aliases: DataFrame, params: DataFrame) -> DataFrame:
+    """Champions to put into production: named after the last production move, registered, and not deployed yet."""
+    event = F.struct("set_at", "event_seq", "version")
+    last = aliases.groupBy("name").agg(*[
+        F.max(F.when(F.lower(F.trim("alias")) == alias, event)).alias(alias) for alias in ("champion", "production")])
+    newer = last.filter(F.col("champion").isNotNull() & (F.col("production").isNull() | (
+        F.struct("champion.set_at", "champion.event_seq") > F.struct("production.set_at", "production.event_seq"))))
+    deployed = resolve(versions, aliases, params).select("name", F.col("version").alias("previous_version"))
+    return (newer.select("name", F.col("champion.version").cast("int").alias("version"))
+            .join(versions.select("name", F.col("version").cast("int").alias("version")), ["name", "version"], "left_semi")
+            .join(deployed, "name", "left").filter(~F.col("version").eqNullSafe(F.col("previous_version"))))
+
+
 def resolve(versions: DataFrame, aliases: DataFrame, params: DataFrame, alias: str = "production",
             at: Column | None = None) -> DataFrame:
     """Resolve every model name and alias to a version, its run and its scoring settings.
@@ -229,8 +243,11 @@ def candidate_grid(symbols: DataFrame, num_epochs: int = 100, output_size: int =
         return F.array(*[F.lit(v) for v in values]).cast(f"array<{cast}>")
 
     masks = F.sequence(F.lit(1), F.lit(2 ** len(EXTRA_FEATURES) - 1))
+    # The later explodes multiply rows a thousandfold, so the few that go into them are spread over all tasks first.
+    slots = symbols.sparkSession.sparkContext.defaultParallelism
     grid = (symbols
             .withColumn("extras_mask", F.explode(masks))
+            .repartition(slots, "symbol", "extras_mask")
             .withColumn("with_signals", F.explode(F.array(F.lit(False), F.lit(True))))
             .withColumn("weight_decay", F.explode(lit_array(WEIGHT_DECAYS, "double")))
             .withColumn("projection_size", F.explode(lit_array(PROJECTION_SIZES, "int")))

@@ -9,17 +9,23 @@ from pyspark.sql.window import Window
 from panelcast.operators import datasets, indicators
 from panelcast.plans.common import feature_table, price_history
 from panelcast.schemas import BASE_FEATURES, EXTENDED_COLUMNS, TARGETS
-from panelcast.sources.tables import write_table
+from panelcast.session import scratch_path
+from panelcast.sources.tables import read_written, write_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily features per symbol: date parts, ma20, rsi14, ATR, forward returns and the day's signal."""
-    return feature_table(spark, data_dir)
+    """Store the daily features per symbol, with a sidecar of column types, and return the stored table.
+
+    The features are date parts, ma20, rsi14, ATR, forward returns and the day's signal.
+    """
+    path = scratch_path(spark, "features")
+    run_build_features(spark, data_dir, path)
+    return read_written(spark, path)
 
 
 def run_build_features(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Replace the stored feature table (atomically, with a column-type sidecar)."""
-    return write_table(build_features(spark, data_dir), out_path)
+    return write_table(feature_table(spark, data_dir), out_path)
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:

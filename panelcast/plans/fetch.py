@@ -66,7 +66,7 @@ PRICE_BODY = ("struct<bars: array<struct<Date: string, Open: double, High: doubl
 def price_pulls(replies: DataFrame) -> DataFrame:
     """Successful price replies as raw bar pulls (the daily_bars layout); one pull per reply."""
     ok = usable_replies(replies.filter(F.col("kind") == "prices"))
-    body = ok.select("symbol", (F.col("request_id") * 100 + F.col("attempt")).alias("pull_id"), "fetched_at",
+    body = ok.select("symbol", F.col("reply_id").alias("pull_id"), "fetched_at",
                      F.from_json("body", PRICE_BODY).alias("b"))
     return body.select("symbol", "pull_id", "fetched_at", F.inline("b.bars")).select(
         "symbol", F.to_timestamp_ntz("Date").alias("Date"), "Open", "High", "Low", "Close", "Volume", "pull_id",
@@ -76,7 +76,7 @@ def price_pulls(replies: DataFrame) -> DataFrame:
 def dividend_pulls(replies: DataFrame) -> DataFrame:
     """Successful price replies' dividend histories as raw dividend pulls (the dividend_events layout)."""
     ok = usable_replies(replies.filter(F.col("kind") == "prices"))
-    body = ok.select("symbol", (F.col("request_id") * 100 + F.col("attempt")).alias("pull_id"), "fetched_at",
+    body = ok.select("symbol", F.col("reply_id").alias("pull_id"), "fetched_at",
                      F.from_json("body", PRICE_BODY).alias("b"))
     return body.select("symbol", "pull_id", "fetched_at", F.inline("b.dividends")).select(
         "symbol", F.to_timestamp("Date").alias("Date"), "Dividends", "pull_id", "fetched_at")
@@ -90,7 +90,7 @@ def news_response_rows(replies: DataFrame, requests: DataFrame) -> DataFrame:
                           F.to_date("slice_end", "MM/dd/yyyy").alias("slice_end"))
     joined = news.join(req, (news["request_id"] == req["request_id"]) & (news["symbol"] == req["run"]))
     return joined.select(
-        (news["request_id"] * 100 + F.col("attempt")).alias("request_id"),
+        news["reply_id"].alias("request_id"),
         F.split("run", "/")[0].alias("symbol"), "scope", "query", "slice_start", "slice_end", "attempt",
         "status", "fetched_at", "body")
 

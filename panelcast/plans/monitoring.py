@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import indicators, metrics, model_windows, runs
 from panelcast.plans.common import feature_table, price_history
-from panelcast.sources.tables import read_raw
+from panelcast.functions.text import norm_symbol
+from panelcast.session import scratch_path
+from panelcast.sources.tables import read_raw, read_table
+
+RUN_METRICS = "run_id STRING, key STRING, step BIGINT, value DOUBLE"
 
 
 def realised_returns(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None) -> DataFrame:
@@ -86,3 +90,17 @@ def monitor_windows(spark: SparkSession, data_dir: str, alias: str = "production
     models = deployed_models(spark, data_dir, alias).select("name", "version", "symbol", "seq_len", "end_date")
     features = feature_table(spark, data_dir).join(models.select("symbol").distinct(), "symbol", "left_semi")
     return model_windows.replay_windows(features.select("symbol", "date"), models)
+
+
+def record_monitoring(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
+    """Append every monitoring run's per-date errors and accuracy summary to the stored run metrics.
+
+    Returns the stored metrics; those recorded before are not appended again.
+    """
+    path = metrics_path or scratch_path(spark, "monitoring-metrics")
+    forecasts = read_raw(spark, data_dir, "forecasts").withColumn("symbol", norm_symbol("symbol"))
+    returns = realised_returns(spark, data_dir, forecasts.select("symbol").distinct())
+    stored = read_table(spark, path, RUN_METRICS)
+    fresh = metrics.monitoring_metrics(forecasts, returns).join(stored, ["run_id", "key", "step"], "left_anti")
+    fresh.select(*stored.columns).write.mode("append").parquet(path)
+    return read_table(spark, path, RUN_METRICS)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import news
 from panelcast.plans.common import as_date, resolve_as_of
-from panelcast.sources.tables import read_raw, write_table
+from panelcast.schemas import NEWS
+from panelcast.session import scratch_path
+from panelcast.sources.tables import read_raw, read_written, write_table
 
 
 def parse_news_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,14 +18,22 @@ def parse_news_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.parse_responses(read_raw(spark, data_dir, "news_responses"))
 
 
-def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated company and industry news per symbol; the first delivery of each link wins."""
     return news.dedup_news(parse_news_responses(spark, data_dir))
 
 
+def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the parsed responses into a stored news table and return the stored table."""
+    path = scratch_path(spark, "news")
+    run_ingest_news(spark, data_dir, path)
+    return read_written(spark, path)
+
+
 def run_ingest_news(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Replace the stored news table (atomically, with a column-type sidecar)."""
-    return write_table(ingest_news(spark, data_dir), out_path)
+    """Replace the stored news table with itself merged with the parsed responses; stored deliveries win."""
+    stored = read_written(spark, out_path, NEWS)
+    return write_table(news.merge_news(stored, parse_news_responses(spark, data_dir)), out_path)
 
 
 def news_one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +43,7 @@ def news_one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resume(spark: SparkSession, data_dir: str, news_start) -> DataFrame:
     groups = news.search_groups(read_raw(spark, data_dir, "search_terms"))
-    return news.resume_days(groups, ingest_news(spark, data_dir), as_date(news_start))
+    return news.resume_days(groups, news_table(spark, data_dir), as_date(news_start))
 
 
 def news_fetch_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
@@ -65,4 +75,4 @@ def news_window_digest(spark: SparkSession, data_dir: str, as_of: dt.date | str
     from panelcast.plans.signals import signal_backlog
 
     targets = signal_backlog(spark, data_dir, as_of).withColumnRenamed("date", "target_date")
-    return news.window_digests(ingest_news(spark, data_dir), targets)
+    return news.window_digests(news_table(spark, data_dir), targets)

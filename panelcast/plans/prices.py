@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import prices
 from panelcast.plans.common import price_history, resolve_as_of
-from panelcast.sources.tables import read_raw, write_table
+from panelcast.session import scratch_path
+from panelcast.sources.tables import read_raw, read_written, write_table
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price history per symbol: closed bars, first delivery of a date wins, dividend attached."""
-    return price_history(spark, data_dir)
+    """Store the daily price history per symbol and return the stored table.
+
+    Only closed bars count, the first delivery of a date wins, and that date's dividend is attached.
+    """
+    return read_written(spark, run_ingest_prices(spark, data_dir, scratch_path(spark, "prices")))
 
 
 def run_ingest_prices(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Replace the stored price table (atomically, with a column-type sidecar)."""
-    return write_table(ingest_prices(spark, data_dir), out_path)
+    write_table(price_history(spark, data_dir), out_path)
+    return out_path
 
 
 def daily_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,12 @@ def price_fetch_requests(spark: SparkSession, data_dir: str, as_of: dt.date | st
     return prices.fetch_requests(price_history(spark, data_dir), read_raw(spark, data_dir, "tickers"), as_of_col)
 
 
+def dividend_fetch_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Request table for the full dividend history of every listed symbol."""
+    as_of_col = resolve_as_of(spark, data_dir, as_of, "daily_bars", "fetched_at")
+    return prices.dividend_requests(read_raw(spark, data_dir, "tickers"), as_of_col)
+
+
 def latest_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The last ``n`` bars of each symbol, newest first."""
     return prices.latest_rows(price_history(spark, data_dir), n).select(
@@ -58,7 +69,6 @@ def merge_price_batch(stored: DataFrame, batch_raw: DataFrame, spark: SparkSessi
 def run_merge_price_batch(spark: SparkSession, stored_path: str, batch_raw: DataFrame, data_dir: str) -> str:
     """Append the batch's new dates to the stored table and commit it as a new version."""
     from panelcast.schemas import PRICES
-    from panelcast.sources.tables import read_written
 
     stored = read_written(spark, stored_path, PRICES)
     return write_table(merge_price_batch(stored, batch_raw, spark, data_dir), stored_path)
@@ -66,7 +76,6 @@ def run_merge_price_batch(spark: SparkSession, stored_path: str, batch_raw: Data
 
 def bars_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price history as CSV with a header, and read it back with an explicit schema."""
-    from panelcast.session import scratch_path
     from panelcast.sources.csv import read_prices_csv, write_prices_csv
 
     path = scratch_path(spark, "prices-csv")

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import signals
 from panelcast.plans.common import as_date, classified_replies, latest_signals as _latest, resolve_as_of
-from panelcast.sources.tables import materialize, read_raw
+from panelcast.schemas import SIGNALS
+from panelcast.session import scratch_path
+from panelcast.sources.tables import materialize, read_raw, read_table
 
 
 def ingest_signal_replies(spark: SparkSession, data_dir: str, confidence_floor: float = -1.0) -> DataFrame:
-    """Accepted sentiment replies as signal rows; every accepted reply stays."""
-    return signals.accepted_signals(classified_replies(spark, data_dir, confidence_floor))
+    """Append accepted replies to a signal table and rejected ones to a quarantine; returns the stored signals."""
+    path = scratch_path(spark, "signals")
+    run_ingest_signal_replies(spark, data_dir, path, scratch_path(spark, "quarantine"), confidence_floor)
+    return read_table(spark, path, SIGNALS)
 
 
 def signal_reply_rejects(spark: SparkSession, data_dir: str, confidence_floor: float = -1.0) -> DataFrame:
@@ -40,22 +44,21 @@ def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_coverage(classified_replies(spark, data_dir))
 
 
-def run_ingest_signal_replies(spark: SparkSession, data_dir: str, signals_path: str, quarantine_path: str) -> None:
+def run_ingest_signal_replies(spark: SparkSession, data_dir: str, signals_path: str, quarantine_path: str,
+                              confidence_floor: float = -1.0) -> None:
     """Append accepted replies to the signal table and rejects to the quarantine.
 
-    Only request ids not yet in each table are appended, so a rerun over the
-    same replies appends nothing twice.
+    Only requests of a symbol that are not yet in each table are appended, so
+    a rerun over the same replies appends nothing twice.
     """
-    from panelcast.schemas import SIGNALS
-    from panelcast.sources.tables import read_table
-
-    classified = classified_replies(spark, data_dir).cache()
+    classified = classified_replies(spark, data_dir, confidence_floor).cache()
     try:
-        stored = read_table(spark, signals_path, SIGNALS).select(F.col("ingest_seq").alias("request_id"))
-        fresh = signals.accepted_signals(classified.join(stored, "request_id", "left_anti"))
+        stored = read_table(spark, signals_path, SIGNALS).select("symbol", F.col("ingest_seq").alias("request_id"))
+        fresh = signals.accepted_signals(classified.join(stored, ["symbol", "request_id"], "left_anti"))
         fresh.write.mode("append").parquet(signals_path)
         seen = read_table(spark, quarantine_path, "request_id BIGINT, symbol STRING, target_date DATE, reason STRING")
-        rejects = signals.rejected_replies(classified).join(seen.select("request_id"), "request_id", "left_anti")
+        rejects = signals.rejected_replies(classified).join(seen.select("symbol", "request_id"), ["symbol", "request_id"],
+                                                            "left_anti").select(*seen.columns)
         rejects.write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
@@ -103,7 +106,7 @@ def score_signal_prompts(spark: SparkSession, data_dir: str, provider, as_of: dt
                    retry_if=lambda status, body: not reply_is_valid(status, body), **kwargs)
     raw = materialize(spark, raw, "scoring-replies")
     return raw.select(
-        (F.col("request_id") * 100 + F.col("attempt")).alias("request_id"), "symbol",
+        F.col("reply_id").alias("request_id"), "symbol",
         F.date_from_unix_date(F.col("request_id").cast("int")).alias("target_date"), "attempt", "status",
         F.col("fetched_at").alias("requested_at"), F.when(F.col("status") == 200, F.col("body")).alias("reply"))
 
@@ -118,4 +121,4 @@ def refresh_signals(spark: SparkSession, data_dir: str, provider, as_of: dt.date
     replies = score_signal_prompts(spark, data_dir, provider, as_of, sleep)
     fresh = signals.accepted_signals(signals.classify_replies(replies))
     stored = signals.accepted_signals(classified_replies(spark, data_dir))
-    return signals.latest_signals(stored.unionByName(fresh))
+    return signals.latest_signals(materialize(spark, stored.unionByName(fresh), "signals"))

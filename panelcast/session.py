@@ -61,6 +61,9 @@ def scratch_root(spark: SparkSession) -> str:
     """
     directory = _checkpoint_dir(spark)
     if not directory:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         directory = tempfile.mkdtemp(prefix="panelcast-checkpoints-")
         spark.sparkContext.setCheckpointDir(directory)
         directory = spark.sparkContext.getCheckpointDir() or directory
@@ -109,19 +112,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("panelcast", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def spread(df, *keys: str):
-    """Hash-partition rows by ``keys`` over all task slots before a compute-heavy grouped UDF.
-
-    Adaptive execution sizes shuffle partitions by bytes, which packs many
-    small-but-expensive groups (model fits) into a few tasks.  An explicit
-    partition count is kept as is, and the following grouping by the same
-    keys needs no further shuffle.  When the rows are already partitioned by
-    exactly these keys (say, by window functions), the optimizer keeps that
-    partitioning instead, so spread where rows change keys or leave a pandas UDF.
-    """
-    # Several partitions per task slot, so free slots pick up the next partition and a few long groups
-    # do not leave the rest of the cluster idle.
-    slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(slots * 4, *keys)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import norm_symbol
 from panelcast.operators import metrics
-from panelcast.streaming.maintained import read_maintained, run_until_caught_up, upsert
+from panelcast.streaming.maintained import read_batch, read_maintained, run_until_caught_up, upsert
 
 FORECAST_KEYS = ["name", "version", "date", "target"]
 GROUP_KEYS = ["name", "version", "target"]
@@ -36,7 +36,8 @@ def refresh_summary(batch: DataFrame, batch_id: int, latest_path: str, summary_p
                     returns: DataFrame) -> None:
     spark = batch.sparkSession
     upsert(batch, batch_id, latest_path, FORECAST_KEYS, LATEST)
-    touched = batch.select(*GROUP_KEYS).distinct()
+    # The batch is evaluated once, by the write; what follows reads the rows written.
+    touched = read_batch(spark, batch_id, latest_path, LATEST).select(*GROUP_KEYS).distinct()
     current = (read_maintained(spark, latest_path, LATEST, FORECAST_KEYS).join(touched, GROUP_KEYS, "left_semi")
                .filter(F.col("predicted").isNotNull() & ~F.isnan("predicted"))
                .select("name", "version", "symbol", "date", "target", "predicted"))

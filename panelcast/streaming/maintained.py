@@ -13,7 +13,7 @@ not the size of the table:
     path/base/                 a compacted version (atomic commit) covering batches <= its mark
 
 Readers take, per key, the row of the newest batch (a grouped max that
-aggregates partially before its shuffle).  Every ``compact_every`` batches the
+aggregates partially before its shuffle).  Every ``COMPACT_EVERY`` batches the
 sink commits a new base, so reads only scan the changes since then.  Rows may
 carry ``_live = false`` to delete a key.
 """
@@ -33,6 +33,11 @@ def _columns(schema: str) -> list[str]:
     return [f.name for f in struct(schema).fields]
 
 
+def _period(path: str, batch_id: int) -> str:
+    """Folder of the changes since the last compaction, the only one that readers list."""
+    return f"{path.rstrip('/')}/changes/period={max(0, batch_id - 1) // COMPACT_EVERY:09d}"
+
+
 def record_changes(batch: DataFrame, batch_id: int, path: str, schema: str) -> None:
     """Write one micro-batch's changed rows; a replay of the same batch overwrites the same folder.
 
@@ -40,13 +45,18 @@ def record_changes(batch: DataFrame, batch_id: int, path: str, schema: str) -> N
     """
     live = F.col("_live") if "_live" in batch.columns else F.lit(True)
     rows = batch.select(*_columns(schema), live.alias("_live"))
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/changes/batch={batch_id:012d}")
+    rows.write.mode("overwrite").parquet(f"{_period(path, batch_id)}/batch={batch_id:012d}")
+
+
+def read_batch(spark: SparkSession, batch_id: int, path: str, schema: str) -> DataFrame:
+    """The changed rows that a micro-batch recorded."""
+    return spark.read.schema(struct(schema)).parquet(f"{_period(path, batch_id)}/batch={batch_id:012d}")
 
 
-def _changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _changes(spark: SparkSession, path: str, schema: str, after: int) -> DataFrame:
     cols = struct(schema).add("_live", "boolean").add("batch", "long")
     try:
-        return spark.read.schema(cols).parquet(f"{path.rstrip('/')}/changes")
+        return spark.read.schema(cols).parquet(_period(path, after + 1))
     except Exception as exc:  # no micro-batch has written yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], cols)
@@ -58,7 +68,7 @@ def read_maintained(spark: SparkSession, path: str, schema: str, keys: list[str]
     base_schema = struct(schema).add("_live", "boolean").add("batch", "long")
     base = read_written(spark, f"{path.rstrip('/')}/base", base_schema)
     mark = base.agg(F.max("batch")).first()[0]
-    changes = _changes(spark, path, schema)
+    changes = _changes(spark, path, schema, 0 if mark is None else mark)
     if mark is not None:
         changes = changes.filter(F.col("batch") > F.lit(mark))
     values = [c for c in _columns(schema) if c not in keys]
@@ -75,11 +85,10 @@ def compact(spark: SparkSession, path: str, schema: str, keys: list[str], upto:
                 f"{path.rstrip('/')}/base")
 
 
-def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: str,
-           compact_every: int = COMPACT_EVERY) -> None:
-    """Record a micro-batch's changed rows, compacting every ``compact_every`` batches."""
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: str) -> None:
+    """Record a micro-batch's changed rows, compacting every ``COMPACT_EVERY`` batches."""
     record_changes(batch, batch_id, path, schema)
-    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
         compact(batch.sparkSession, path, schema, keys, batch_id)
 
 

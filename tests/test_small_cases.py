@@ -180,9 +180,6 @@ def test_forecast_error_rules(spark):
 
 
 def test_horizon_weights_and_loss(spark):
-    from panelcast.operators.lstm import horizon_weights
-
-    assert horizon_weights(3, 0.7).tolist() == pytest.approx([0.7, 0.21, 0.09])
     w = spark.range(3).select(metrics.horizon_weight(F.col("id"), F.lit(3), F.lit(0.7)).alias("w"))
     weights = [r[0] for r in w.collect()]
     assert weights == pytest.approx([0.7, 0.21, 0.09])
@@ -230,3 +227,37 @@ def test_invert_undoes_scaling(spark):
     for r in rows.collect():
         assert got[(r["date"], "a")] == pytest.approx(r["a"], abs=1e-12)
         assert got[(r["date"], "b")] == pytest.approx(3.0)
+
+
+def test_malformed_texts_are_rejected(spark):
+    # Made-up replies and bodies that lenient parsers accept.
+    from panelcast.functions.replies import numeric_value, parsed_object
+
+    body = '{"stock": "A", "return_2_signal": %s, "return_5_signal": 0, "return_14_signal": 0, "confidence": 1}'
+    replies = [body % "0.5", body.replace('"', "'") % "0.5", body % "NaN", body % '"0.5f"', body % '"0x1p-1"',
+               body % '" 5e-1 "', body % "0.5" + " and more"]
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(replies)], "i int, reply string").select(
+        "i", parsed_object(F.col("reply")).alias("o")).select("i", F.col("o").isNotNull(), numeric_value(
+            F.col("o.return_2_signal"))).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in rows] == [(True, 0.5), (False, None), (False, None), (True, None), (True, None),
+                                            (True, 0.5), (False, None)]
+    good = '{"news": [{"title": "t", "link": "l", "date": "\\t3 days ago "}]}'
+    bodies = [good, good.replace('"', "'"), good + " x", good.replace("3 days", "999999999 days")]
+    found = news.parse_responses(spark.createDataFrame(
+        [(i, "a", "company", 200, dt.datetime(2025, 1, 10, 12), b) for i, b in enumerate(bodies)],
+        "request_id long, symbol string, scope string, status int, fetched_at timestamp, body string"))
+    assert {r.request_id: r.date for r in found.collect()} == {0: dt.date(2025, 1, 7), 3: None}
+
+
+def test_scratch_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from panelcast.session import scratch_root
+
+    def session(master, folder=None):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
+
+    assert scratch_root(session("yarn", "hdfs://shared")) == "hdfs://shared"
+    with pytest.raises(RuntimeError):
+        scratch_root(session("yarn"))

@@ -108,7 +108,8 @@ def test_forecast_stream_matches_batch(spark):
     assert same_rows(got, monitoring.monitor_summary(spark, DATA), round_to=9)
 
 
-def test_merge_on_read_table_replays_compacts_and_deletes(spark):
+def test_merge_on_read_table_replays_compacts_and_deletes(spark, monkeypatch):
+    monkeypatch.setattr("panelcast.streaming.maintained.COMPACT_EVERY", 2)
     from panelcast.streaming.maintained import upsert
 
     path = os.path.join(tempfile.mkdtemp(prefix="maintained-"), "t")
@@ -118,11 +119,10 @@ def test_merge_on_read_table_replays_compacts_and_deletes(spark):
         df = spark.createDataFrame(rows, schema)
         return df.withColumn("_live", F.lit(live))
 
-    upsert(batch([("a", 1.0), ("b", 2.0)]), 0, path, ["k"], schema, compact_every=2)
-    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema, compact_every=2)
-    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema, compact_every=2)  # a replayed micro-batch
-    upsert(batch([("b", None)], live=False).unionByName(batch([("c", 5.0)])), 2, path, ["k"], schema,
-           compact_every=2)  # compacts after recording
-    upsert(batch([("c", 6.0)]), 3, path, ["k"], schema, compact_every=2)
+    upsert(batch([("a", 1.0), ("b", 2.0)]), 0, path, ["k"], schema)
+    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema)
+    upsert(batch([("a", 3.0)]), 1, path, ["k"], schema)  # a replayed micro-batch
+    upsert(batch([("b", None)], live=False).unionByName(batch([("c", 5.0)])), 2, path, ["k"], schema)  # compacts after recording
+    upsert(batch([("c", 6.0)]), 3, path, ["k"], schema)
     got = sorted(tuple(r) for r in read_maintained(spark, path, schema, ["k"]).collect())
     assert got == [("a", 3.0), ("c", 6.0)]

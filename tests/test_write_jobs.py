@@ -87,3 +87,37 @@ def test_download_chain_extends_history_without_touching_stored_rows(spark):
     assert bars.count() > 0 and after.count() > before.count()
     assert before.subtract(after).count() == 0
     assert news_ops.parse_responses(responses).count() == responses.filter("status = 200").count()
+
+
+def test_registered_versions_and_promotions_are_added_once(spark, tmp_path):
+    from panelcast.plans import runs
+    from panelcast.schemas import RAW_TABLES
+
+    versions, aliases = str(tmp_path / "versions"), str(tmp_path / "aliases")
+    for _ in range(2):
+        runs.run_register_versions(spark, DATA, versions, aliases)
+        new = read_table(spark, versions, RAW_TABLES["model_versions"]).count()
+        events = read_table(spark, aliases, RAW_TABLES["alias_events"])
+        assert new == events.count() == events.select("event_seq").distinct().count()
+    assert new == runs.register_versions(spark, DATA).count() > 0
+    aliases = str(tmp_path / "promotions")
+    first = runs.promote_champions(spark, DATA, aliases).count()
+    assert runs.promote_champions(spark, DATA, aliases).count() == 0
+    assert read_table(spark, aliases, RAW_TABLES["alias_events"]).count() == first
+
+
+def test_monitoring_metrics_are_recorded_once(spark, tmp_path):
+    from panelcast.plans import monitoring
+
+    path = str(tmp_path / "metrics")
+    first = monitoring.record_monitoring(spark, DATA, path).count()
+    again = monitoring.record_monitoring(spark, DATA, path)
+    assert again.count() == first == again.select("run_id", "key", "step").distinct().count() > 0
+
+
+def test_reply_ids_are_unique_over_symbols(spark):
+    # Made-up scoring service that accepts every prompt.
+    reply = '{"stock": "%s", "return_2_signal": 0, "return_5_signal": 0, "return_14_signal": 0, "confidence": 1}'
+    found = signals.score_signal_prompts(spark, DATA.replace("0.001", "0.01"), lambda req: (200, reply % req["symbol"]))
+    assert found.count() == found.select("request_id").distinct().count() > 0
+
