@@ -11,8 +11,9 @@ documents in ascending ``doc_id`` order: ``shard`` and ``start`` (ids before the
 
 from __future__ import annotations
 
+import os
 import re
-import zlib
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,21 +29,45 @@ from panelcast.session import scratch_path
 # Unicode's White_Space characters, on which byte-level tokenizers split.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Such tokenizers never merge across the start of " word", so each of these pieces can be encoded alone.
-PIECES = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+# A run of common letters is a piece of its own where white space or plain punctuation ends it, so that " word" and
+# " word," share one.
+PIECES = re.compile(f" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;:{WHITE_SPACE}]|$)|[^{WHITE_SPACE}]+)|"
+                    f"[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 # Pieces that a worker remembers; it starts afresh beyond them, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 BLOCK_IDS = 1 << 18
 BLOCKS = ("shard int, start long, doc_ids array<long>, lengths array<int>, n_ids long, "
           "control binary, data binary")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, width: int) -> tuple:
-    """The tokenizer, its special strings and the pieces met so far; workers serve many tasks, so these outlive one."""
-    from tokenizers import Tokenizer
+class KnownPieces(dict):
+    """Packed ids of pieces, encoded by the tokenizers library on first use and remembered."""
+
+    def __init__(self, definition: str, width: int):
+        # Spark runs one task for each core, so the library's own threads would only get in one another's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.code = Tokenizer.from_str(definition), {2: "H", 4: "I"}[width]
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
-    tokenizer = Tokenizer.from_str(definition)
-    return tokenizer, [token.content for token in tokenizer.get_added_tokens_decoder().values()], {}
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = packed = struct.pack(f"<{len(ids)}{self.code}", *ids)
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        # A special token's string cuts the text before it is split into pieces.
+        pieces = [text] if any(token in text for token in self.added) else PIECES.findall(text)
+        return b"".join(map(self.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def known_pieces(definition: str, width: int) -> KnownPieces:
+    """Python workers serve many tasks, so the pieces outlive one."""
+    return KnownPieces(definition, width)
 
 
 def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, width: int = 4) -> DataFrame:
@@ -56,18 +81,9 @@ def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = None,
     end = b"" if end_id is None else np.array([end_id], f"<u{width}").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, added, known = _encoder(definition.value, width)
+        known = known_pieces(definition.value, width)
         for batch in batches:
-            out = []
-            for text in batch["text"].to_pylist():
-                # A special token's string cuts the text before it is split into pieces.
-                pieces = [text] if any(token in text for token in added) else PIECES.findall(text)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                if new := list(set(pieces).difference(known)):
-                    for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[piece] = np.array(coded.ids, f"<u{width}").tobytes()
-                out.append(b"".join(map(known.__getitem__, pieces)) + end)
+            out = [known.encode(text.as_py()) + end for text in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
     return map_arrow(texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")), work,
