@@ -34,7 +34,7 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;:{WHITE_SPACE}]|$)|[^{WHITE_SPACE}]+)|"
                     f"[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 # Pieces that a worker remembers; it starts afresh beyond them, which bounds its memory.
-REMEMBERED = 900_000
+REMEMBERED = 1_200_000
 BLOCK_IDS = 1 << 18
 BLOCKS = ("shard int, start long, doc_ids array<long>, lengths array<int>, n_ids long, "
           "control binary, data binary")
@@ -118,11 +118,10 @@ def _ranked(ids: DataFrame, width: int) -> DataFrame:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in batch["ids"]:
-                n = np.bincount(np.frombuffer(part.as_buffer(), f"<u{width}"))
-                if len(n) > len(total):
-                    total = np.pad(total, (0, len(n) - len(total)))
-                total[: len(n)] += n
+            n = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), f"<u{width}"))
+            if len(n) > len(total):
+                total = np.pad(total, (0, len(n) - len(total)))
+            total[: len(n)] += n
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["id", "n"])
 
