@@ -35,9 +35,10 @@ def chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     at = F.struct("line", "h", "end", "rolled")
     full = min_words + 1
     start = F.col("end") - F.col("n")
-    # The first line that ends with enough words after this one's start, and the last that starts early enough.
+    # The first line that ends with enough words after this one's start, and the last that starts early enough.  Both
+    # windows only grow from row to row, so that the work stays in proportion to the lines of a document.
     forward = F.min(F.when(F.col("mark") == 1, F.col("at"))).over(
-        doc.orderBy("offset").rangeBetween(full, Window.unboundedFollowing))
+        doc.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -full))
     backward = F.max(F.when(F.col("mark") == 0, F.col("at"))).over(
         doc.orderBy("offset").rangeBetween(Window.unboundedPreceding, -full))
     edges = lines.select("doc_id", "_key", at.alias("at"), F.explode(F.array(
