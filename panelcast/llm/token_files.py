@@ -29,10 +29,13 @@ from panelcast.session import scratch_path
 # Unicode's White_Space characters, on which byte-level tokenizers split.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Such tokenizers never merge across the start of " word", so each of these pieces can be encoded alone.
-# A run of common letters is a piece of its own where white space or plain punctuation ends it, so that " word" and
-# " word," share one.
-PIECES = re.compile(f" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;:{WHITE_SPACE}]|$)|[^{WHITE_SPACE}]+)|"
+# A run of common letters is a piece of its own where white space or an ASCII character other than a letter ends it, so
+# that " word" and " word," share one.
+PIECES = re.compile(f" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\x00-@[-`{{-\x7f{WHITE_SPACE}]|$)|[^{WHITE_SPACE}]+)|"
                     f"[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+# Byte-level vocabularies spell a byte as its Latin-1 character if that is printable, else as the next one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
 # Pieces that a worker remembers; it starts afresh beyond them, which bounds its memory.
 REMEMBERED = 1_200_000
 BLOCK_IDS = 1 << 18
@@ -52,7 +55,11 @@ class KnownPieces(dict):
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece.removeprefix(" ").isalpha():  # a single word, which the library need not split again
+            ids = [token.id for token in self.tokenizer.model.tokenize(
+                piece.encode().decode("latin-1").translate(SPELLING))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         self[piece] = packed = struct.pack(f"<{len(ids)}{self.code}", *ids)
         return packed
 
