@@ -25,6 +25,8 @@ JOBS = {
     "feature_coverage": features.feature_coverage,
     "training_frame": features.training_frame,
     "ratio_split": features.ratio_split,
+    "full_history_split": features.full_history_split,
+    "refresh_features": features.refresh_features,
     "period_split": features.period_split,
     "sequence_windows": features.sequence_windows,
     "next_step_windows": features.next_step_windows,

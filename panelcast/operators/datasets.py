@@ -46,16 +46,18 @@ def training_frame(features: DataFrame, years: int = 2, order: str = "cut_first"
     raise ValueError(f"order must be 'cut_first' or 'drop_first', not {order!r}")
 
 
-def ratio_split(df: DataFrame, f: float = 0.2) -> DataFrame:
+def ratio_split(df: DataFrame, f: float = 0.2, by_train_share: bool = False) -> DataFrame:
     """Chronological split: the first int(N - N * f) rows of each symbol are train.
 
+    With ``by_train_share`` they are the first int(N * (1 - f)), which rounding can make one row fewer or more.
     A fraction outside [0, 1] falls back to 0.2.
     """
     if not isinstance(f, (int, float)) or not 0 <= f <= 1:
         f = 0.2
     n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     rn = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
-    cut = (n.cast("double") - n.cast("double") * F.lit(float(f))).cast("long")
+    total = n.cast("double")
+    cut = (total * F.lit(1 - float(f)) if by_train_share else total - total * F.lit(float(f))).cast("long")
     return df.withColumn("split", F.when(rn <= cut, "train").otherwise("test"))
 
 

@@ -179,14 +179,15 @@ def approx_links(articles: DataFrame, rsd: float = 0.02) -> DataFrame:
 def window_digests(news: DataFrame, targets: DataFrame, days: int = 7) -> DataFrame:
     """Company and industry headline digests of [target_date - days, target_date] per target.
 
-    The range join is an equi-join: each article is exploded to the ``days + 1``
-    target dates it serves, then joined on (symbol, target_date).  Digests are
+    ``targets`` has one row per symbol and target date.  The range join is an
+    equi-join: each target is exploded to the ``days + 1`` dates it looks at, then
+    joined with the articles on (symbol, date), so news that no target needs is
+    never copied.  Digests are
     compact JSON arrays of {title, date, source} sorted by date then link.
     """
-    served = news.filter(F.col("date").isNotNull()).select(
-        "symbol", "scope", "title", "link", "date", "source",
-        F.explode(F.sequence(F.col("date"), F.date_add("date", days))).alias("target_date"))
-    hits = served.join(targets.select("symbol", "target_date"), ["symbol", "target_date"], "left_semi")
+    wanted = targets.select("symbol", "target_date", F.explode(
+        F.sequence(F.date_sub("target_date", days), F.col("target_date"))).alias("date"))
+    hits = news.select("symbol", "scope", "title", "link", "date", "source").join(wanted, ["symbol", "date"])
     item = F.struct("date", "link", "title", "source")
     grouped = hits.groupBy("symbol", "target_date").agg(
         F.collect_list(F.when(F.col("scope") == "company", item)).alias("company"),

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelcast.operators import datasets, indicators
+from panelcast.operators.signals import latest_signals
 from panelcast.plans.common import feature_table, price_history
-from panelcast.schemas import BASE_FEATURES, EXTENDED_COLUMNS, TARGETS
+from panelcast.plans.prices import run_ingest_prices
+from panelcast.plans.signals import run_ingest_signal_replies
+from panelcast.schemas import BASE_FEATURES, EXTENDED_COLUMNS, SIGNALS, TARGETS
 from panelcast.session import scratch_path
-from panelcast.sources.tables import read_written, write_table
+from panelcast.sources.tables import read_table, read_written, write_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,20 @@ def run_build_features(spark: SparkSession, data_dir: str, out_path: str) -> str
     return write_table(feature_table(spark, data_dir), out_path)
 
 
+def features_from_stored(spark: SparkSession, prices_path: str, signals_path: str) -> DataFrame:
+    """The daily features of a stored price table and a stored signal table; raw pulls and replies are not read."""
+    signals = read_table(spark, signals_path, SIGNALS)
+    return indicators.feature_table(read_written(spark, prices_path), latest_signals(signals))
+
+
+def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the prices and the accepted signals, then build the daily features from the stored tables."""
+    prices, signals = scratch_path(spark, "prices"), scratch_path(spark, "signals")
+    run_ingest_prices(spark, data_dir, prices)
+    run_ingest_signal_replies(spark, data_dir, signals, scratch_path(spark, "rejected-replies"))
+    return features_from_stored(spark, prices, signals)
+
+
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest feature row of every symbol."""
     from panelcast.schemas import FEATURE_COLUMNS
@@ -53,6 +70,11 @@ def ratio_split(spark: SparkSession, data_dir: str, f: float = 0.2) -> DataFrame
     return datasets.ratio_split(complete, f).select("symbol", "date", "split")
 
 
+def full_history_split(spark: SparkSession, data_dir: str, f: float = 0.2) -> DataFrame:
+    """Chronological train/test split of all feature rows of each symbol, incomplete ones too, by the train share."""
+    return datasets.ratio_split(feature_table(spark, data_dir), f, by_train_share=True).select("symbol", "date", "split")
+
+
 def split_rows(spark: SparkSession, data_dir: str, test_size: int = 14, context: int = 60, years: int = 2,
                order: str = "cut_first") -> DataFrame:
     """Training-frame rows with their period split."""

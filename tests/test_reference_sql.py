@@ -21,6 +21,7 @@ JOBS = {
     "latest_features": features.latest_features,
     "training_frame": features.training_frame,
     "ratio_split": features.ratio_split,
+    "full_history_split": features.full_history_split,
     "period_split": features.period_split,
     "sequence_windows": features.sequence_windows,
     "fit_scalers": features.fit_scalers,

@@ -11,6 +11,7 @@ from panelcast.plans import features, news, prices, signals
 from panelcast.schemas import PRICES, SIGNALS
 from panelcast.sources.tables import read_raw, read_sidecar, read_table, read_written
 from tests.conftest import data_root
+from tests.oracle import compare
 
 DATA = os.path.join(data_root(), "odd")
 
@@ -26,6 +27,12 @@ def test_replace_table_with_sidecar(spark):
     assert sidecar["symbol"] == "string"
 
 
+def test_features_from_stored_tables(spark):
+    found = features.refresh_features(spark, DATA)
+    compare(found, "build_features", DATA)
+    assert not any(path.startswith(f"file://{DATA}") or path.startswith(f"file:{DATA}") for path in found.inputFiles())
+
+
 def test_signal_append_is_idempotent(spark):
     base = tempfile.mkdtemp(prefix="signals-")
     table, quarantine = os.path.join(base, "signals"), os.path.join(base, "quarantine")
