@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,13 @@ BLOCK_TOKENS = 1_000_000
 DISCOUNT, STRENGTH = 0.8, 2.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 SWEEPS, DRAWS = 2, 4
-#: Up to so many customers the number of tables is drawn from its exact distribution.
+#: Up to so many customers the number of tables is drawn from its exact distribution, above that from one with the same
+#: mean and variance.
 EXACT = 48
+#: Logs of the numbers of customers and of the pulls for which these are worked out, and the steps between two sizes.
+GRID, STEPS = 0.1, 4
+SIZES = np.log(EXACT) + GRID * np.arange(250)
+PULLS = GRID * np.arange(-120, 300)
 PACKED = "block long, part int, keys binary, amounts binary"
 RETURNED = "block long, part int, sums binary, first binary, total array<double>"
 
@@ -144,41 +150,122 @@ def totals(sums: DataFrame, width: int) -> list[float]:
     return [x or 0.0 for x in row]
 
 
-def table_chances() -> np.ndarray:
-    """Log of the number of ways to seat c customers at t tables, with each table's discounted weights (rows c)."""
+class Seating(NamedTuple):
+    """How many tables customers take at one discount: exactly up to ``EXACT`` customers, by moments above that.
+
+    ``moments`` holds, for steps of ``GRID`` in the logs of customers and pull, the log-odds that a customer other than
+    the first opens a table, and the log of the variance of the number of tables.
+    """
+
+    ways: np.ndarray
+    moments: np.ndarray
+
+
+def table_chances(discount: float = DISCOUNT) -> Seating:
+    """Log of the number of ways to seat c customers at t tables, with each table's discounted weights (rows c), and the
+    moments of the number of tables for more customers.
+
+    One more customer multiplies the sum over all seatings by pull + c - discount * mean, and the slope of that sum's log
+    over the log of the pull is the mean, whose own slope is the variance.  So the means at all pulls grow together.
+    """
     ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
     ways[1, 1] = 0
+    t = np.arange(1, EXACT + 1)
     for c in range(1, EXACT):
-        t = np.arange(1, EXACT + 1)
-        stay = np.where(c > DISCOUNT * t, np.log(np.maximum(c - DISCOUNT * t, 1e-300)), -np.inf)
+        stay = np.where(c > discount * t, np.log(np.maximum(c - discount * t, 1e-300)), -np.inf)
         ways[c + 1, 1:] = np.logaddexp(ways[c, :-1], ways[c, 1:] + stay)
-    return ways
-
-
-def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, ways: np.ndarray, salt: int) -> np.ndarray:
+    pull = np.exp(PULLS)
+    odds = ways[EXACT, 1:] + PULLS[:, None] * t
+    odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+    # "more" are the tables beyond the first, "fewer" the customers who open none; each is exact where it is small.
+    more, fewer = (odds @ x / odds.sum(axis=1) for x in (t - 1.0, EXACT - t))
+    share = np.log(more / fewer)
+
+    def spread(share: np.ndarray, c: float) -> np.ndarray:
+        return (c - 1) * np.gradient(share, GRID, edge_order=2) / (2 + np.exp(share) + np.exp(-share))
+
+    def slope(at: float, share: np.ndarray) -> np.ndarray:
+        """Change of the log-odds with the log of the number of customers."""
+        c = np.exp(at)
+        more, variance = (c - 1) / (1 + np.exp(-share)), spread(share, c)
+        # The customer who makes c from c - 1 stands for the rate half-way between.
+        gain = 0.0
+        for _ in range(2):
+            gain = (pull - discount * variance) / (pull + c - 0.5 - discount * (1 + more - gain / 2))
+        part = more / (c - 1)
+        return c * (gain - part) / (c - 1) * (2 + np.exp(share) + np.exp(-share))
+
+    rows = []
+    for at in SIZES:
+        rows.append((share, np.log(spread(share, np.exp(at)))))
+        for step in range(STEPS):
+            now, h = at + step * GRID / STEPS, GRID / STEPS
+            a = slope(now, share)
+            b = slope(now + h / 2, share + h / 2 * a)
+            c = slope(now + h / 2, share + h / 2 * b)
+            share = share + h / 6 * (a + 2 * b + 2 * c + slope(now + h, share + h * c))
+    return Seating(ways, np.array(rows))
+
+
+def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Random numbers in [0, 1) that depend on key and salt alone."""
+    mixed = (keys + np.uint64(salt + 1)) * np.uint64(0xFF51AFD7ED558CCD)
+    mixed = (mixed ^ mixed >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
+    return (mixed >> np.uint64(11)) * 2.0 ** -53
+
+
+def draw_many(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, moments: np.ndarray, salt: int) -> np.ndarray:
+    """Mean over draws for dishes with more than ``EXACT`` customers, by the exact distribution's mean and variance."""
+    size, force = (np.log(customers) - SIZES[0]) / GRID, (np.log(pull) - PULLS[0]) / GRID
+    i, j = (np.clip(x.astype(int), 0, n - 2) for x, n in ((size, len(SIZES)), (force, len(PULLS))))
+    x, y = size - i, force - j
+    share, variance = ((1 - x) * ((1 - y) * m[i, j] + y * m[i, j + 1]) + x * ((1 - y) * m[i + 1, j] + y * m[i + 1, j + 1])
+                       for m in (moments[:, 0], moments[:, 1]))
+    variance = np.exp(variance)
+    # Count the rarer kind of the customers after the first: those who open a table, or those who do not.
+    mean = (customers - 1) / (1 + np.exp(np.abs(share)))
+    few = np.flatnonzero(mean < 30)
+    # Binomial, Poisson or negative binomial: each chance is the one before times a + b / n.
+    a = 1 - mean[few] / variance[few]
+    a = np.where(np.abs(a) < 1e-6, 1e-6, a)
+    b = mean[few] * (1 - a) - a
+    none = np.exp((a + b) / a * np.log1p(-a))
+    total = np.zeros(len(customers))
+    for draw in range(DRAWS):
+        u = uniform(keys, salt * DRAWS + draw)
+        angle = 2 * np.pi * uniform(~keys, salt * DRAWS + draw)
+        drawn = np.rint(mean + np.sqrt(-2 * variance * np.log1p(-u)) * np.cos(angle))
+        drawn[few], left, chance, rest, n = 0, np.arange(len(few)), none, u[few] - none, 0
+        while len(left := left[keep := (rest >= 0) & (chance > 1e-18)]):
+            n += 1
+            chance = chance[keep] * np.maximum(a[left] + b[left] / n, 0)
+            rest = rest[keep] - chance
+            drawn[few[left]] = n
+        total += np.clip(drawn, 0, customers - 1)
+    return 1 + np.where(share < 0, total / DRAWS, customers - 1 - total / DRAWS)
+
+
+def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, seating: Seating, salt: int) -> np.ndarray:
     """Mean over draws of a dish's number of tables.
 
     ``pull`` is the weight of opening a table.  Random numbers come from the dish's key, so that all blocks draw alike.
-    Customers beyond ``EXACT`` join one after another, opening tables at a rate that falls with those already seated.
     """
     out = np.minimum(customers, 1.0)
     for c in range(2, EXACT + 1):
-        at = np.flatnonzero((customers == c) if c < EXACT else (customers >= c))
+        at = np.flatnonzero(customers == c)
         for some in np.array_split(at, len(at) // 20_000 + 1):
             if not len(some):
                 continue
-            odds = ways[c, 1: c + 1] + np.log(pull[some])[:, None] * np.arange(1, c + 1)
+            odds = seating.ways[c, 1: c + 1] + np.log(pull[some])[:, None] * np.arange(1, c + 1)
             steps = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
             steps /= steps[:, -1:]
             seated = np.zeros(len(some))
             for draw in range(DRAWS):
-                mixed = (keys[some] + np.uint64(salt * DRAWS + draw + 1)) * np.uint64(0xFF51AFD7ED558CCD)
-                mixed = (mixed ^ mixed >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
-                seated += 1 + (steps[:, :-1] < ((mixed >> np.uint64(11)) * 2.0 ** -53)[:, None]).sum(axis=1)
+                seated += 1 + (steps[:, :-1] < uniform(keys[some], salt * DRAWS + draw)[:, None]).sum(axis=1)
             out[some] = seated / DRAWS
-    many = customers > EXACT
-    later = pull[many] * np.log((customers[many] + pull[many]) / (EXACT + pull[many]))
-    out[many] = np.minimum(out[many] + later, customers[many])
+    many = np.flatnonzero(customers > EXACT)
+    for some in np.array_split(many, len(many) // 20_000 + 1):
+        out[some] = draw_many(customers[some], pull[some], keys[some], seating.moments, salt)
     return out
 
 
@@ -233,7 +320,7 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
     words = summed(each({}, count_words, PACKED), 1, lambda keys, sums: np.hstack([sums, sums > 0]))
     pairs = summed(each({}, count_pairs, PACKED), 1, lambda keys, sums: sums)
     tokens, vocabulary = totals(words, 2)
-    ways = table_chances()
+    seating, parent_seating = table_chances(), table_chances(PARENT_DISCOUNT)
     # Of each word: tables in its own restaurant, customers in the parent, and their tables there.
     start = PARENT_STRENGTH + PARENT_DISCOUNT * vocabulary
     state, width, whole = words, 2, [tokens, tokens, vocabulary]
@@ -254,14 +341,14 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
             met, first = returned(row, "pairs", 1)
             context, word = block.before[at], block.tokens[at]
             pull = backing(returned(row, "state", width)[0], whole, context, word)
-            tables = draw_tables(met[:, 0], pull, keys, ways, sweep) * first
+            tables = draw_tables(met[:, 0], pull, keys, seating, sweep) * first
             yield from block.packed(block.hashes, np.stack([np.bincount(x, tables, len(block.hashes))
                                                             for x in (context, word)], axis=1), bits)
 
         def seat_parent(keys: np.ndarray, sums: np.ndarray, sweep=sweep) -> np.ndarray:
             guests = np.round(sums[:, 1])
             pull = np.full(len(keys), start / (vocabulary + 1))
-            tables = np.minimum(draw_tables(guests, pull, keys, ways, SWEEPS + sweep), sums[:, 1])
+            tables = np.minimum(draw_tables(guests, pull, keys, parent_seating, SWEEPS + sweep), sums[:, 1])
             return np.column_stack([sums, tables])
 
         state = summed(each({"pairs": pairs, "state": state}, seat, PACKED), 2, seat_parent)
@@ -274,7 +361,7 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
         context, word = block.before[at], block.tokens[at]
         # The last sweep's draws come out again from the state that it began with.
         pull = backing(returned(row, "before", last[0])[0], last[1], context, word)
-        tables = draw_tables(met, pull, keys, ways, SWEEPS - 1)
+        tables = draw_tables(met, pull, keys, seating, SWEEPS - 1)
         left = backing(returned(row, "state", 3)[0], whole, context, word)
         chance = (met - DISCOUNT * tables + left) / (STRENGTH + counts[context])
         starts = np.cumsum(block.lengths) - block.lengths

@@ -6,7 +6,9 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelcast.llm.language_model import DISCOUNT, corpus_scores, draw_tables, score_corpus, table_chances
+from panelcast.llm.language_model import (
+    DISCOUNT, PARENT_DISCOUNT, corpus_scores, draw_tables, score_corpus, table_chances,
+)
 
 
 def test_tables_follow_their_distribution():
@@ -29,6 +31,26 @@ def test_tables_follow_their_distribution():
     assert draw_tables(np.array([0.0, 1, 1e6]), np.full(3, pull), keys[:3], ways, 0)[:2].tolist() == [0, 1]
 
 
+def test_frequent_dishes_have_as_many_tables_as_their_distribution():
+    keys = np.random.default_rng(1).integers(0, 2 ** 63, 5000).astype(np.uint64)
+    tables = np.arange(3001)
+    for discount in (DISCOUNT, PARENT_DISCOUNT):
+        seating, ways = table_chances(discount), np.where(tables == 1, 0, -np.inf)
+        for customers in range(1, 3001):
+            if customers in (49, 200, 3000):
+                for pull in (0.1, 10, 100, 1000, 1e5):
+                    odds = ways + tables * np.log(pull)
+                    share = np.exp(odds - odds.max()) / np.exp(odds - odds.max()).sum()
+                    mean = share @ tables
+                    spread = (share @ (tables - mean) ** 2) ** 0.5
+                    drawn = draw_tables(np.full(5000, float(customers)), np.full(5000, pull), keys, seating, 0)
+                    assert abs(drawn.mean() - mean) < 0.05 * spread, (discount, customers, pull)
+                    assert abs(2 * drawn.std() - spread) < 0.1 * spread, (discount, customers, pull)
+            stay = np.log(np.maximum(customers - discount * tables, 1e-300))
+            stay[customers + 1:] = -np.inf
+            ways = np.logaddexp(np.append(-np.inf, ways[:-1]), ways + stay)
+
+
 def test_probabilities_of_all_texts_add_up_to_one(spark):
     pick = random.Random(1)
     texts = [" ".join(pick.choice("aab") + pick.choice("  c ") for _ in range(pick.randint(0, 4))) for _ in range(40)]
