@@ -3,7 +3,8 @@
 Chunks are content-defined, so text inserted before a passage does not shift them: one chunk runs from each line to the
 first line that fills it, and one back from each line likewise.  A chunk is full when it has more than ``MIN_WORDS``
 words.  Any repeated run of full lines that is longer than that is therefore covered by chunks that repeat too.
-Chunks are compared by a rolling hash over line hashes and then byte by byte; the first in ``doc_id`` order stays.
+Chunks that share a rolling hash over line hashes are compared byte by byte; of each text the first in ``doc_id`` order
+stays.
 """
 
 from __future__ import annotations
@@ -55,19 +56,20 @@ def chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``_key`` of each document that repeats earlier chunks, with the array ``repeats`` of the lines they cover."""
     found = stored(chunks(docs, min_words), "line-chunks")
-    place = F.struct("doc_id", "_key", "first", "last")
-    groups = found.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("times")).filter("times > 1")
-    again = found.join(groups.select("hash", "kept"), "hash").withColumn("is_kept", place == F.col("kept"))
-    # Chunks of one document that overlap the kept one are part of it.
-    again = again.filter("is_kept or _key != kept._key or first > kept.last").select("hash", "_key", "first", "last", "is_kept")
-    wanted = again.groupBy("_key").agg(F.collect_list(F.struct("hash", "first", "last", "is_kept")).alias("spans"))
-    texts = _keyed(docs).select("_key", "text").join(wanted, "_key").dropDuplicates(["_key"]) \
-        .select("_key", F.split("text", "\n").alias("lines"), F.explode("spans").alias("s")) \
-        .select("_key", "s.*", F.array_join(F.slice("lines", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + 1),
+    groups = found.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1")
+    again = found.join(groups.select("hash"), "hash")
+    wanted = again.groupBy("_key").agg(F.collect_list(F.struct("hash", "first", "last")).alias("spans"))
+    texts = _keyed(docs).select("doc_id", "_key", "text").join(wanted, "_key").dropDuplicates(["_key"]) \
+        .select("doc_id", "_key", F.split("text", "\n").alias("lines"), F.explode("spans").alias("s")) \
+        .select("doc_id", "_key", "s.*", F.array_join(F.slice("lines", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + 1),
                                             "\n").alias("bytes"))
     texts = stored(texts, "repeated-chunks")
-    kept = texts.filter("is_kept").select("hash", F.col("bytes").alias("kept_bytes"))
-    same = texts.filter("not is_kept").join(kept, "hash").filter("bytes = kept_bytes")
+    # Lines in another order can share a hash, so each text keeps a chunk of its own.
+    kept = texts.groupBy("hash", "bytes").agg(F.min(F.struct("doc_id", "_key", "first", "last")).alias("kept"),
+                                              F.count("*").alias("times")).filter("times > 1")
+    kept = stored(kept.select("hash", "bytes", "kept"), "first-chunks")
+    # Chunks of one document that overlap the kept one are part of it.
+    same = texts.join(kept, ["hash", "bytes"]).filter("_key != kept._key or first > kept.last")
     return same.select("_key", F.explode(F.sequence("first", "last")).alias("line")).groupBy("_key") \
         .agg(F.collect_set("line").alias("repeats"))
 

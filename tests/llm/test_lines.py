@@ -62,6 +62,14 @@ def test_equals_brute_force(spark):
     assert found.count() == len(rows)
 
 
+def test_paragraphs_in_another_order_are_another_passage(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(15)) for x in "abcd")
+    first, other = "\n\n".join([a, b, c, d]), "\n\n".join([a, c, b, d])
+    rows = [(0, first), *[(i, other) for i in range(1, 6)], (6, first)]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: first, 1: other} | dict.fromkeys(range(2, 7), "")
+
+
 def test_odd_tables(spark, docs, no_docs, corpus):
     assert dedup_lines(no_docs).count() == 0 and repeated_lines(no_docs).count() == 0
     assert dedup_lines(docs.union(docs)).count() == 2 * len(corpus)
