@@ -27,6 +27,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea",
           "button"}
+# Elements that can stand in a head; all others end it, as its end tag may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
+           "template", "title"}
 # Elements that a start tag of the same group ends, unless one of the holders stands between them.
 ENDS_ITSELF = {"li": ("li", ("ul", "ol")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)),
                "tr": ("tr", ("table",)), "td": ("td th", ("tr",)), "th": ("td th", ("tr",)), "option": ("option", ("select",))}
@@ -63,6 +66,8 @@ class Page(HTMLParser):
         self.run, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open[-1][0] == "head":
+            self.pop(["head"])
         if tag in VOID:
             if tag == "br":
                 self.run.append(" ")
@@ -100,6 +105,8 @@ class Page(HTMLParser):
             self.pop([tag])
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.pop(["head"])
         if not self.hidden:
             self.run.append(data)
             if any(tag == "a" for tag, _ in self.open):

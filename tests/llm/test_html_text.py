@@ -18,6 +18,16 @@ def test_main_text(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>No</title><script>no()</script>\n"
+    for start in ("<body>", "", "<noscript>No<body>"):
+        page = Page(f"{head}{start}<div><p>One.</div>")
+        assert [text for text in page.texts if text] == ["One."], start
+    assert [text for text in Page(head + "Bare <b>text</b>.").texts if text] == ["Bare text."]
+    model = ContentModel(labelled_pages())
+    assert model.text(PAGE.replace("</head>", "")) == model.text(PAGE) != ""
+
+
 def test_labelled_pages_are_told_apart():
     pages = labelled_pages()
     model = ContentModel(pages[::2])
