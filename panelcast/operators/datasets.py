@@ -148,19 +148,6 @@ def scale_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataF
         "symbol", "date", "name", "split", "value")
 
 
-def scale_and_invert_long(split_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Standardise every value and map it back with the same statistics, in one pass (long form)."""
-    columns = columns or SCALED_COLUMNS
-    joined = with_train_stats(split_rows, columns)
-
-    def round_trip(c: str) -> Column:
-        z = (F.col(c).cast("double") - F.col(f"{c}__mean")) / F.col(f"{c}__scale")
-        return z * F.col(f"{c}__scale") + F.col(f"{c}__mean")
-
-    entries = F.array(*[F.struct(F.lit(c).alias("name"), round_trip(c).alias("value")) for c in columns])
-    return joined.select("symbol", "date", F.inline(entries))
-
-
 def invert_long(scaled: DataFrame, stats: DataFrame) -> DataFrame:
     """z * scale + mean with the statistics of the same symbol and column."""
     return scaled.join(stats, ["symbol", "name"]).select(

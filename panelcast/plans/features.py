@@ -106,7 +106,8 @@ def scale_features(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 def invert_scaling(spark: SparkSession, data_dir: str, columns: list[str] | None = None, **split_args) -> DataFrame:
     """Standardised values mapped back to original units, as done for model outputs."""
-    return datasets.scale_and_invert_long(split_rows(spark, data_dir, **split_args), columns)
+    return datasets.invert_long(scale_features(spark, data_dir, columns, **split_args),
+                                fit_scalers(spark, data_dir, columns, **split_args))
 
 
 def split_profile(spark: SparkSession, data_dir: str, **split_args) -> DataFrame:

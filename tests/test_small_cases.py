@@ -229,6 +229,18 @@ def test_invert_undoes_scaling(spark):
         assert got[(r["date"], "b")] == pytest.approx(3.0)
 
 
+def test_inverted_values_come_from_scaled_rows(spark, sf_small, monkeypatch):
+    from panelcast.plans import features
+
+    scaled = spark.createDataFrame([("S", D(2020, 1, 1), "close", "test", 1.5)],
+                                   "symbol string, date date, name string, split string, value double")
+    stats = spark.createDataFrame([("S", "close", 10.0, 2.0)], "symbol string, name string, mean double, scale double")
+    monkeypatch.setattr(features, "scale_features", lambda *args, **split_args: scaled)
+    monkeypatch.setattr(features, "fit_scalers", lambda *args, **split_args: stats)
+    found = features.invert_scaling(spark, sf_small, ["close"])
+    assert [tuple(r) for r in found.collect()] == [("S", D(2020, 1, 1), "close", 13.0)]
+
+
 def test_malformed_texts_are_rejected(spark):
     # Made-up replies and bodies that lenient parsers accept.
     from panelcast.functions.replies import numeric_value, parsed_object
