@@ -22,7 +22,6 @@ from panelcast.schemas import HORIZONS, SIGNAL_COLUMNS
 from panelcast.session import ship_package
 
 
-
 def by_symbol() -> Window:
     """Each symbol's rows in date order."""
     return Window.partitionBy("symbol").orderBy("date")
@@ -133,10 +132,10 @@ def forward_returns_only(prices: DataFrame) -> DataFrame:
 def ema(values: pd.Series, span: int) -> pd.Series:
     """EMA starting at the first non-null value, y = (1 - a) * y_prev + a * x, a = 2 / (span + 1).
 
-    Null inputs are skipped: they leave the state unchanged and get a null output.
+    A null input repeats the last average.  The average ages with each null: after g of them the next value x gives
+    (w * y_prev + a * x) / (w + a) with w = (1 - a) ** (g + 1).
     """
-    present = values.dropna()
-    return present.ewm(span=span, adjust=False).mean().reindex(values.index)
+    return values.ewm(span=span, adjust=False).mean()
 
 
 def add_macd(pdf: pd.DataFrame) -> pd.DataFrame:

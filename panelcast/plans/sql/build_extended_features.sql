@@ -1,35 +1,25 @@
 -- needs: ingest_prices
 -- Rolling indicators as windows; EMA12/EMA26 of close and EMA9 of MACD by a recursive pass per symbol.
--- An EMA starts at the first non-null input; null inputs leave the state unchanged and get no value.
-WITH RECURSIVE b AS (
+-- An EMA starts at the first non-null input; a null input repeats it and lets it age (g counts nulls in a row).
+-- MACD has a value wherever the averages have one, so its signal line has no gaps.
+WITH RECURSIVE b AS MATERIALIZED (
   SELECT symbol, date, open, high, low, close, volume,
          row_number() OVER (PARTITION BY symbol ORDER BY date) AS i
   FROM ingest_prices),
 ema AS (
-  SELECT symbol, i, close AS s12, close AS s26, CAST(NULL AS DOUBLE) AS s9,
-         CAST(CASE WHEN close IS NOT NULL THEN 0.0 END AS DOUBLE) AS macd,
-         CAST(CASE WHEN close IS NOT NULL THEN 0.0 END AS DOUBLE) AS sig
-  FROM b WHERE i = 1
+  SELECT symbol, i, close AS s12, close AS s26, 0 AS g, close - close AS macd, close - close AS sig FROM b WHERE i = 1
   UNION ALL
-  SELECT b.symbol, b.i,
-         CASE WHEN b.close IS NULL THEN e.s12 WHEN e.s12 IS NULL THEN b.close
-              ELSE (1 - CAST(2 AS DOUBLE) / 13) * e.s12 + (CAST(2 AS DOUBLE) / 13) * b.close END,
-         CASE WHEN b.close IS NULL THEN e.s26 WHEN e.s26 IS NULL THEN b.close
-              ELSE (1 - CAST(2 AS DOUBLE) / 27) * e.s26 + (CAST(2 AS DOUBLE) / 27) * b.close END,
-         coalesce(e.sig, e.s9),
-         CASE WHEN b.close IS NOT NULL THEN
-           (CASE WHEN e.s12 IS NULL THEN b.close ELSE (1 - CAST(2 AS DOUBLE) / 13) * e.s12 + (CAST(2 AS DOUBLE) / 13) * b.close END)
-           - (CASE WHEN e.s26 IS NULL THEN b.close ELSE (1 - CAST(2 AS DOUBLE) / 27) * e.s26 + (CAST(2 AS DOUBLE) / 27) * b.close END) END,
-         CASE WHEN b.close IS NOT NULL THEN
-           CASE WHEN coalesce(e.sig, e.s9) IS NULL THEN
-                  (CASE WHEN e.s12 IS NULL THEN b.close ELSE (1 - CAST(2 AS DOUBLE) / 13) * e.s12 + (CAST(2 AS DOUBLE) / 13) * b.close END)
-                  - (CASE WHEN e.s26 IS NULL THEN b.close ELSE (1 - CAST(2 AS DOUBLE) / 27) * e.s26 + (CAST(2 AS DOUBLE) / 27) * b.close END)
-                ELSE (1 - CAST(2 AS DOUBLE) / 10) * coalesce(e.sig, e.s9)
-                     + (CAST(2 AS DOUBLE) / 10) * ((CASE WHEN e.s12 IS NULL THEN b.close
-                                           ELSE (1 - CAST(2 AS DOUBLE) / 13) * e.s12 + (CAST(2 AS DOUBLE) / 13) * b.close END)
-                                     - (CASE WHEN e.s26 IS NULL THEN b.close
-                                             ELSE (1 - CAST(2 AS DOUBLE) / 27) * e.s26 + (CAST(2 AS DOUBLE) / 27) * b.close END)) END END
-  FROM ema e JOIN b ON b.symbol = e.symbol AND b.i = e.i + 1),
+  SELECT symbol, i, s12, s26, g, s12 - s26, coalesce(0.8 * sig + 0.2 * (s12 - s26), s12 - s26)
+  FROM (
+    SELECT b.symbol, b.i, e.sig,
+           CASE WHEN b.close IS NULL THEN e.s12 WHEN e.s12 IS NULL THEN b.close
+                ELSE (pow(11.0 / 13, e.g + 1) * e.s12 + 2.0 / 13 * b.close) / (pow(11.0 / 13, e.g + 1) + 2.0 / 13)
+           END AS s12,
+           CASE WHEN b.close IS NULL THEN e.s26 WHEN e.s26 IS NULL THEN b.close
+                ELSE (pow(25.0 / 27, e.g + 1) * e.s26 + 2.0 / 27 * b.close) / (pow(25.0 / 27, e.g + 1) + 2.0 / 27)
+           END AS s26,
+           CASE WHEN b.close IS NULL THEN e.g + 1 ELSE 0 END AS g
+    FROM ema e JOIN b ON b.symbol = e.symbol AND b.i = e.i + 1)),
 w AS (
   SELECT *,
     CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS MA5,

@@ -107,7 +107,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith((".py", ".sql")):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("panelcast", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)

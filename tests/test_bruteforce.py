@@ -136,8 +136,16 @@ def full(s: pd.Series, n: int):
     return s.rolling(n, min_periods=n)
 
 
-def ema(s: pd.Series, span: int) -> pd.Series:
-    return s.dropna().ewm(span=span, adjust=False).mean().reindex(s.index)
+def ema(values: pd.Series, span: int) -> pd.Series:
+    """The average row by row: nulls repeat it and let its weight fall."""
+    a, average, weight, out = 2 / (span + 1), None, 1.0, []
+    for x in values:
+        weight *= 1 - a
+        if x == x:
+            average = x if average is None else (weight * average + a * x) / (weight + a)
+            weight = 1.0
+        out.append(average)
+    return pd.Series(out, values.index, dtype=float)
 
 
 def test_extended_indicators_against_pandas(spark):

@@ -63,8 +63,11 @@ def test_ema_matches_recursion():
     closes = pd.Series([10, 12, 11, 14, 14, 14, 14, 12], dtype=float)
     got = indicators.ema(closes, 3).tolist()
     assert got == pytest.approx([10, 11, 11, 12.5, 13.25, 13.625, 13.8125, 12.90625])
-    with_gap = indicators.ema(pd.Series([10.0, None, 12.0]), 3).tolist()
-    assert with_gap[0] == 10 and math.isnan(with_gap[1]) and with_gap[2] == pytest.approx(11)
+    with_gaps = indicators.ema(pd.Series([None, 10.0, None, 12.0, None, None, 13.0]), 3).tolist()
+    # The weight of the old average halves with every row: (0.25 * 10 + 0.5 * 12) / 0.75, then 0.125 against 0.5.
+    third = 34 / 3
+    assert math.isnan(with_gaps[0])
+    assert with_gaps[1:] == pytest.approx([10, 10, third, third, third, (0.125 * third + 0.5 * 13) / 0.625])
 
 
 # Made-up language-model replies for the validation rules.
