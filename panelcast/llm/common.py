@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,3 +47,21 @@ def map_arrow(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator
 def held_out(doc_id, folds: int, fold: int):
     """True for documents of one fold: crc32 of the id's decimal text modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def numbered(rows: DataFrame, groups: list[str], order: list[str], label: str) -> DataFrame:
+    """Stored ``rows`` with ``place``, counted from 0 within each group, and ``members``, the group's size.
+
+    No group has to fit in a task: rows are dealt by ranges of groups and order, and each range starts where the
+    ranges before it end.  Group columns must not be null.
+    """
+    keys = [*groups, *order]
+    at = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .withColumn("_at", F.monotonically_increasing_id()), label).withColumn("_range", F.shiftrightunsigned("_at", 33))
+    group = Window.partitionBy(*groups)
+    before = F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = at.groupBy(*groups, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")) \
+        .select(*groups, "_range", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"),
+                F.sum("_n").over(group).alias("members"))
+    return at.join(ranges, [*groups, "_range"]).withColumn("place", F.col("_at") + F.col("_shift")) \
+        .select(*rows.columns, "place", "members")
