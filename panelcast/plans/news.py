@@ -10,7 +10,7 @@ from panelcast.operators import news
 from panelcast.plans.common import as_date, resolve_as_of
 from panelcast.schemas import NEWS
 from panelcast.session import scratch_path
-from panelcast.sources.tables import read_raw, read_written, write_table
+from panelcast.sources.tables import append_rows, materialize, read_raw, read_written, unknown_rows
 
 
 def parse_news_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +24,30 @@ def news_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the parsed responses into a stored news table and return the stored table."""
+    """Add the parsed responses to a stored news table and return the stored table."""
     path = scratch_path(spark, "news")
     run_ingest_news(spark, data_dir, path)
-    return read_written(spark, path)
-
-
-def run_ingest_news(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Replace the stored news table with itself merged with the parsed responses; stored deliveries win."""
-    stored = read_written(spark, out_path, NEWS)
-    return write_table(news.merge_news(stored, parse_news_responses(spark, data_dir)), out_path)
+    return read_written(spark, path, NEWS)
+
+
+def run_ingest_news(spark: SparkSession, data_dir: str, out_path: str, responses: DataFrame | None = None) -> int:
+    """Add the articles of responses not parsed before to the stored news table; returns how many were parsed.
+
+    ``responses`` are the raw ones to look at, all of them by default.  The ids of parsed responses are kept in the table
+    ``<out_path>-parsed``.  They are added last: after a stop between the two steps the responses are parsed again, and
+    their articles are known by then.
+    """
+    responses = read_raw(spark, data_dir, "news_responses") if responses is None else responses
+    parsed = read_written(spark, f"{out_path}-parsed", "request_id BIGINT")
+    new = materialize(spark, unknown_rows(spark, responses.select("request_id"), parsed, ["request_id"], "response-ids"),
+                      "new-response-ids")
+    count = new.count()
+    if count:
+        articles = news.dedup_news(news.parse_responses(responses.join(new, "request_id", "left_semi")))
+        stored = read_written(spark, out_path, NEWS)
+        append_rows(unknown_rows(spark, articles, stored, ["symbol", "scope", "link"], "new-articles"), out_path)
+        append_rows(new, f"{out_path}-parsed")
+    return count
 
 
 def news_one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

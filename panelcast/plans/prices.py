@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import prices
 from panelcast.plans.common import price_history, resolve_as_of
 from panelcast.session import scratch_path
-from panelcast.sources.tables import read_raw, read_written, write_table
+from panelcast.sources.tables import append_rows, read_raw, read_written, unknown_rows, write_table
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,13 @@ def merge_price_batch(stored: DataFrame, batch_raw: DataFrame, spark: SparkSessi
 
 
 def run_merge_price_batch(spark: SparkSession, stored_path: str, batch_raw: DataFrame, data_dir: str) -> str:
-    """Append the batch's new dates to the stored table and commit it as a new version."""
+    """Add the batch's new dates to the stored table as a part of its own; stored rows are not written again."""
     from panelcast.schemas import PRICES
 
-    stored = read_written(spark, stored_path, PRICES)
-    return write_table(merge_price_batch(stored, batch_raw, spark, data_dir), stored_path)
+    fresh = unknown_rows(spark, prices.first_delivery(prices.closed_bars(batch_raw)),
+                         read_written(spark, stored_path, PRICES), ["symbol", "date"], "new-bars")
+    append_rows(prices.attach_dividends(fresh, daily_dividends(spark, data_dir)), stored_path)
+    return stored_path
 
 
 def bars_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ RAW_TABLES = {
         "run_id STRING, name STRING, version INT, symbol STRING, date DATE, target STRING, "
         "predicted DOUBLE, scored_at TIMESTAMP"
     ),
+    "model_weights": "run_id STRING, tensor STRING, shape ARRAY<INT>, values ARRAY<DOUBLE>",
+    "price_replies": (
+        "download_id BIGINT, symbol STRING, kind STRING, start_date DATE, attempt INT, replied_at TIMESTAMP, body STRING"
+    ),
+    "headlines": (
+        "id BIGINT, related STRING, category STRING, datetime BIGINT, headline STRING, source STRING, summary STRING, "
+        "url STRING, image STRING"
+    ),
 }
 
 PRICES = (

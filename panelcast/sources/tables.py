@@ -72,19 +72,49 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return target
 
 
+def append_rows(df: DataFrame, path: str, most_parts: int = 100) -> bool:
+    """Add rows to the table at ``path`` as a part of its own; returns whether there were any.
+
+    Stored rows are neither read nor written again, until the table has more than ``most_parts`` parts: then it is
+    rewritten as one.  Readers see the table with all of the rows or with none.
+    """
+    from panelcast.sources.versioned import commit_version, current_folders, new_version_path
+
+    spark, target = df.sparkSession, new_version_path(path)
+    df.write.parquet(target)
+    if spark.read.schema(df.schema).parquet(target).isEmpty():
+        return False
+    parts = current_folders(path)
+    commit_version(path, target, sidecar=None if parts else schema_sidecar(df), adds=True)
+    if len(parts) >= most_parts:
+        write_table(read_written(spark, path), path)
+    return True
+
+
+def unknown_rows(spark: SparkSession, fresh: DataFrame, table: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """The rows of ``fresh`` whose keys ``table`` does not have yet.
+
+    The table's keys are first cut down to those of the fresh rows, so that Spark can send the few fresh ones to a large
+    table instead of shuffling it.
+    """
+    fresh = materialize(spark, fresh, label)
+    known = table.select(*keys).join(fresh.select(*keys), keys, "left_semi")
+    return fresh.join(known, keys, "left_anti").select(*fresh.columns)
+
+
 def read_written(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """Read the current version of a table written by :func:`write_table`."""
-    from panelcast.sources.versioned import current_version
+    """Read the table that :func:`write_table` and :func:`append_rows` keep at ``path``."""
+    from panelcast.sources.versioned import current_folders
 
-    target = current_version(path)
-    if target is None:
+    folders = current_folders(path)
+    if not folders:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], struct(schema) if isinstance(schema, str) else schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(struct(schema) if isinstance(schema, str) else schema)
-    return reader.parquet(target)
+    return reader.parquet(*folders)
 
 
 def read_sidecar(path: str) -> dict[str, str]:

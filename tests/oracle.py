@@ -27,6 +27,8 @@ def _norm_value(v):
 
     if v is None:
         return None
+    if type(v) is float:
+        return (round(v, 6) or 0.0) if v == v else "NaN"
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, np.integer)) and not isinstance(v, bool):
