@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.model_windows import feature_map
 from panelcast.schemas import ALL_MODEL_FEATURES, BASE_FEATURES, TARGETS
 
 SCALED_COLUMNS = ALL_MODEL_FEATURES + TARGETS
@@ -202,3 +203,58 @@ def feature_coverage(features: DataFrame, years: int = 2, holdout_rows: int = 74
         F.max(F.when(F.col("complete"), F.col("date"))).alias("last_complete"),
         F.count(F.when(F.col("in_frame"), 1)).cast("bigint").alias("frame_rows"),
     ).withColumn("trainable", F.col("frame_rows") >= holdout_rows + seq_len)
+
+
+def next_close_samples(df: DataFrame, features: list[str], seq_len: int = 30, val_ratio: float = 0.2) -> DataFrame:
+    """Scaled windows for a model of the next close, by symbol and split.
+
+    The last row of a symbol is set aside; of the N others the first int(N * (1 - val_ratio)) are ``train``, the rest
+    ``val``.  Features are standardised with the training rows.  A window's rows and the row after it are of one split.
+    ``y`` is the unscaled close two rows after the window, whichever split that row is in.
+    """
+    by_symbol, whole = Window.partitionBy("symbol").orderBy("date"), Window.partitionBy("symbol")
+    rn, n = F.row_number().over(by_symbol), F.count(F.lit(1)).over(whole) - 1
+    cut = (n.cast("double") * F.lit(1 - val_ratio)).cast("long")
+    rows = df.withColumn("split", F.when(rn <= cut, "train").when(rn <= n, "val")) \
+        .withColumn("y", F.lead("close", 2).over(by_symbol).cast("double"))
+    scaled = F.array(*[(F.col(c).cast("double") - F.col(f"{c}__mean")) / F.col(f"{c}__scale") for c in features])
+    rows = with_train_stats(rows, list(dict.fromkeys(features))).filter("split is not null") \
+        .select("symbol", "split", "date", scaled.alias("row"), "y")
+    of_split = Window.partitionBy("symbol", "split").orderBy("date")
+    return rows.select("symbol", "split", "date", F.collect_list("row").over(of_split.rowsBetween(-(seq_len - 1), 0)).alias("x"), "y",
+                       F.lead("date").over(of_split).alias("next")) \
+        .filter((F.size("x") == seq_len) & F.col("next").isNotNull()).drop("next")
+
+
+def model_statistics(frame: DataFrame, models: DataFrame) -> DataFrame:
+    """Mean and scale (population deviation, 1 where 0) of each model's own feature and target columns over its symbol's rows."""
+    columns = F.explode(F.array_distinct(F.concat("feature_columns", "target_columns")))
+    values = frame.select("symbol", feature_map().alias("values")).join(
+        models.select("name", "version", "symbol", columns.alias("column")), "symbol")
+    stats = values.groupBy("name", "version", "column").agg(F.avg(F.col("values")[F.col("column")]).alias("mean"),
+                                                            F.stddev_pop(F.col("values")[F.col("column")]).alias("scale"))
+    return stats.withColumn("scale", F.when(F.col("scale") == 0, 1.0).otherwise(F.col("scale")))
+
+
+def model_samples(frame: DataFrame, models: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every window of a model's length over its symbol's rows, with its own columns, standardised by ``stats``.
+
+    ``models``: (name, version, symbol, seq_len, feature_columns, target_columns).  ``y`` holds the last row's targets.  The
+    rows of one symbol's training frame, at most a few hundred, are gathered for each model.
+    """
+    scales = stats.groupBy("name", "version").agg(
+        F.map_from_entries(F.collect_list(F.struct("column", F.struct("mean", "scale")))).alias("stats"))
+
+    def scaled(columns: str) -> Column:
+        return F.transform(columns, lambda c: (F.col("values")[c] - F.col("stats")[c]["mean"]) / F.col("stats")[c]["scale"])
+
+    rows = frame.select("symbol", "date", feature_map().alias("values")).join(models.join(scales, ["name", "version"]), "symbol")
+    rows = rows.select("name", "version", "symbol", "seq_len", F.struct("date", scaled("feature_columns").alias("x"),
+                                                                        scaled("target_columns").alias("y")).alias("row"))
+    held = rows.groupBy("name", "version", "symbol", "seq_len").agg(F.array_sort(F.collect_list("row")).alias("rows")) \
+        .filter("seq_len > 0 and size(rows) >= seq_len")
+    windows = F.transform(F.sequence("seq_len", F.size("rows")), lambda end: F.struct(
+        F.get("rows", end - 1)["date"].alias("date"),
+        F.transform(F.slice("rows", end - F.col("seq_len") + 1, F.col("seq_len")), lambda r: r["x"]).alias("x"),
+        F.get("rows", end - 1)["y"].alias("y")))
+    return held.select("name", "version", "symbol", F.inline(windows))

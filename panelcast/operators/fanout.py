@@ -21,10 +21,11 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import ship_package
+from panelcast.sources.tables import append_rows, materialize, read_written
 
 # A provider takes one request (a dict of the request row) and returns (status, body).
 Provider = Callable[[dict], tuple[int, str]]
@@ -35,6 +36,14 @@ REPLY_SCHEMA = ("reply_id BIGINT, request_id BIGINT, symbol STRING, attempt INT,
 # Reply ids hold, from the top, the load's second since 2020, its partition and the call's place in it.  They are
 # unique over all symbols and loads, and grow with the calls of one symbol.
 EPOCH, PARTITION_BITS, CALL_BITS = 1_577_836_800, 13, 20
+_last_load = 0
+
+
+def _next_load() -> int:
+    """This second, or the one after the last load's if that was as late, so that no two loads share one."""
+    global _last_load
+    _last_load = max(int(time.time()) - EPOCH, _last_load + 1)
+    return _last_load
 
 
 def linear_backoff(step: float) -> Callable[[int], float]:
@@ -56,7 +65,7 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
     retry_if = retry_if or (lambda status, body: status != 200)
     columns = requests.columns
     concurrency = min(concurrency or requests.sparkSession.sparkContext.defaultParallelism, 1 << PARTITION_BITS)
-    load = int(time.time()) - EPOCH << PARTITION_BITS + CALL_BITS
+    load = _next_load() << PARTITION_BITS + CALL_BITS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stopped: set[str] = set()
@@ -94,6 +103,33 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
     return ordered.mapInPandas(run, REPLY_SCHEMA)
 
 
+def call_saved(requests: DataFrame, provider: Provider, path: str, max_attempts: int, wait: Callable[[int], float],
+               group: int = 20, stop_on_rate_limit: bool = False,
+               retry_if: Callable[[int, str], bool] | None = None, **options) -> DataFrame:
+    """:func:`call_all` whose replies are saved to the table at ``path`` while the calls go on; returns that table.
+
+    Calls are made in rounds of at most ``group`` requests for each symbol, and each round's replies are added to the table
+    before the next begins.  Started again with the same table, it goes on after the last saved round, so a stop costs
+    one round of repeated calls at most.  A request that failed, and those it stopped, are final as well: a later download
+    gets a table of its own.
+    """
+    spark = requests.sparkSession
+    requests = materialize(spark, requests, "requests")
+    retry = F.udf(lambda status, body: bool((retry_if or (lambda s, _: s != 200))(status, body)), "boolean", useArrow=False)
+    while True:
+        saved = read_written(spark, path, REPLY_SCHEMA)
+        if stop_on_rate_limit and not saved.filter("status = 429").isEmpty():
+            return saved
+        failed = saved.filter((F.col("attempt") == max_attempts) & retry("status", "body")).select("symbol").distinct()
+        open_ = requests.join(saved.select("symbol", "request_id").distinct(), ["symbol", "request_id"], "left_anti") \
+            .join(failed, "symbol", "left_anti")
+        place = F.row_number().over(Window.partitionBy("symbol").orderBy("request_id"))
+        now = open_.withColumn("_place", place).filter(F.col("_place") <= group).select(*requests.columns)
+        replies = call_all(now, provider, max_attempts, wait, stop_on_rate_limit, retry_if, **options)
+        if not append_rows(replies, path):
+            return saved
+
+
 def successful_prefix(replies: DataFrame, order: str = "request_id") -> DataFrame:
     """Keep each symbol's successful replies that come before its first failed request.
 

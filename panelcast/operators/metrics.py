@@ -8,7 +8,7 @@ aggregation, keyed by model version and horizon.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import norm_symbol
@@ -137,3 +137,37 @@ def weighted_loss(scored: DataFrame, models: DataFrame, features: DataFrame) ->
     return complete.groupBy("name", "version").agg(
         F.avg("loss").alias("val_loss"), (F.avg("loss") / F.first("k")).alias("train_loss"),
         F.count(F.lit(1)).cast("bigint").alias("n_dates"))
+
+
+def signal_accuracy(features: DataFrame) -> DataFrame:
+    """Do signals foretell returns?  Per symbol and target, over the rows of the feature table that have both.
+
+    ``n_called`` counts rows where neither is zero, ``hit_rate`` is the share of these with equal signs; ``correlation`` is
+    null where the signal or the return never changes.
+    """
+    both = features.select("symbol", F.inline(F.array(*[F.struct(
+        F.lit(t).alias("target"), F.col(f"{t}_signal").alias("signal"), F.col(t).alias("actual")) for t in TARGETS]))) \
+        .filter("signal is not null and actual is not null")
+    called = F.col("signal") * F.signum("actual") != 0
+    varies = (F.min("signal") < F.max("signal")) & (F.min("actual") < F.max("actual"))
+    return both.groupBy("symbol", "target").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(called, 1)).alias("n_called"),
+        F.avg(F.when(called, (F.signum("signal") == F.signum("actual")).cast("double"))).alias("hit_rate"),
+        F.when(varies, F.try_divide(F.covar_pop("signal", "actual"), F.stddev_pop("signal") * F.stddev_pop("actual"))).alias("correlation"))
+
+
+def backtest(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Growth of trading each version's forecasts, in the stock when it expects a gain, against holding the stock.
+
+    ``forecasts``: as from :func:`latest_forecasts`; ``closes``: (symbol, date, close).  Dates without a close, with a zero one
+    or without a later row are left out.  There are no costs.
+    """
+    following = F.lead("close").over(Window.partitionBy("symbol").orderBy("date"))
+    returns = closes.select("symbol", "date", F.try_divide(following, F.col("close")).alias("growth")).filter("growth is not null")
+    rows = forecasts.join(returns, ["symbol", "date"]).withColumn("position", (F.col("predicted") > 0).cast("int"))
+    so_far = Window.partitionBy("name", "version", "target").orderBy("date")
+    traded = F.when(F.col("position") == 1, F.col("growth")).otherwise(1.0)
+    grown = rows.withColumn("equity", F.product(traded).over(so_far)).withColumn("hold", F.product("growth").over(so_far))
+    peak = F.greatest(F.max("equity").over(so_far), F.lit(1.0))
+    return grown.select("name", "version", "target", "date", "position", (F.col("growth") - 1).alias("next_return"), "equity", "hold",
+                        (1 - F.col("equity") / peak).alias("drawdown"))

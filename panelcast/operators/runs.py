@@ -225,6 +225,44 @@ def resolve(versions: DataFrame, aliases: DataFrame, params: DataFrame, alias: s
                     "feature_columns", "symbol"))
 
 
+INT_COLUMNS = ["volume", "year", "month", "day"]
+
+
+def retraining_runs(models: DataFrame, train: DataFrame) -> DataFrame:
+    """A planned run, in the layout of the run table and with its schema, for each model that has training rows.
+
+    ``models``: (name, version, symbol) with the recovered settings and the original ``params`` of the deployed run;
+    ``train``: feature rows that an outside trainer will use.  The settings stay as they are but for the training
+    period and the scaler.  Models with columns that the feature table lacks are left out.
+    """
+    from panelcast.operators.model_windows import VALUE_COLUMNS
+
+    known = F.array(*[F.lit(c) for c in VALUE_COLUMNS])
+    usable = [F.forall(c, lambda x: F.array_contains(known, x)) for c in ("feature_columns", "target_columns")]
+    period = train.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    first, last = (F.date_format(c, "yyyyMMdd") for c in ("first", "last"))
+    renewed = {"start_date": F.date_format("first", "yyyy-MM-dd"), "end_date": F.date_format("last", "yyyy-MM-dd"),
+               "data_period": F.concat_ws("_", first, last), "scaler": F.lit("standard_scaler")}
+    params = F.map_concat(F.map_filter("params", lambda k, _: ~k.isin(*renewed)),
+                          F.create_map(*[x for k, v in renewed.items() for x in (F.lit(k), v)]))
+
+    def schema(names: str) -> Column:
+        return F.transform(names, lambda c: F.struct(c.alias("name"), F.when(c.isin(INT_COLUMNS), "int").otherwise("float").alias("type")))
+
+    symbol = F.lower("symbol")
+    tags = {"run_type": F.lit("retrain"), "stock": F.col("symbol"), "model_name": F.col("name"),
+            "model_version": F.col("version").cast("string")}
+    planned = models.filter(usable[0] & usable[1]).join(period, "symbol").select(
+        F.concat(symbol, F.lit("_production_retraining")).alias("experiment"),
+        F.concat(F.lit("retraining_"), symbol, F.lit("_"), "model", F.lit("_"), last).alias("run_name"),
+        F.lit("PLANNED").alias("status"), params.alias("params"),
+        F.create_map(*[x for k, v in tags.items() for x in (F.lit(k), v)]).alias("tags"),
+        schema("feature_columns").alias("inputs"), schema("target_columns").alias("outputs"))
+    settings = F.to_json(F.array_sort(F.map_entries("params")))
+    return planned.withColumn("run_id", F.substring(F.sha2(F.concat_ws("|", F.col("tags")["model_name"], F.col("tags")["model_version"],
+                                                                       settings), 256), 1, 32))
+
+
 # Candidate grid: base features always; each non-empty subset of the four extras,
 # with and without the four signal columns; every network and training setting.
 WEIGHT_DECAYS = [0.7, 0.8, 0.9]

@@ -126,3 +126,19 @@ def next_step_windows(spark: SparkSession, data_dir: str, seq_len: int = 30, off
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: how many complete feature rows exist and whether the trailing frame can train."""
     return datasets.feature_coverage(feature_table(spark, data_dir))
+
+
+# Inputs of the next-close model.
+NEXT_CLOSE_FEATURES = ["close", "volume", "MA5", "MA10", "MA20", "RSI", "ATR", "MACD", "MACD_signal", "volatility",
+                       "price_position"]
+
+
+def next_close_dataset(spark: SparkSession, data_dir: str, seq_len: int = 30, val_ratio: float = 0.2,
+                       features: list[str] | None = None) -> DataFrame:
+    """Scaled windows of extended indicators, split in time and labelled with a later close."""
+    return datasets.next_close_samples(build_extended_features(spark, data_dir), features or NEXT_CLOSE_FEATURES, seq_len, val_ratio)
+
+
+def intraday_features(bars: DataFrame) -> DataFrame:
+    """The extended indicators over bars of any length, keyed by ``start``: windows count bars and run on across days."""
+    return indicators.extended_indicators(bars.withColumnRenamed("start", "date")).withColumnRenamed("date", "start")

@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.fanout import Provider, call_all, linear_backoff, successful_prefix
+from panelcast.operators.fanout import Provider, call_saved, linear_backoff, successful_prefix
 from panelcast.plans.news import news_fetch_requests
-from panelcast.plans.prices import price_fetch_requests
-from panelcast.sources.tables import materialize
+from panelcast.plans.prices import dividend_fetch_requests, price_fetch_requests
+from panelcast.session import scratch_path
 
 # Retry rules of the two services: prices try 5 times waiting 0, 5, ... 20 s;
 # news searches try 6 times waiting 5, 10, ... 30 s.
@@ -30,6 +30,14 @@ def price_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | No
                        F.date_format("end_date", "yyyy-MM-dd").alias("end_date"), "interval")
 
 
+def dividend_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """One request for each listed symbol's whole dividend history, which also finds dividends published late."""
+    return dividend_fetch_requests(spark, data_dir, as_of).select(
+        F.unix_date("start_date").cast("bigint").alias("request_id"), "symbol",
+        F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
+        F.date_format("end_date", "yyyy-MM-dd").alias("end_date"), F.lit("dividends").alias("interval"))
+
+
 def news_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     reqs = news_fetch_requests(spark, data_dir, as_of)
     # One run per (symbol, scope): a failed slice stops that scope's later slices only.
@@ -42,15 +50,19 @@ def news_requests(spark: SparkSession, data_dir: str, as_of: dt.date | str | Non
 
 
 def fetch_vendor_data(spark: SparkSession, data_dir: str, price_provider: Provider, news_provider: Provider,
-                      as_of: dt.date | str | None = None, sleep=None) -> DataFrame:
-    """Raw replies of the next incremental price and news downloads, one row per attempt."""
-    kwargs = {"sleep": sleep} if sleep else {}
-    prices = call_all(price_requests(spark, data_dir, as_of), price_provider, PRICE_ATTEMPTS,
-                      lambda attempt: PRICE_WAIT * (attempt - 1), **kwargs).withColumn("kind", F.lit("prices"))
-    news = call_all(news_requests(spark, data_dir, as_of), news_provider, NEWS_ATTEMPTS,
-                    linear_backoff(NEWS_WAIT), **kwargs).withColumn("kind", F.lit("news"))
-    # Replies are side effects of paid calls: write them once, then everything reads the saved rows.
-    return materialize(spark, prices.unionByName(news), "vendor-replies")
+                      as_of: dt.date | str | None = None, sleep=None, replies_path: str | None = None) -> DataFrame:
+    """Raw replies of the next price, dividend and news downloads, one row per attempt.
+
+    ``price_provider`` also gets the requests for dividends, whose ``interval`` is ``dividends``.  Replies are saved while the
+    calls go on, to tables in the folder ``replies_path``; with the same folder, a download that stopped goes on from there.
+    """
+    path, options = replies_path or scratch_path(spark, "vendor-replies"), {"sleep": sleep} if sleep else {}
+    prices, news = (price_provider, PRICE_ATTEMPTS, lambda attempt: PRICE_WAIT * (attempt - 1)), \
+        (news_provider, NEWS_ATTEMPTS, linear_backoff(NEWS_WAIT))
+    calls = {"prices": (price_requests, *prices), "dividends": (dividend_requests, *prices), "news": (news_requests, *news)}
+    saved = [call_saved(requests(spark, data_dir, as_of), provider, f"{path}/{kind}", attempts, wait, **options)
+             .withColumn("kind", F.lit(kind)) for kind, (requests, provider, attempts, wait) in calls.items()]
+    return saved[0].unionByName(saved[1]).unionByName(saved[2])
 
 
 def usable_replies(raw: DataFrame) -> DataFrame:
@@ -74,8 +86,12 @@ def price_pulls(replies: DataFrame) -> DataFrame:
 
 
 def dividend_pulls(replies: DataFrame) -> DataFrame:
-    """Successful price replies' dividend histories as raw dividend pulls (the dividend_events layout)."""
-    ok = usable_replies(replies.filter(F.col("kind") == "prices"))
+    """Successful replies' dividend histories as raw dividend pulls (the dividend_events layout).
+
+    Dividends count from the replies to price and to dividend requests alike.
+    """
+    ok = usable_replies(replies.filter(F.col("kind") == "prices")).unionByName(
+        usable_replies(replies.filter(F.col("kind") == "dividends")))
     body = ok.select("symbol", F.col("reply_id").alias("pull_id"), "fetched_at",
                      F.from_json("body", PRICE_BODY).alias("b"))
     return body.select("symbol", "pull_id", "fetched_at", F.inline("b.dividends")).select(

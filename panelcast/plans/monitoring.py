@@ -104,3 +104,15 @@ def record_monitoring(spark: SparkSession, data_dir: str, metrics_path: str | No
     fresh = metrics.monitoring_metrics(forecasts, returns).join(stored, ["run_id", "key", "step"], "left_anti")
     fresh.select(*stored.columns).write.mode("append").parquet(path)
     return read_table(spark, path, RUN_METRICS)
+
+
+def signal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement and correlation of the sentiment signals with the returns that followed."""
+    return metrics.signal_accuracy(feature_table(spark, data_dir))
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each model version's logged forecasts on paper and compare with holding the stock."""
+    forecasts = metrics.latest_forecasts(read_raw(spark, data_dir, "forecasts"))
+    history = price_history(spark, data_dir).join(forecasts.select("symbol").distinct(), "symbol", "left_semi")
+    return metrics.backtest(forecasts, history.select("symbol", "date", indicators.forward_fill("close").alias("close")))

@@ -127,5 +127,5 @@ def read_sidecar(path: str) -> dict[str, str]:
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write an expensive result once to the shared scratch folder and read it back."""
     path = scratch_path(spark, label)
-    write_table(df, path)
-    return read_written(spark, path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

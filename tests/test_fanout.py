@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import fanout
@@ -42,3 +43,33 @@ def test_rate_limit_ends_all_calls_of_its_task(spark):
     out = fanout.call_all(reqs, lambda req: (429, ""), 3, fanout.linear_backoff(0.0), stop_on_rate_limit=True,
                           concurrency=2)
     assert out.count() == 2
+
+
+def test_saved_calls_go_on_after_a_stop(spark, tmp_path):
+    import os
+
+    log, path = str(tmp_path / "calls"), str(tmp_path / "replies")
+    os.makedirs(log)
+    # Made-up requests: symbol B fails for good at its fifth one.
+    requests = spark.createDataFrame([(i, s) for i in range(12) for s in "AB"], "request_id long, symbol string")
+
+    def service(stop_at):
+        def call(request):
+            name = f"{request['symbol']}{request['request_id']}"
+            if name == stop_at:
+                os._exit(1)
+            with open(f"{log}/{name}", "a") as calls:
+                calls.write("x")
+            return (500, "no") if name == "B4" else (200, name)
+        return call
+
+    options = {"wait": lambda attempt: 0, "max_attempts": 2, "group": 3, "sleep": lambda seconds: None}
+    with pytest.raises(Exception):
+        fanout.call_saved(requests, service("A7"), path, **options)
+    found = fanout.call_saved(requests, service(None), path, **options)
+    calls = {name: os.path.getsize(f"{log}/{name}") for name in os.listdir(log)}
+    assert set(calls) == {f"A{i}" for i in range(12)} | {f"B{i}" for i in range(5)} and calls["B4"] == 2
+    # Only the round that was under way may be called again.
+    assert {name for name, n in calls.items() if n > 1} <= {"A6", "A7", "A8", "B4"}
+    assert sorted((r.symbol, r.request_id) for r in found.filter("status = 200").collect()) == \
+        [("A", i) for i in range(12)] + [("B", i) for i in range(4)]

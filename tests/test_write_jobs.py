@@ -74,6 +74,8 @@ def test_download_chain_extends_history_without_touching_stored_rows(spark):
 
     # Made-up vendor and search services for the test: flat prices, one article per slice.
     def vendor(req):
+        if req["interval"] == "dividends":
+            return 200, json.dumps({"dividends": [{"Date": "2024-01-05T12:00:00Z", "Dividends": 0.75}]})
         day, end, bars = dt.date.fromisoformat(req["start_date"]), dt.date.fromisoformat(req["end_date"]), []
         while day <= end:
             if day.weekday() < 5:
@@ -91,8 +93,13 @@ def test_download_chain_extends_history_without_touching_stored_rows(spark):
     divs_raw, tickers = read_raw(spark, data, "dividend_events"), read_raw(spark, data, "tickers")
     before = price_ops.price_history(raw, divs_raw, tickers)
     after = price_ops.price_history(raw.unionByName(bars), divs_raw.unionByName(divs), tickers)
+    assert divs.count() == divs.filter("Dividends = 0.75").count() == price_ops.listed_symbols(tickers, F.lit("2100-01-01").cast("date")).count()
     assert bars.count() > 0 and after.count() > before.count()
-    assert before.subtract(after).count() == 0
+    assert before.drop("dividends").subtract(after.drop("dividends")).count() == 0
+    # The dividend published late reaches the bars of its day, and no other row changes.
+    changed = before.subtract(after).collect()
+    assert changed and {(r.date, r.dividends) for r in changed} == {(dt.date(2024, 1, 5), None)}
+    assert after.filter("date = '2024-01-05' and dividends = 0.75").count() >= len(changed)
     assert news_ops.parse_responses(responses).count() == responses.filter("status = 200").count()
 
 
