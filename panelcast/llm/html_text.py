@@ -2,7 +2,7 @@
 
 Every block element and every run of text is a node that either belongs to the main text or does not.  A node's tag,
 class names, length and links speak for one or the other, and potentials between parent and child make neighbours
-agree.  Messages pass up the tree and down again, which gives each node's exact marginal probability given the whole
+agree.  Where no tag or name is known, length and links decide.  Messages pass up the tree and down again, which gives each node's exact marginal probability given the whole
 page.  All potentials are estimated from labelled pages.
 """
 
@@ -44,6 +44,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.features, self.texts, self.marks = [-1], [["root"]], [None], [None]
         self.open: list[tuple[str, int]] = [("", 0)]  # tag and nearest block node
+        self.places: dict[str, list[int]] = {}  # where in it each tag is, so that no search depends on the depth
         self.hidden, self.run, self.linked = 0, [], 0
         self.feed(html)
         self.close()
@@ -75,7 +76,7 @@ class Page(HTMLParser):
                 self.end_run()
             return
         if tag in INLINE:
-            self.open.append((tag, self.open[-1][1]))
+            self.push(tag, self.open[-1][1])
             return
         self.end_run()
         if tag in ENDS_ITSELF:
@@ -85,18 +86,24 @@ class Page(HTMLParser):
             self.pop(["p"], ("table", "button", "object"))
         values = dict(attrs)
         names = {f"name {x}" for key in ("class", "id", "role") for x in re.split("[^a-z]+", (values.get(key) or "").lower()) if x}
-        self.open.append((tag, self.add([f"tag {tag}", *sorted(names)], None, values.get(MARK))))
+        self.push(tag, self.add([f"tag {tag}", *sorted(names)], None, values.get(MARK)))
         self.hidden += tag in HIDDEN
 
+    def push(self, tag: str, node: int) -> None:
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, node))
+
+    def innermost(self, tags: tuple[str, ...] | list[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
     def pop(self, tags: list[str], holders: tuple[str, ...] = ()) -> None:
         """End the innermost open element of these tags with all that it holds."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
-                del self.open[at:]
-                return
-            if self.open[at][0] in holders:
-                return
+        at = self.innermost(tags)
+        if at > self.innermost(holders):
+            for tag, _ in self.open[at:]:
+                self.places[tag].pop()
+                self.hidden -= tag in HIDDEN
+            del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -109,7 +116,7 @@ class Page(HTMLParser):
             self.pop(["head"])
         if not self.hidden:
             self.run.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.places.get("a"):
                 self.linked += len(data.strip())
 
 

@@ -56,13 +56,24 @@ BLOCKS = [
     "<h1>{t}</h1><p>{t}</p><h2>Later</h2><ul><li>{t}</li><li>Two boats</li></ul><blockquote><p>{t}</p></blockquote>",
     "<h2>{t}</h2><p>{t}</p><pre>{t}</pre><table><tr><th>Boat</th><td>{t}</td></tr></table><p>{t}</p>",
 ]
+# Pages without telling tags or names.  {n} becomes a name that no other page has, as generated style sheets do.
+PLAIN = [
+    "<body data-main='1'>{b}</body>",
+    "<body data-main='1'><div>{b}</div></body>",
+    f"<body><div class='{{n}}a'>{MENU}</div><div class='{{n}}b' data-main='1'>{{b}}</div><div class='{{n}}c'>{MENU}</div></body>",
+    f"<body><div id='{{n}}a'><div class='{{n}}b'>{MENU}</div><div class='{{n}}c' data-main='1'><div>{{b}}</div></div></div>"
+    "<div class='{n}d'><a href='/'>The Post</a></div></body>",
+]
 
 
 def labelled_pages() -> list[str]:
-    """Every main layout with each kind of block and text, each time between other parts."""
+    """Every main layout with each kind of block and text, each time between other parts, and pages without known names."""
     out = []
     for number, (main, blocks, text) in enumerate(product(MAIN, BLOCKS, (SHORT, HEADING, LINE, LONG, LIST))):
         parts = [BEFORE[(number + i) % len(BEFORE)] for i in (0, 3)] + [main.replace("{b}", blocks)] \
             + [AFTER[(number + i) % len(AFTER)] for i in (0, 2)]
         out.append(f"<html><body>{''.join(parts)}</body></html>".replace("{t}", text))
+    for number, (page, blocks, text) in enumerate(product(PLAIN, BLOCKS, (LINE, LONG))):
+        name = "".join(chr(ord("a") + number // 26 ** i % 26) for i in (2, 1, 0))
+        out.append(f"<html>{page}</html>".replace("{b}", blocks).replace("{t}", text).replace("{n}", f"z{name}q"))
     return out

@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 
 from panelcast.llm.html_text import ContentModel, Page, extract_text
 from panelcast.llm.labelled_pages import labelled_pages
@@ -50,3 +51,24 @@ def test_marginals_equal_a_sum_over_all_labellings():
         total += chance
         ones = [a + chance * y for a, y in zip(ones, labels)]
     assert all(abs(a / total - b) < 1e-9 for a, b in zip(ones, model.marginals(page)))
+
+
+def test_pages_without_known_names():
+    # Invented pages: bare elements, generated class names and Spanish ones.
+    text = ["Un puerto tras la tormenta", "Los barcos volvieron antes del mediodía y nadie resultó herido.", "Las cuadrillas trabajaron. " * 9]
+    body = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*text)
+    menu = "<ul><li><a href=/>Inicio</a></li><li><a href=/n>Noticias</a></li><li><a href=/d>Deportes</a></li></ul>"
+    model = ContentModel(labelled_pages())
+    for page in (f"<body>{body}</body>", f"<body><div class='css-1x2 kjh'>{menu}</div><div class='css-9z sdf'>{body}</div></body>",
+                 f"<body><div class=barra>{menu}</div><div class=contenido><div class=articulo>{body}</div></div></body>"):
+        assert model.text(f"<html>{page}</html>").split("\n") == [x.strip() for x in text]
+
+
+def test_time_grows_with_the_page_alone():
+    def seconds(page):
+        start = time.process_time()
+        Page(page)
+        return time.process_time() - start
+
+    for tag in ("<div>", "<b>", "<table><p>"):
+        assert seconds(f"{tag}x" * 32_000) < 30 * seconds(f"{tag}x" * 4_000)
