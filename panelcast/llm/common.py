@@ -37,6 +37,12 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"))
 
 
+def renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for the name of every column but ``doc_id`` and ``text``, so that none can clash with an
+    operator's own columns; ``toDF(*docs.columns)`` gives the names back."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)])
+
+
 def map_arrow(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
     """``mapInArrow`` whose function may use this package on the workers."""

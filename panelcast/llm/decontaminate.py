@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from panelcast.llm.common import map_arrow, read_corpus_table
+from panelcast.llm.common import map_arrow, read_corpus_table, renamed, stored
 from panelcast.session import ship_package
 
 # Words are runs of a-z, 0-9 and all characters beyond ASCII, after lower-casing A-Z.
@@ -77,16 +77,15 @@ class Windows:
         return len(ids), hit, items
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[str, str]]]:
-    """The items in lists of bounded size, each small enough to send to every worker."""
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+    """The items in lists of bounded size, one at a time, each small enough to send to every worker."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.coalesce("text", F.lit("")).alias("text")).dropDuplicates()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // PASS_BYTES) + 1
-    if parts == 1:
-        return [[tuple(row) for row in items.collect()]]
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [[tuple(row) for row in items.filter(part == n).collect()] for n in range(parts)]
+    for n in range(parts):
+        yield [tuple(row) for row in (items.filter(part == n) if parts > 1 else items).collect()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -99,6 +98,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     out = docs.drop("_found")
     for n, items in enumerate(_passes(benchmark)):
+        if n:
+            # Each pass is a job of its own, so that no worker holds the windows of two.
+            out = stored(out, "contamination")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(Windows(items, window))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared, later=n > 0) -> Iterator[pa.RecordBatch]:
@@ -149,12 +152,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, spans: bool = False) ->
 
     Returns the columns of ``docs``; texts without hits stay as they are.
     """
-    found = find_contamination(docs, benchmark)
+    found = find_contamination(renamed(docs), benchmark)
     if not spans:
-        return found.filter(~is_contaminated()).drop("_found")
+        return found.filter(~is_contaminated()).drop("_found").toDF(*docs.columns)
     ship_package(docs.sparkSession)
     cut = F.udf(lambda text, hits: cut_words(text, hits), "string")
-    return found.withColumn("text", cut("text", "_found.hits")).drop("_found")
+    return found.withColumn("text", cut("text", "_found.hits")).drop("_found").toDF(*docs.columns)
 
 
 def corpus_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Remove passages of several lines that occur more than once in a corpus.
 
-Chunks are content-defined, so text inserted before a passage does not shift them: one chunk runs from each line to the
+A chunk starts at every line, so text inserted before a passage does not shift its chunks: one runs from each line to the
 first line that fills it, and one back from each line likewise.  A chunk is full when it has more than ``MIN_WORDS``
 words.  Any repeated run of full lines that is longer than that is therefore covered by chunks that repeat too.
 Chunks that share a rolling hash over line hashes are compared byte by byte; of each text the first in ``doc_id`` order
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_corpus_table, stored
+from panelcast.llm.common import read_corpus_table, renamed, stored
 
 MIN_WORDS = 50
 
@@ -79,7 +79,8 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     A text that only repeats others becomes empty; null texts stay null.  Repeated lines in shorter passages stay.
     """
-    return _without_repeats(docs, min_words).select(*docs.columns)
+    plain = renamed(docs)
+    return _without_repeats(plain, min_words).select(*plain.columns).toDF(*docs.columns)
 
 
 def _without_repeats(docs: DataFrame, min_words: int) -> DataFrame:

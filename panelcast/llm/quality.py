@@ -1,8 +1,8 @@
 """A quality classifier on random-indexing word vectors.
 
-Every word has a fixed sparse random vector; its context vector is the sum of those of its neighbours in labelled
-texts.  A document is the mean of its words' context vectors, which a network of two layers turns into a probability,
-with a temperature that makes its confidence match held-back rows.
+Every word has a fixed sparse random vector; its context vector is the sum of those of its neighbours in all
+texts of the corpus.  A document is the mean of its words' context vectors, which a network of two layers turns into a
+probability, with a temperature that makes its confidence match held-back rows.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import held_out, map_arrow, read_corpus_table
+from panelcast.llm.common import held_out, map_arrow, read_corpus_table, texts
 from panelcast.llm.labelled import FIT_ROWS, labelled_features, labelled_texts, score_texts
 from panelcast.llm.trees import sigmoid
 
@@ -26,7 +25,8 @@ TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 VECTORS = 1 << 14
 SIZE = 32
 NEIGHBOURS = 2
-SLICES = 8
+# Words whose neighbours are summed at once.
+STRETCH = 1 << 17
 KNOWN_WORDS = 300_000
 # Words in capitals, and a word that repeats the one before it, each count as one special word.
 CAPITALS, REPEAT = 0, 1
@@ -58,30 +58,44 @@ def random_vectors() -> np.ndarray:
     return out
 
 
-def context_vectors(labelled: DataFrame) -> np.ndarray:
-    """Context vectors of unit length (or 0 for words not met), summed over all the texts by Spark."""
+def add_contexts(total: np.ndarray, ids: np.ndarray, fixed: np.ndarray) -> None:
+    """Add the random vectors of each word's neighbours to the word's row; word ``VECTORS`` parts texts."""
+    apart = np.full(NEIGHBOURS, VECTORS)
+    ids = np.concatenate([apart, ids, apart])
+    for first in range(NEIGHBOURS, len(ids) - NEIGHBOURS, STRETCH):
+        last = min(first + STRETCH, len(ids) - NEIGHBOURS)
+        around = sum(fixed[ids[first + gap:last + gap]] for gap in range(-NEIGHBOURS, NEIGHBOURS + 1) if gap)
+        for k in range(SIZE):
+            total[:, k] += np.bincount(ids[first:last], around[:, k], VECTORS + 1)
+
+
+def context_vectors(docs: DataFrame) -> np.ndarray:
+    """Context vectors of unit length (or 0 for words not met), summed over all texts by Spark."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, fixed, total = Words(), random_vectors(), np.zeros((VECTORS, SIZE), np.float64)
+        words, total = Words(), np.zeros((VECTORS + 1, SIZE))
+        fixed, apart = np.vstack([random_vectors(), np.zeros(SIZE, np.float32)]), np.full(NEIGHBOURS, VECTORS)
+        held, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                ids = words.of(text.as_py())
-                for gap in range(1, NEIGHBOURS + 1):
-                    for own, other in ((ids[gap:], ids[:-gap]), (ids[:-gap], ids[gap:])):
-                        np.add.at(total, own, fixed[other])
-        parts = [part.tobytes() for part in np.split(total, SLICES)]
-        yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "sums"])
-
-    def added(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.float64) for part in group["sums"])
-        return pd.DataFrame({"slice": group["slice"][:1], "sums": [total.tobytes()]})
-
-    parts = map_arrow(labelled.select("text"), sums, "slice int, sums binary").groupBy("slice") \
-        .applyInPandas(added, "slice int, sums binary").orderBy("slice").collect()
-    total = np.frombuffer(b"".join(bytes(row.sums) for row in parts), np.float64).reshape(-1, SIZE)
-    if not len(total):
-        return np.zeros((VECTORS, SIZE), np.float32)
-    return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+                held += [words.of(text.as_py()), apart]
+                size += len(held[-2])
+                if size >= STRETCH:
+                    add_contexts(total, np.concatenate(held), fixed)
+                    held, size = [], 0
+        if held:
+            add_contexts(total, np.concatenate(held), fixed)
+        met = np.flatnonzero(total[:VECTORS].any(axis=1))
+        yield pa.record_batch([pa.array(met, pa.int64()), *(pa.array(total[met, k].astype(np.int64)) for k in range(SIZE))],
+                              ["word", *(f"v{k}" for k in range(SIZE))])
+
+    columns = [f"v{k}" for k in range(SIZE)]
+    parts = map_arrow(texts(docs).select("text"), sums, "word long, " + ", ".join(f"{c} long" for c in columns))
+    found = parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    out = np.zeros((VECTORS, SIZE), np.float32)
+    total = found[columns].to_numpy(float)
+    out[found["word"].to_numpy(int)] = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
+    return out
 
 
 class Network:
@@ -128,13 +142,13 @@ class Network:
         return (inner @ self.weights[2] + self.weights[3]) / self.temperature
 
 
-def fit_quality(labelled: DataFrame) -> Callable[[list[str]], np.ndarray]:
-    """A function from texts to the probability that each is good.
+def fit_quality(docs: DataFrame, labelled: DataFrame) -> Callable[[list[str]], np.ndarray]:
+    """A function from texts to the probability that each is good; word vectors come from all ``docs``.
 
     ``labelled`` holds ``doc_id``, ``text`` and ``label`` (1: good).  Texts without words have the mean vector 0;
     without labelled rows every score is 0.5.
     """
-    vectors, words = context_vectors(labelled), Words()
+    vectors, words = context_vectors(docs), Words()
     shared = labelled.sparkSession.sparkContext.broadcast(vectors)
 
     def pooled(text: str) -> np.ndarray:
@@ -148,12 +162,12 @@ def fit_quality(labelled: DataFrame) -> Callable[[list[str]], np.ndarray]:
 
 def quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of every whole text; null texts count as empty ones."""
-    return score_texts(docs, fit_quality(labelled))
+    return score_texts(docs, fit_quality(docs, labelled))
 
 
 def keep_good(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
-    score = fit_quality(labelled)
+    score = fit_quality(docs, labelled)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

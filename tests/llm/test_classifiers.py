@@ -1,9 +1,11 @@
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import quality as quality_module
 from panelcast.llm.common import held_out, read_corpus_table
 from panelcast.llm.labelled import labelled_texts
 from panelcast.llm.quality import corpus_quality, keep_good, quality
@@ -44,11 +46,27 @@ def test_statistics_equal_a_plain_count():
         assert statistics(text)[:5].tolist() == wanted
 
 
-@pytest.mark.parametrize("query, label", [(corpus_quality, "quality"), (corpus_toxicity, "toxic")])
-def test_held_out_documents(spark, sf_mid, query, label):
-    labels = read_corpus_table(spark, sf_mid, "labels")
-    rows = query(spark, sf_mid).join(labels, "doc_id").filter("held_out").select("predicted", label).collect()
-    assert np.mean([row[0] == row[1] for row in rows]) > 0.85
+@pytest.mark.parametrize("query, label, rarer", [(corpus_quality, "quality", 0), (corpus_toxicity, "toxic", 1)])
+def test_held_out_documents(spark, query, label, rarer):
+    # The smaller tables hold out a dozen toxic documents only.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = read_corpus_table(spark, folder, "labels")
+    rows = query(spark, folder).join(labels, "doc_id").filter("held_out").select("predicted", label).collect()
+    told, true = ({i for i, row in enumerate(rows) if row[k] == rarer} for k in (0, 1))
+    assert len(told & true) > 0.85 * len(true) > 0 and len(told & true) > 0.85 * len(told)
+
+
+def test_contexts_equal_a_plain_sum(monkeypatch):
+    monkeypatch.setattr(quality_module, "STRETCH", 7)
+    pick, fixed = np.random.default_rng(3), np.vstack([quality_module.random_vectors(), np.zeros(quality_module.SIZE)])
+    for n in (0, 1, 2, 7, 30):
+        ids = pick.integers(0, 5, n)
+        total, wanted = (np.zeros((quality_module.VECTORS + 1, quality_module.SIZE)) for _ in range(2))
+        quality_module.add_contexts(total, ids, fixed)
+        for i in range(n):
+            for j in range(max(0, i - 2), min(n, i + 3)):
+                wanted[ids[i]] += fixed[ids[j]] * (i != j)
+        assert (total[:-1] == wanted[:-1]).all()
 
 
 def test_rules_on_held_out_documents(spark, sf_mid):

@@ -46,6 +46,9 @@ def test_removal(spark, docs, no_docs, corpus, benchmark):
            and 0 < 20 * len(brute(t, benchmark)[1]) >= brute(t, benchmark)[0]}
     assert left.columns == docs.columns and bad
     assert {row.doc_id for row in left.collect()} == set(range(len(corpus))) - bad
+    clash = docs.withColumn("_found", docs.lang)
+    assert {tuple(row) for row in decontaminate(clash, table).select("doc_id", "_found").collect()} == \
+        {(row.doc_id, "en") for row in left.collect()}
     cut = {row.doc_id: row.text for row in decontaminate(docs, table, spans=True).collect()}
     assert len(cut) == len(corpus) and all(not brute(cut[i], benchmark)[1] for i in bad)
     assert decontaminate(no_docs, table).count() == 0

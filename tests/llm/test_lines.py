@@ -49,7 +49,7 @@ def corpus_lines():
 def test_equals_brute_force(spark):
     rows = corpus_lines()
     docs = spark.createDataFrame([(k, t, "x", 1, 2) for k, t in rows],
-                                 "doc_id long, text string, hash string, line int, first int").repartition(4)
+                                 "doc_id long, text string, hash string, repeats int, _key int").repartition(4)
     wanted = brute(rows)
     assert any(len(lines) > 1 for lines in wanted.values())
     found = dedup_lines(docs)
