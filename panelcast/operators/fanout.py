@@ -19,6 +19,7 @@ import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from panelcast.session import ship_package
 from panelcast.sources.tables import append_rows, materialize, read_written
 
-# A provider takes one request (a dict of the request row) and returns (status, body).
-Provider = Callable[[dict], tuple[int, str]]
+# A provider takes one request (a dict of the request row and the number of the ``attempt``) and returns (status, body), or
+# (status, body, time) if it was answered at another time than now.
+Provider = Callable[[dict], tuple]
 
 REPLY_SCHEMA = ("reply_id BIGINT, request_id BIGINT, symbol STRING, attempt INT, status INT, fetched_at TIMESTAMP, body STRING, "
                 "request STRING")
@@ -53,14 +55,16 @@ def linear_backoff(step: float) -> Callable[[int], float]:
 
 def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: Callable[[int], float],
              stop_on_rate_limit: bool = False, retry_if: Callable[[int, str], bool] | None = None,
-             sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None) -> DataFrame:
+             sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None,
+             stop_on_failure: bool = True) -> DataFrame:
     """Call ``provider`` for every request row; one output row per attempt.
 
     ``requests`` must have ``request_id`` (the call order within a run) and
     ``symbol`` (the run: a stop ends the rest of that symbol's requests); all
     its columns are passed to the provider.  ``retry_if(status, body)`` decides
     whether an answer is a failure worth retrying (default: status other than 200).
-    ``concurrency`` is the number of tasks that call at once (default: the cluster's task slots).
+    ``concurrency`` is the number of tasks that call at once (default: the cluster's task slots).  Without
+    ``stop_on_failure`` a failed request does not end its symbol's run.  List columns of a request are not saved with it.
     """
     retry_if = retry_if or (lambda status, body: status != 200)
     columns = requests.columns
@@ -77,24 +81,26 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
                 if limited or symbol in stopped:
                     continue
                 payload = {c: request[c] for c in columns}
+                shown = str({c: value for c, value in payload.items() if not isinstance(value, (list, np.ndarray))})
                 for attempt in range(1, max_attempts + 1):
                     try:
-                        status, body = provider(payload)
+                        status, body, *when = provider(payload | {"attempt": attempt})
                     except Exception as exc:  # a transport error counts as a failed attempt
-                        status, body = 599, f"{type(exc).__name__}: {exc}"
+                        status, body, when = 599, f"{type(exc).__name__}: {exc}", []
                     reply_id += 1
                     out.append({"reply_id": reply_id, "request_id": request["request_id"], "symbol": symbol, "attempt": attempt,
-                                "status": int(status), "fetched_at": dt.datetime.now(dt.timezone.utc),
-                                "body": body, "request": str(payload)})
+                                "status": int(status),
+                                "fetched_at": when[0] if when else dt.datetime.now(dt.timezone.utc),
+                                "body": body, "request": shown})
                     if status == 429 and stop_on_rate_limit:
                         limited = True
                         break
                     if not retry_if(status, body):
                         break
-                    if attempt == max_attempts:
-                        stopped.add(symbol)
-                    else:
+                    if attempt < max_attempts:
                         sleep(wait(attempt))
+                    elif stop_on_failure:
+                        stopped.add(symbol)
             if out:
                 yield pd.DataFrame(out)
 
@@ -105,7 +111,7 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
 
 def call_saved(requests: DataFrame, provider: Provider, path: str, max_attempts: int, wait: Callable[[int], float],
                group: int = 20, stop_on_rate_limit: bool = False,
-               retry_if: Callable[[int, str], bool] | None = None, **options) -> DataFrame:
+               retry_if: Callable[[int, str], bool] | None = None, stop_on_failure: bool = True, **options) -> DataFrame:
     """:func:`call_all` whose replies are saved to the table at ``path`` while the calls go on; returns that table.
 
     Calls are made in rounds of at most ``group`` requests for each symbol, and each round's replies are added to the table
@@ -120,12 +126,13 @@ def call_saved(requests: DataFrame, provider: Provider, path: str, max_attempts:
         saved = read_written(spark, path, REPLY_SCHEMA)
         if stop_on_rate_limit and not saved.filter("status = 429").isEmpty():
             return saved
-        failed = saved.filter((F.col("attempt") == max_attempts) & retry("status", "body")).select("symbol").distinct()
+        failed = saved.filter(F.lit(stop_on_failure) & (F.col("attempt") == max_attempts) & retry("status", "body")).select("symbol").distinct()
         open_ = requests.join(saved.select("symbol", "request_id").distinct(), ["symbol", "request_id"], "left_anti") \
             .join(failed, "symbol", "left_anti")
         place = F.row_number().over(Window.partitionBy("symbol").orderBy("request_id"))
         now = open_.withColumn("_place", place).filter(F.col("_place") <= group).select(*requests.columns)
-        replies = call_all(now, provider, max_attempts, wait, stop_on_rate_limit, retry_if, **options)
+        replies = call_all(now, provider, max_attempts, wait, stop_on_rate_limit, retry_if, stop_on_failure=stop_on_failure,
+                           **options)
         if not append_rows(replies, path):
             return saved
 

@@ -220,3 +220,32 @@ def clean_epoch_news(records: DataFrame) -> DataFrame:
         "symbol", "id", "headline", F.timestamp_seconds("datetime").alias("published_at"))
     winner = F.min(F.struct("published_at", "headline", "symbol")).alias("w")
     return complete.groupBy("id").agg(winner).select("w.symbol", "id", "w.headline", "w.published_at")
+
+
+def story_key(link: Column) -> Column:
+    """A link without its query and fragment, in which two providers of one story can differ."""
+    return F.regexp_replace(link, r"(?s)[?#].*", "")
+
+
+def combine_providers(searched: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per (symbol, story) of the searched company news and a second provider's records.
+
+    ``searched`` has one row per link, as :func:`dedup_news` gives.  Records without headline or time drop out, and the
+    earliest per (symbol, id) counts.  A record without a link is a story of its own.  Title and source come from the
+    first searched article if there is one; the date is the earliest that either provider gives.
+    """
+    found = searched.filter(F.col("scope") == "company").select(
+        "symbol", story_key(F.col("link")).alias("story"), "date", F.lit(0).alias("feed"),
+        F.col("ingest_seq").alias("first"), F.col("position").cast("bigint").alias("second"), "title", "source")
+    complete = records.filter(F.col("headline").isNotNull() & F.col("datetime").isNotNull())
+    winner = F.min(F.struct("datetime", "headline", "url", "source")).alias("w")
+    fed = complete.groupBy(norm_symbol("related").alias("symbol"), "id").agg(winner).select("symbol", "id", "w.*")
+    fed = fed.select(
+        "symbol", F.when(F.col("url") != "", story_key(F.col("url"))).otherwise(F.concat(F.lit("id:"), "id")).alias("story"),
+        F.date_from_unix_date(F.floor(F.col("datetime") / 86_400).try_cast("int")).alias("date"), F.lit(1).alias("feed"),
+        F.col("datetime").alias("first"), F.col("id").alias("second"), F.col("headline").alias("title"), "source")
+    both = found.unionByName(fed).groupBy("symbol", "story").agg(
+        F.min("date").alias("date"), F.min(F.struct("feed", "first", "second", "title", "source")).alias("w"),
+        F.max("feed").alias("fed"))
+    providers = F.when(F.col("w.feed") == 1, "feed").when(F.col("fed") == 1, "both").otherwise("search")
+    return both.select("symbol", "story", "date", "w.title", "w.source", providers.alias("providers"))

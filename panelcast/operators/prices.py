@@ -43,6 +43,11 @@ def first_delivery(bars: DataFrame) -> DataFrame:
     Differing rows of that pull are broken by the least (Close, Open, High,
     Low, Volume), nulls first.  Values are copied as delivered.
     """
+    return dated_delivery(bars).drop("load_date")
+
+
+def dated_delivery(bars: DataFrame) -> DataFrame:
+    """:func:`first_delivery` with the UTC date on which each bar was fetched."""
     winner = F.min(F.struct("fetched_at", "pull_id", "Close", "Open", "High", "Low", "Volume")).alias("w")
     return bars.groupBy("symbol", "date").agg(winner).select(
         "symbol",
@@ -52,6 +57,7 @@ def first_delivery(bars: DataFrame) -> DataFrame:
         F.col("w.Low").alias("low"),
         F.col("w.Close").alias("close"),
         F.col("w.Volume").alias("volume"),
+        utc_date("w.fetched_at").alias("load_date"),
     )
 
 

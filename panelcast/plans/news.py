@@ -55,6 +55,11 @@ def news_one_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.one_per_day(parse_news_responses(spark, data_dir))
 
 
+def combine_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company news of the search and of a second provider, each story once, with the providers that had it."""
+    return news.combine_providers(news_table(spark, data_dir), read_raw(spark, data_dir, "headlines"))
+
+
 def _resume(spark: SparkSession, data_dir: str, news_start) -> DataFrame:
     groups = news.search_groups(read_raw(spark, data_dir, "search_terms"))
     return news.resume_days(groups, news_table(spark, data_dir), as_date(news_start))

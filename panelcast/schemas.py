@@ -34,6 +34,13 @@ RAW_TABLES = {
     ),
     "run_metrics": "run_id STRING, key STRING, value DOUBLE, step BIGINT, logged_at TIMESTAMP",
     "model_versions": "name STRING, version INT, run_id STRING, stage STRING, created_at TIMESTAMP",
+    "price_replies": (
+        "download_id BIGINT, symbol STRING, kind STRING, start_date DATE, attempt INT, replied_at TIMESTAMP, body STRING"
+    ),
+    "headlines": (
+        "id BIGINT, related STRING, category STRING, datetime BIGINT, headline STRING, source STRING, summary STRING, "
+        "url STRING, image STRING"
+    ),
     "alias_events": "event_seq BIGINT, name STRING, alias STRING, version INT, set_at TIMESTAMP",
     "forecasts": (
         "run_id STRING, name STRING, version INT, symbol STRING, date DATE, target STRING, "
