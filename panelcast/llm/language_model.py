@@ -2,13 +2,14 @@
 
 Each word is a context with a restaurant of its own, in which the words that follow it are customers; all contexts share
 one parent restaurant, whose own parent is the uniform distribution.  Tables of a restaurant are customers of its parent.
-Gibbs sweeps draw how many tables each dish has, given everything else, starting from a table for every customer.
-Probabilities average over several draws.
+Gibbs sweeps draw how many tables each dish has, given everything else, starting from a guess by the counts.  Every
+sweep leaves one whole seating, and a word's probability is the average of those that the last seatings predict.
 
 Counts are never joined token by token.  Documents are packed into blocks; a block lists its distinct words and word
-pairs with their counts, sorted by hash, and cuts the lists into parts by the leading bits of the hash.  All blocks'
-lists for one part are summed together and every block gets the sums back in its own order.  A frequent word is one entry
-in each block's list, so no part holds more than its share.
+pairs with their counts, sorted by hash, and cuts the lists into parts by the leading bits of the hash.  Blocks are
+grouped into cohorts: a cohort first sums its own lists for wide parts, then all cohorts' lists for narrow parts are summed
+together, and the sums go back the same way to every block in its own order.  With n blocks, a block so sends about the
+square root of n rows instead of n.  A frequent word is one entry in each list, so no part holds more than its share.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ BLOCK_TOKENS = 1_000_000
 #: Discount and strength of the context restaurants, then of their shared parent.
 DISCOUNT, STRENGTH = 0.8, 2.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
-SWEEPS, DRAWS = 2, 4
+#: Gibbs sweeps, and of how many of the last seatings the predictions are averaged.
+SWEEPS, KEPT = 3, 2
 #: Up to so many customers the number of tables is drawn from its exact distribution, above that from one with the same
 #: mean and variance.
 EXACT = 48
@@ -40,7 +42,9 @@ EXACT = 48
 GRID, STEPS = 0.1, 4
 SIZES = np.log(EXACT) + GRID * np.arange(250)
 PULLS = GRID * np.arange(-120, 300)
-PACKED = "block long, part int, keys binary, amounts binary"
+PACKED = "cohort int, part int, block long, keys binary, amounts binary"
+MERGED = "cohort int, part int, blocks array<long>, places array<binary>, keys array<binary>, amounts array<binary>"
+SUMMED = "cohort int, part int, narrow int, sums binary, first binary, total array<double>"
 RETURNED = "block long, part int, sums binary, first binary, total array<double>"
 
 
@@ -113,36 +117,85 @@ class Block:
         return np.unique(key ^ key >> np.uint64(32), return_index=True, return_inverse=True)
 
     def packed(self, keys: np.ndarray, amounts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-        """Rows of ``PACKED``, one for each part; ``amounts`` has a row for each key."""
-        cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1, 1 << bits, dtype=np.uint64))
+        """Rows of ``PACKED``, one for each wide part; ``amounts`` has a row for each key."""
+        cohort, cuts = ((self.number >> 32) + self.number) % (1 << bits // 2), places_of_parts(keys, bits // 2)
         for part, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(amounts, cuts))):
-            yield pa.record_batch([pa.array([self.number]), pa.array([part], pa.int32()),
+            yield pa.record_batch([pa.array([cohort], pa.int32()), pa.array([part], pa.int32()), pa.array([self.number]),
                                    pa.array([squeezed(np.diff(k, prepend=np.uint64(0)))]),
                                    pa.array([squeezed(a.astype(float).T)])],
-                                  ["block", "part", "keys", "amounts"])
+                                  ["cohort", "part", "block", "keys", "amounts"])
 
 
-def summed(packed: DataFrame, width: int, finish: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """For each block and part the sums over all blocks of the amounts of its keys, as ``finish(keys, sums)`` leaves
-    them; ``first`` marks the keys for which no other block is marked.  ``total`` adds up the results of all keys of a
-    part, in one row for each part."""
+def places_of_parts(keys: np.ndarray, bits: int, within: int = 0, part: int = 0) -> np.ndarray:
+    """Where sorted keys must be cut into parts by their leading ``bits``; all keys lie in ``part`` by the first ``within``."""
+    narrow = bits - within
+    starts = np.arange(1, 1 << narrow, dtype=np.uint64) + np.uint64(part << narrow)
+    return np.searchsorted(keys >> np.uint64(64 - bits), starts)
 
-    def work(group: pd.DataFrame) -> pd.DataFrame:
+
+class Union:
+    """Sorted lists of keys with amounts, as one list of the distinct keys and their sums."""
+
+    def __init__(self, keys: pd.Series, amounts: pd.Series, width: int):
+        lists = [np.cumsum(unsqueezed(x, np.uint64)) for x in keys]
+        values = np.concatenate([unsqueezed(x, float).reshape(width, -1).T for x in amounts])
+        self.keys, self.first, self.which = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        self.sums = np.stack([np.bincount(self.which, column, len(self.keys)) for column in values.T], axis=1)
+        self.cuts = np.cumsum([len(x) for x in lists])[:-1]
+
+
+def summed(packed: DataFrame, bits: int, width: int, results: int,
+           finish: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """For each block and wide part the sums over all blocks of the amounts of its keys, as ``finish(keys, sums)`` leaves
+    them in ``results`` columns; ``first`` marks the keys for which no other block is marked.  ``total`` adds up the results
+    of all keys, spread over some of the rows."""
+    wide, narrow = bits // 2, bits - bits // 2
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
-        keys = [np.cumsum(unsqueezed(x, np.uint64)) for x in group["keys"]]
-        amounts = np.concatenate([unsqueezed(x, float).reshape(width, -1).T for x in group["amounts"]])
-        own, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        result = finish(own, np.stack([np.bincount(which, column, len(own)) for column in amounts.T], axis=1))
-        mark = np.zeros(len(which), bool)
-        mark[first] = True
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        cohort, part = int(group["cohort"].iloc[0]), int(group["part"].iloc[0])
+        union = Union(group["keys"], group["amounts"], width)
+        cuts = places_of_parts(union.keys, bits, wide, part)
         return pd.DataFrame({
-            "block": group["block"].to_numpy(), "part": group["part"].to_numpy(),
-            "sums": [squeezed(x.T) for x in np.split(result[which], cuts)],
-            "first": [squeezed(x) for x in np.split(mark, cuts)],
+            "cohort": [cohort], "part": [part], "blocks": [group["block"].tolist()],
+            "places": [[squeezed(np.diff(x, prepend=0).astype(np.int32)) for x in np.split(union.which, union.cuts)]],
+            "keys": [[squeezed(np.diff(x, prepend=np.uint64(0))) for x in np.split(union.keys, cuts)]],
+            "amounts": [[squeezed(x.T) for x in np.split(union.sums, cuts)]]})
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("cohort")
+        union = Union(group["keys"], group["amounts"], width)
+        result, mark = finish(union.keys, union.sums), np.zeros(len(union.which), bool)
+        mark[union.first] = True
+        return pd.DataFrame({
+            "cohort": group["cohort"].to_numpy(), "part": group["narrow"].to_numpy() >> narrow,
+            "narrow": group["narrow"].to_numpy(),
+            "sums": [squeezed(x.T) for x in np.split(result[union.which], union.cuts)],
+            "first": [squeezed(x) for x in np.split(mark, union.cuts)],
             "total": [result.sum(axis=0).tolist(), *[None] * (len(group) - 1)]})
 
-    return stored(packed.groupBy("part").applyInPandas(work, RETURNED), "sums")
+    def hand_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                sums, first = returned(row, "found", results)
+                total = np.sum([x["total"] for x in row["found"] if x["total"]] or [[0.0] * results], axis=0).tolist()
+                for block, places in zip(row["blocks"], row["places"]):
+                    own = np.cumsum(unsqueezed(places, np.int32))
+                    yield pa.record_batch(
+                        [pa.array([block]), pa.array([row["part"]], pa.int32()), pa.array([squeezed(sums[own].T)]),
+                         pa.array([squeezed(first[own])]), pa.array([total], pa.list_(pa.float64()))],
+                        ["block", "part", "sums", "first", "total"])
+                    # A key marked for one block of the cohort is not marked for the next.
+                    first[own], total = False, None
+
+    merged = stored(packed.groupBy("cohort", "part").applyInPandas(merge, MERGED), "merged")
+    lists = merged.select("cohort", "part", F.posexplode(F.arrays_zip("keys", "amounts")).alias("at", "x")) \
+        .select("cohort", (F.shiftleft("part", narrow) + F.col("at")).alias("narrow"), "x.keys", "x.amounts")
+    found = lists.groupBy("narrow").applyInPandas(add_up, SUMMED).groupBy("cohort", "part") \
+        .agg(F.sort_array(F.collect_list(F.struct("narrow", "sums", "first", "total"))).alias("found"))
+    return stored(map_arrow(merged.select("cohort", "part", "blocks", "places").join(found, ["cohort", "part"]), hand_back,
+                            RETURNED), "sums")
 
 
 def totals(sums: DataFrame, width: int) -> list[float]:
@@ -215,7 +268,7 @@ def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
 
 
 def draw_many(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, moments: np.ndarray, salt: int) -> np.ndarray:
-    """Mean over draws for dishes with more than ``EXACT`` customers, by the exact distribution's mean and variance."""
+    """Tables of dishes with more than ``EXACT`` customers, by the exact distribution's mean and variance."""
     size, force = (np.log(customers) - SIZES[0]) / GRID, (np.log(pull) - PULLS[0]) / GRID
     i, j = (np.clip(x.astype(int), 0, n - 2) for x, n in ((size, len(SIZES)), (force, len(PULLS))))
     x, y = size - i, force - j
@@ -230,23 +283,20 @@ def draw_many(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, moments
     a = np.where(np.abs(a) < 1e-6, 1e-6, a)
     b = mean[few] * (1 - a) - a
     none = np.exp((a + b) / a * np.log1p(-a))
-    total = np.zeros(len(customers))
-    for draw in range(DRAWS):
-        u = uniform(keys, salt * DRAWS + draw)
-        angle = 2 * np.pi * uniform(~keys, salt * DRAWS + draw)
-        drawn = np.rint(mean + np.sqrt(-2 * variance * np.log1p(-u)) * np.cos(angle))
-        drawn[few], left, chance, rest, n = 0, np.arange(len(few)), none, u[few] - none, 0
-        while len(left := left[keep := (rest >= 0) & (chance > 1e-18)]):
-            n += 1
-            chance = chance[keep] * np.maximum(a[left] + b[left] / n, 0)
-            rest = rest[keep] - chance
-            drawn[few[left]] = n
-        total += np.clip(drawn, 0, customers - 1)
-    return 1 + np.where(share < 0, total / DRAWS, customers - 1 - total / DRAWS)
+    u = uniform(keys, salt)
+    drawn = np.rint(mean + np.sqrt(-2 * variance * np.log1p(-u)) * np.cos(2 * np.pi * uniform(~keys, salt)))
+    drawn[few], left, chance, rest, n = 0, np.arange(len(few)), none, u[few] - none, 0
+    while len(left := left[keep := (rest >= 0) & (chance > 1e-18)]):
+        n += 1
+        chance = chance[keep] * np.maximum(a[left] + b[left] / n, 0)
+        rest = rest[keep] - chance
+        drawn[few[left]] = n
+    drawn = np.clip(drawn, 0, customers - 1)
+    return 1 + np.where(share < 0, drawn, customers - 1 - drawn)
 
 
 def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, seating: Seating, salt: int) -> np.ndarray:
-    """Mean over draws of a dish's number of tables.
+    """A draw of each dish's number of tables.
 
     ``pull`` is the weight of opening a table.  Random numbers come from the dish's key, so that all blocks draw alike.
     """
@@ -259,10 +309,7 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, keys: np.ndarray, seati
             odds = seating.ways[c, 1: c + 1] + np.log(pull[some])[:, None] * np.arange(1, c + 1)
             steps = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
             steps /= steps[:, -1:]
-            seated = np.zeros(len(some))
-            for draw in range(DRAWS):
-                seated += 1 + (steps[:, :-1] < uniform(keys[some], salt * DRAWS + draw)[:, None]).sum(axis=1)
-            out[some] = seated / DRAWS
+            out[some] = 1 + (steps[:, :-1] < uniform(keys[some], salt)[:, None]).sum(axis=1)
     many = np.flatnonzero(customers > EXACT)
     for some in np.array_split(many, len(many) // 20_000 + 1):
         out[some] = draw_many(customers[some], pull[some], keys[some], seating.moments, salt)
@@ -290,7 +337,14 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
     buckets = max(4, min(4096, packed.rdd.getNumPartitions()))
     packed.write.bucketBy(buckets, "block") \
         .option("path", scratch_path(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
-    blocks = spark.table(name)
+    try:
+        return score_blocks(spark.table(name), buckets)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def score_blocks(blocks: DataFrame, buckets: int) -> DataFrame:
+    """:func:`score_corpus` for packed documents in a table with ``buckets`` buckets by block."""
     bits = max(2, blocks.count().bit_length())
 
     def each(extra: dict[str, DataFrame], work: Callable[[dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -317,53 +371,54 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
         keys, _, which = block.pair()
         yield from block.packed(keys, np.bincount(which[block.learned], minlength=len(keys))[:, None], bits)
 
-    words = summed(each({}, count_words, PACKED), 1, lambda keys, sums: np.hstack([sums, sums > 0]))
-    pairs = summed(each({}, count_pairs, PACKED), 1, lambda keys, sums: sums)
-    tokens, vocabulary = totals(words, 2)
+    words = summed(each({}, count_words, PACKED), bits, 1, 3,
+                   lambda keys, sums: np.hstack([sums, sums > 0, sums ** DISCOUNT]))
+    pairs = summed(each({}, count_pairs, PACKED), bits, 1, 1, lambda keys, sums: sums)
+    tokens, vocabulary, guess = totals(words, 3)
     seating, parent_seating = table_chances(), table_chances(PARENT_DISCOUNT)
-    # Of each word: tables in its own restaurant, customers in the parent, and their tables there.
     start = PARENT_STRENGTH + PARENT_DISCOUNT * vocabulary
-    state, width, whole = words, 2, [tokens, tokens, vocabulary]
+    # The state after each sweep with its totals: for each word the tables in its own restaurant, its customers in the parent
+    # and their tables there.  At first the two former are a power of the word's count, as tables grow with customers.
+    states, whole = [words], [[guess, guess, vocabulary]]
 
-    def backing(own: np.ndarray, whole: list[float], context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    def backing(row: dict, name: str, sweep: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Weight of a new table for each pair: what its context leaves to the parent, times the parent's probability."""
-        opened, customers, tables = own.T if own.shape[1] == 3 else (own[:, 0], own[:, 0], own[:, 1])
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * whole[2]) / (vocabulary + 1)
-        parent = (customers - PARENT_DISCOUNT * tables + new) / (PARENT_STRENGTH + whole[1])
+        own, (_, guests, shared) = returned(row, name, 3)[0], whole[sweep]
+        opened, customers, tables = (own if sweep else own[:, [2, 2, 1]]).T
+        new = (PARENT_STRENGTH + PARENT_DISCOUNT * shared) / (vocabulary + 1)
+        parent = (customers - PARENT_DISCOUNT * tables + new) / (PARENT_STRENGTH + guests)
         return (STRENGTH + DISCOUNT * opened[context]) * parent[word]
 
     for sweep in range(SWEEPS):
-        before = {"words": words, "pairs": pairs, "before": state}
 
-        def seat(row: dict, sweep=sweep, width=width, whole=whole) -> Iterator[pa.RecordBatch]:
+        def seat(row: dict, sweep=sweep) -> Iterator[pa.RecordBatch]:
             block = Block(row)
             keys, at, _ = block.pair()
             met, first = returned(row, "pairs", 1)
             context, word = block.before[at], block.tokens[at]
-            pull = backing(returned(row, "state", width)[0], whole, context, word)
-            tables = draw_tables(met[:, 0], pull, keys, seating, sweep) * first
+            # Random numbers depend on the pair alone, so all blocks that have it draw alike; one of them counts it.
+            tables = draw_tables(met[:, 0], backing(row, "state", sweep, context, word), keys, seating, sweep) * first
             yield from block.packed(block.hashes, np.stack([np.bincount(x, tables, len(block.hashes))
                                                             for x in (context, word)], axis=1), bits)
 
         def seat_parent(keys: np.ndarray, sums: np.ndarray, sweep=sweep) -> np.ndarray:
-            guests = np.round(sums[:, 1])
             pull = np.full(len(keys), start / (vocabulary + 1))
-            tables = np.minimum(draw_tables(guests, pull, keys, parent_seating, SWEEPS + sweep), sums[:, 1])
-            return np.column_stack([sums, tables])
+            return np.column_stack([sums, draw_tables(sums[:, 1], pull, keys, parent_seating, SWEEPS + sweep)])
 
-        state = summed(each({"pairs": pairs, "state": state}, seat, PACKED), 2, seat_parent)
-        last, width, whole = (width, whole), 3, totals(state, 3)
+        states.append(summed(each({"pairs": pairs, "state": states[-1]}, seat, PACKED), bits, 2, 3, seat_parent))
+        whole.append(totals(states[-1], 3))
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:
         block = Block(row)
         keys, at, which = block.pair()
-        counts, met = returned(row, "words", 2)[0][:, 0], returned(row, "pairs", 1)[0][:, 0]
+        counts, met = returned(row, "words", 3)[0][:, 0], returned(row, "pairs", 1)[0][:, 0]
         context, word = block.before[at], block.tokens[at]
-        # The last sweep's draws come out again from the state that it began with.
-        pull = backing(returned(row, "before", last[0])[0], last[1], context, word)
-        tables = draw_tables(met, pull, keys, seating, SWEEPS - 1)
-        left = backing(returned(row, "state", 3)[0], whole, context, word)
-        chance = (met - DISCOUNT * tables + left) / (STRENGTH + counts[context])
+        chance, left = np.zeros(len(keys)), backing(row, f"state{SWEEPS - KEPT}", SWEEPS - KEPT, context, word)
+        for sweep in range(SWEEPS - KEPT, SWEEPS):
+            # A sweep's draws come out again from the state that it began with.
+            tables = draw_tables(met, left, keys, seating, sweep)
+            left = backing(row, f"state{sweep + 1}", sweep + 1, context, word)
+            chance += (met - DISCOUNT * tables + left) / (STRENGTH + counts[context]) / KEPT
         starts = np.cumsum(block.lengths) - block.lengths
         base = np.log10((counts + 1) / (tokens + vocabulary + 1))[block.tokens]
         sums = [np.add.reduceat(x, starts) for x in (
@@ -371,10 +426,10 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
         yield pa.record_batch([pa.array(block.doc_ids, pa.int64()), pa.array(block.train), pa.array(block.lengths),
                                *map(pa.array, sums)], ["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
 
-    found = stored(each(before | {"state": state}, score,
+    used = {f"state{i}": states[i] for i in range(SWEEPS - KEPT, SWEEPS + 1)}
+    found = stored(each({"words": words, "pairs": pairs} | used, score,
                         "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"),
                    "scores")
-    spark.sql(f"DROP TABLE {name}")
     return found.withColumn("train_tokens", F.lit(int(tokens)).cast("long")) \
         .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 

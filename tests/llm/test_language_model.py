@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelcast.llm.language_model import (
-    DISCOUNT, PARENT_DISCOUNT, corpus_scores, draw_tables, score_corpus, table_chances,
+    DISCOUNT, PARENT_DISCOUNT, PARENT_STRENGTH, STRENGTH, corpus_scores, draw_tables, score_corpus, table_chances,
 )
 
 
@@ -45,7 +45,7 @@ def test_frequent_dishes_have_as_many_tables_as_their_distribution():
                     spread = (share @ (tables - mean) ** 2) ** 0.5
                     drawn = draw_tables(np.full(5000, float(customers)), np.full(5000, pull), keys, seating, 0)
                     assert abs(drawn.mean() - mean) < 0.05 * spread, (discount, customers, pull)
-                    assert abs(2 * drawn.std() - spread) < 0.1 * spread, (discount, customers, pull)
+                    assert abs(drawn.std() - spread) < 0.1 * spread, (discount, customers, pull)
             stay = np.log(np.maximum(customers - discount * tables, 1e-300))
             stay[customers + 1:] = -np.inf
             ways = np.logaddexp(np.append(-np.inf, ways[:-1]), ways + stay)
@@ -70,6 +70,67 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.75 < share < 1
 
 
+def plain_scores(train, texts, sweeps=60):
+    """Scores by a sampler that takes one customer at a time from its table and seats it again."""
+    pick, kinds = random.Random(3), len({w for text in train for w in text})
+    rooms, parent = {}, {}
+
+    def parent_chance(w):
+        tables = [n for sizes in parent.values() for n in sizes]
+        own = parent.get(w, [])
+        new = (PARENT_STRENGTH + PARENT_DISCOUNT * len(tables)) / (kinds + 1)
+        return (sum(own) - PARENT_DISCOUNT * len(own) + new) / (PARENT_STRENGTH + sum(tables))
+
+    def chance(u, w):
+        room = rooms.get(u, {})
+        own, tables = room.get(w, []), [n for sizes in room.values() for n in sizes]
+        left = (STRENGTH + DISCOUNT * len(tables)) * parent_chance(w)
+        return (sum(own) - DISCOUNT * len(own) + left) / (STRENGTH + sum(tables)), left
+
+    def sit(sizes, discount, left):
+        at = pick.choices(range(len(sizes) + 1), [*(n - discount for n in sizes), left])[0]
+        if at == len(sizes):
+            sizes.append(0)
+        sizes[at] += 1
+        return sizes[at] == 1
+
+    def leave(sizes):
+        at = pick.choices(range(len(sizes)), sizes)[0]
+        sizes[at] -= 1
+        return not sizes[at] and sizes.pop(at) == 0
+
+    def parent_left():
+        return (PARENT_STRENGTH + PARENT_DISCOUNT * sum(map(len, parent.values()))) / (kinds + 1)
+
+    customers, total = [(u, w) for text in train for u, w in zip([None, *text], text)], np.zeros(len(texts))
+    for sweep in range(sweeps):
+        for u, w in customers:
+            sizes = rooms.setdefault(u, {}).setdefault(w, [])
+            if sweep and leave(sizes):
+                leave(parent[w])
+            if sit(sizes, DISCOUNT, chance(u, w)[1]):
+                sit(parent.setdefault(w, []), PARENT_DISCOUNT, parent_left())
+        if sweep >= sweeps // 2:
+            total += [sum(math.log10(chance(u, w)[0]) for u, w in zip([None, *text], text)) for text in texts]
+    return total / (sweeps - sweeps // 2)
+
+
+def test_scores_are_near_those_of_a_plain_sampler(spark):
+    pick = random.Random(2)
+    texts = []
+    for _ in range(60):
+        words = ["w0"]
+        while len(words) < 12:
+            # Each word is mostly followed by the next two.
+            words.append(f"w{(int(words[-1][1:]) + pick.choice([1, 1, 1, 2, 7])) % 15}")
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    found = [r.score for r in score_corpus(docs, F.col("doc_id") < 40).orderBy("doc_id").collect()]
+    plain = plain_scores([[*t, None] for t in texts[:40]], [[*t, None] for t in texts])
+    assert abs(sum(found[40:]) / sum(plain[40:]) - 1) < 0.02
+    assert np.mean(np.abs(found - plain)) < 0.03 * abs(np.mean(plain))
+
+
 def test_held_out_texts(spark, sf_mid):
     rows = corpus_scores(spark, sf_mid).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > 0.95 * rows[1]
