@@ -194,12 +194,33 @@ def summed(packed: DataFrame, bits: int, width: int, results: int,
         .select("cohort", (F.shiftleft("part", narrow) + F.col("at")).alias("narrow"), "x.keys", "x.amounts")
     found = lists.groupBy("narrow").applyInPandas(add_up, SUMMED).groupBy("cohort", "part") \
         .agg(F.sort_array(F.collect_list(F.struct("narrow", "sums", "first", "total"))).alias("found"))
-    return stored(map_arrow(merged.select("cohort", "part", "blocks", "places").join(found, ["cohort", "part"]), hand_back,
-                            RETURNED), "sums")
+    return map_arrow(merged.select("cohort", "part", "blocks", "places").join(found, ["cohort", "part"]), hand_back, RETURNED)
+
+
+class Buckets:
+    """Tables with one row for each block, kept in buckets by block, so that joining them moves no rows."""
+
+    def __init__(self, spark: SparkSession, count: int):
+        self.spark, self.count, self.names = spark, count, []
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        self.names.append(f"{label}_{uuid.uuid4().hex}")
+        rows.write.bucketBy(self.count, "block").option("path", scratch_path(self.spark, label)) \
+            .option("compression", "zstd").saveAsTable(self.names[-1])
+        return self.spark.table(self.names[-1])
+
+    def keep_sums(self, sums: DataFrame) -> DataFrame:
+        """Every block's rows of ``summed`` in one list, ``parts``."""
+        return self.keep(sums.repartition(self.count, "block").groupBy("block").agg(
+            F.sort_array(F.collect_list(F.struct("part", "sums", "first", "total"))).alias("parts")), "sums")
+
+    def drop(self) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def totals(sums: DataFrame, width: int) -> list[float]:
-    row = sums.agg(*[F.sum(F.get("total", F.lit(i))) for i in range(width)]).first()
+    row = sums.select(F.explode("parts.total").alias("total")).agg(*[F.sum(F.get("total", F.lit(i))) for i in range(width)]).first()
     return [x or 0.0 for x in row]
 
 
@@ -330,29 +351,24 @@ def score_corpus(docs: DataFrame, train) -> DataFrame:
     ``train``, ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens``, ``base_score`` (log10 probability
     under single-word counts plus one), ``score`` (under the model) and ``perplexity``.
     """
-    spark, name = docs.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    spark = docs.sparkSession
     ship_package(spark)
     packed = pack_documents(docs, train)
-    # Kept in buckets by block, the documents stay where they are when sums come back to them.
-    buckets = max(4, min(4096, packed.rdd.getNumPartitions()))
-    packed.write.bucketBy(buckets, "block") \
-        .option("path", scratch_path(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
+    buckets = Buckets(spark, max(4, min(4096, packed.rdd.getNumPartitions())))
     try:
-        return score_blocks(spark.table(name), buckets)
+        return score_blocks(buckets.keep(packed, "blocks"), buckets)
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        buckets.drop()
 
 
-def score_blocks(blocks: DataFrame, buckets: int) -> DataFrame:
-    """:func:`score_corpus` for packed documents in a table with ``buckets`` buckets by block."""
+def score_blocks(blocks: DataFrame, buckets: Buckets) -> DataFrame:
+    """:func:`score_corpus` for packed documents."""
     bits = max(2, blocks.count().bit_length())
 
     def each(extra: dict[str, DataFrame], work: Callable[[dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         joined = blocks
         for column, sums in extra.items():
-            parts = sums.repartition(buckets, "block").groupBy("block") \
-                .agg(F.sort_array(F.collect_list(F.struct("part", "sums", "first"))).alias(column))
-            joined = joined.join(parts, "block")
+            joined = joined.join(sums.withColumnRenamed("parts", column), "block")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -371,9 +387,9 @@ def score_blocks(blocks: DataFrame, buckets: int) -> DataFrame:
         keys, _, which = block.pair()
         yield from block.packed(keys, np.bincount(which[block.learned], minlength=len(keys))[:, None], bits)
 
-    words = summed(each({}, count_words, PACKED), bits, 1, 3,
-                   lambda keys, sums: np.hstack([sums, sums > 0, sums ** DISCOUNT]))
-    pairs = summed(each({}, count_pairs, PACKED), bits, 1, 1, lambda keys, sums: sums)
+    words = buckets.keep_sums(summed(each({}, count_words, PACKED), bits, 1, 3,
+                                     lambda keys, sums: np.hstack([sums, sums > 0, np.rint(sums ** DISCOUNT)])))
+    pairs = buckets.keep_sums(summed(each({}, count_pairs, PACKED), bits, 1, 1, lambda keys, sums: sums))
     tokens, vocabulary, guess = totals(words, 3)
     seating, parent_seating = table_chances(), table_chances(PARENT_DISCOUNT)
     start = PARENT_STRENGTH + PARENT_DISCOUNT * vocabulary
@@ -405,7 +421,8 @@ def score_blocks(blocks: DataFrame, buckets: int) -> DataFrame:
             pull = np.full(len(keys), start / (vocabulary + 1))
             return np.column_stack([sums, draw_tables(sums[:, 1], pull, keys, parent_seating, SWEEPS + sweep)])
 
-        states.append(summed(each({"pairs": pairs, "state": states[-1]}, seat, PACKED), bits, 2, 3, seat_parent))
+        sums = summed(each({"pairs": pairs, "state": states[-1]}, seat, PACKED), bits, 2, 3, seat_parent)
+        states.append(buckets.keep_sums(sums))
         whole.append(totals(states[-1], 3))
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:
