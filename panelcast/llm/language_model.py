@@ -14,7 +14,9 @@ square root of n rows instead of n.  A frequent word is one entry in each list,
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import held_out, map_arrow, read_corpus_table, stored
+from panelcast.llm.common import briefly_stored, held_out, map_arrow, read_corpus_table, stored
 from panelcast.session import scratch_path, ship_package
 
 BLOCK_TOKENS = 1_000_000
@@ -59,6 +61,24 @@ def unsqueezed(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, where each stands first, and which of them every key is, as ``np.unique`` finds them.
+
+    Sorting numbers that hold a key's leading bits and its place is several times faster than sorting places by key.
+    Only keys that agree in all leading bits can come out of order.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    places = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (places & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    if (keys[order[1:]] < keys[order[:-1]]).any():
+        order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], which
+
+
 def pack_documents(docs: DataFrame, train) -> DataFrame:
     """Blocks of documents: ids, whether they are for training, lengths, tokens (places in ``hashes``), and the sorted
     hashes of the distinct words.  Every text ends with an end token, which also is the context of the next first word."""
@@ -66,7 +86,11 @@ def pack_documents(docs: DataFrame, train) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        count, known, ids, flags, parts, held = 0, {b"": 0}, [], [], [], 0
+        def numbers() -> defaultdict:
+            """Words by their number in the block, given out as they come; the end token is number 0."""
+            return defaultdict(itertools.count(1).__next__, {b"": 0})
+
+        count, known, ids, flags, parts, held = 0, numbers(), [], [], [], 0
 
         def block() -> pa.RecordBatch:
             hashes = np.fromiter((xxh64_intdigest(word) for word in known), np.uint64, len(known))
@@ -85,13 +109,13 @@ def pack_documents(docs: DataFrame, train) -> DataFrame:
             for doc_id, text, flag in zip(batch["doc_id"].to_pylist(), batch["text"], batch["train"].to_pylist()):
                 words = text.as_py().encode().lower().split()
                 words.append(b"")
-                parts.append(np.fromiter((known.setdefault(word, len(known)) for word in words), np.int32, len(words)))
+                parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
                 ids.append(doc_id)
                 flags.append(flag)
                 held += len(words)
                 if held >= BLOCK_TOKENS:
                     yield block()
-                    count, known, ids, flags, parts, held = count + 1, {b"": 0}, [], [], [], 0
+                    count, known, ids, flags, parts, held = count + 1, numbers(), [], [], [], 0
         if parts:
             yield block()
 
@@ -114,7 +138,7 @@ class Block:
         """Keys of the distinct pairs, where each stands first, and the pair of every token."""
         key = (self.hashes[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[self.tokens]) \
             * np.uint64(0xD6E8FEB86659FD93)
-        return np.unique(key ^ key >> np.uint64(32), return_index=True, return_inverse=True)
+        return distinct(key ^ key >> np.uint64(32))
 
     def packed(self, keys: np.ndarray, amounts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
         """Rows of ``PACKED``, one for each wide part; ``amounts`` has a row for each key."""
@@ -139,16 +163,16 @@ class Union:
     def __init__(self, keys: pd.Series, amounts: pd.Series, width: int):
         lists = [np.cumsum(unsqueezed(x, np.uint64)) for x in keys]
         values = np.concatenate([unsqueezed(x, float).reshape(width, -1).T for x in amounts])
-        self.keys, self.first, self.which = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        self.keys, self.first, self.which = distinct(np.concatenate(lists))
         self.sums = np.stack([np.bincount(self.which, column, len(self.keys)) for column in values.T], axis=1)
         self.cuts = np.cumsum([len(x) for x in lists])[:-1]
 
 
-def summed(packed: DataFrame, bits: int, width: int, results: int,
+def summed(buckets: Buckets, packed: DataFrame, bits: int, width: int, results: int,
            finish: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """For each block and wide part the sums over all blocks of the amounts of its keys, as ``finish(keys, sums)`` leaves
     them in ``results`` columns; ``first`` marks the keys for which no other block is marked.  ``total`` adds up the results
-    of all keys, spread over some of the rows."""
+    of all keys, spread over some of the rows.  ``buckets`` keeps the result, a block's rows in one list."""
     wide, narrow = bits // 2, bits - bits // 2
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -189,12 +213,13 @@ def summed(packed: DataFrame, bits: int, width: int, results: int,
                     # A key marked for one block of the cohort is not marked for the next.
                     first[own], total = False, None
 
-    merged = stored(packed.groupBy("cohort", "part").applyInPandas(merge, MERGED), "merged")
-    lists = merged.select("cohort", "part", F.posexplode(F.arrays_zip("keys", "amounts")).alias("at", "x")) \
-        .select("cohort", (F.shiftleft("part", narrow) + F.col("at")).alias("narrow"), "x.keys", "x.amounts")
-    found = lists.groupBy("narrow").applyInPandas(add_up, SUMMED).groupBy("cohort", "part") \
-        .agg(F.sort_array(F.collect_list(F.struct("narrow", "sums", "first", "total"))).alias("found"))
-    return map_arrow(merged.select("cohort", "part", "blocks", "places").join(found, ["cohort", "part"]), hand_back, RETURNED)
+    with briefly_stored(packed.groupBy("cohort", "part").applyInPandas(merge, MERGED), "merged") as merged:
+        lists = merged.select("cohort", "part", F.posexplode(F.arrays_zip("keys", "amounts")).alias("at", "x")) \
+            .select("cohort", (F.shiftleft("part", narrow) + F.col("at")).alias("narrow"), "x.keys", "x.amounts")
+        found = lists.groupBy("narrow").applyInPandas(add_up, SUMMED).groupBy("cohort", "part") \
+            .agg(F.sort_array(F.collect_list(F.struct("narrow", "sums", "first", "total"))).alias("found"))
+        places = merged.select("cohort", "part", "blocks", "places")
+        return buckets.keep_sums(map_arrow(places.join(found, ["cohort", "part"]), hand_back, RETURNED))
 
 
 class Buckets:
@@ -210,7 +235,7 @@ class Buckets:
         return self.spark.table(self.names[-1])
 
     def keep_sums(self, sums: DataFrame) -> DataFrame:
-        """Every block's rows of ``summed`` in one list, ``parts``."""
+        """Rows of ``RETURNED`` with each block's in one list, ``parts``."""
         return self.keep(sums.repartition(self.count, "block").groupBy("block").agg(
             F.sort_array(F.collect_list(F.struct("part", "sums", "first", "total"))).alias("parts")), "sums")
 
@@ -387,9 +412,9 @@ def score_blocks(blocks: DataFrame, buckets: Buckets) -> DataFrame:
         keys, _, which = block.pair()
         yield from block.packed(keys, np.bincount(which[block.learned], minlength=len(keys))[:, None], bits)
 
-    words = buckets.keep_sums(summed(each({}, count_words, PACKED), bits, 1, 3,
-                                     lambda keys, sums: np.hstack([sums, sums > 0, np.rint(sums ** DISCOUNT)])))
-    pairs = buckets.keep_sums(summed(each({}, count_pairs, PACKED), bits, 1, 1, lambda keys, sums: sums))
+    words = summed(buckets, each({}, count_words, PACKED), bits, 1, 3,
+                   lambda keys, sums: np.hstack([sums, sums > 0, np.rint(sums ** DISCOUNT)]))
+    pairs = summed(buckets, each({}, count_pairs, PACKED), bits, 1, 1, lambda keys, sums: sums)
     tokens, vocabulary, guess = totals(words, 3)
     seating, parent_seating = table_chances(), table_chances(PARENT_DISCOUNT)
     start = PARENT_STRENGTH + PARENT_DISCOUNT * vocabulary
@@ -421,8 +446,7 @@ def score_blocks(blocks: DataFrame, buckets: Buckets) -> DataFrame:
             pull = np.full(len(keys), start / (vocabulary + 1))
             return np.column_stack([sums, draw_tables(sums[:, 1], pull, keys, parent_seating, SWEEPS + sweep)])
 
-        sums = summed(each({"pairs": pairs, "state": states[-1]}, seat, PACKED), bits, 2, 3, seat_parent)
-        states.append(buckets.keep_sums(sums))
+        states.append(summed(buckets, each({"pairs": pairs, "state": states[-1]}, seat, PACKED), bits, 2, 3, seat_parent))
         whole.append(totals(states[-1], 3))
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:

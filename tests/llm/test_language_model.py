@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelcast.llm.language_model import (
-    DISCOUNT, PARENT_DISCOUNT, PARENT_STRENGTH, STRENGTH, corpus_scores, draw_tables, score_corpus, table_chances,
+    DISCOUNT, PARENT_DISCOUNT, PARENT_STRENGTH, STRENGTH, corpus_scores, distinct, draw_tables, score_corpus,
+    table_chances,
 )
 
 
@@ -140,3 +141,12 @@ def test_odd_tables(spark, docs, no_docs, corpus):
     assert score_corpus(no_docs, F.lit(True)).count() == 0
     assert score_corpus(docs, F.lit(True)).filter("score < 0").count() == len(corpus)
     assert score_corpus(docs, F.lit(False)).filter("n_known = 0 and train_tokens = 0").count() == len(corpus)
+
+
+def test_distinct_keys_equal_numpys():
+    pick = np.random.default_rng(5)
+    # Small numbers agree in all leading bits.
+    for top, n in ((5, 0), (5, 1), (5, 3000), (2 ** 40, 3000), (2 ** 64, 3000)):
+        keys = pick.integers(0, top, n, dtype=np.uint64)[pick.integers(0, max(n, 1), 2 * n)]
+        for found, wanted in zip(distinct(keys), np.unique(keys, return_index=True, return_inverse=True)):
+            assert found.tolist() == wanted.tolist()
