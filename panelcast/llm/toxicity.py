@@ -29,7 +29,6 @@ SECOND_PERSON = {
 }
 #: Letters of the word beginnings that may enter the lexicon beside whole words.
 STEMS = (4, 5, 6)
-LEXICON_ENTRIES = 5_000
 NEAR_WORDS = 5
 KNOWN_WORDS = 300_000
 
@@ -42,6 +41,7 @@ def forms(word: str) -> list[str]:
 def learn_lexicon(rows: DataFrame) -> dict[str, int]:
     """Entries found in at least 0.5 % of the toxic texts (and 3), and at least 20 times as often there as elsewhere.
 
+    So there are at most 200 times as many entries as an average toxic text has forms, however many texts there are.
     Those in at least 3 % have strength 1; the others have strength 2, since chance alone makes some of them.
     """
 
@@ -62,7 +62,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, int]:
     toxic, other = int(texts.get(1, 0)), int(texts.get(0, 0))
     share = (F.col("toxic") / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1))
     chosen = total.filter((F.col("form") != "") & (F.col("toxic") >= 0.005 * toxic) & (share >= 20))
-    return {row.form: 1 + (row.toxic < 0.03 * toxic) for row in chosen.orderBy(F.desc("toxic"), "form").limit(LEXICON_ENTRIES).collect()}
+    return {row.form: 1 + (row.toxic < 0.03 * toxic) for row in chosen.collect()}
 
 
 class Measures:
@@ -103,15 +103,16 @@ class Measures:
 def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a text is toxic, of every whole text.
 
-    ``labelled`` holds ``doc_id``, ``text`` and ``label``; see :func:`panelcast.llm.labelled.labelled_texts`.  A quarter
-    of it calibrates the trees fitted on the rest.  Empty and null texts are scored like any text without words; without
-    labelled rows every score is 0.5.
+    ``labelled`` holds ``doc_id``, ``text`` and ``label``; see :func:`panelcast.llm.labelled.labelled_texts`.  About a
+    quarter of it, by a hash of the id, calibrates the trees; the lexicon and the trees are learned from the rest.  Empty and
+    null texts are scored like any text without words; without rows to calibrate on every score is 0.5.
     """
-    measures = Measures(learn_lexicon(labelled))
-    features, labels = labelled_features(labelled, measures)
-    aside = np.arange(len(labels)) % 4 == 3
-    model = BoostedTrees(features[~aside], labels[~aside], Measures.DIRECTIONS)
-    knots = isotonic(model.margin(features[aside]), labels[aside]) if aside.any() else isotonic(np.zeros(0), labels)
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3
+    fitted, unseen = labelled.filter(~aside), labelled.filter(aside)
+    measures = Measures(learn_lexicon(fitted))
+    model = BoostedTrees(*labelled_features(fitted, measures), Measures.DIRECTIONS)
+    features, labels = labelled_features(unseen, measures)
+    knots = isotonic(model.margin(features) if len(labels) else labels, labels)
 
     def score(texts: list[str]) -> np.ndarray:
         return np.interp(model.margin(np.stack([measures(text) for text in texts])), *knots)

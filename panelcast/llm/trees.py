@@ -91,9 +91,9 @@ class BoostedTrees:
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Knots of a rising curve from scores to label shares, by pooling neighbours that fall.
 
-    Two invented rows, one of each label, keep the ends of the curve off 0 and 1.
+    Two invented rows, one of each label, keep the ends of the curve off 0 and 1.  Rows of equal score share a pool.
     """
-    order = np.argsort(scores, kind="stable")
+    order = np.lexsort((-labels, scores))
     pools: list[list[float]] = []  # label sum, rows, score sum
     for score, label in zip(scores[order], labels[order]):
         pools.append([label, 1, score])

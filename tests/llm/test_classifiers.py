@@ -33,6 +33,11 @@ def test_isotonic_rises():
     assert abs(np.interp(0.5, *knots) - 0.5) < 0.2
 
 
+def test_isotonic_pools_equal_scores():
+    x, share = isotonic(np.array([1.0, 1, 1, 1, 2, 2]), np.array([0.0, 1, 0, 0, 1, 1]))
+    assert x[0] == 1 and (x[1:] == 2).all() and share[0] == 1.5 / 5
+
+
 def test_statistics_equal_a_plain_count():
     pick = random.Random(4)
     for _ in range(200):
