@@ -32,3 +32,10 @@ def test_feature_rows_are_not_shuffled_after_their_windows(spark, no_broadcast):
     frame = datasets.period_split(datasets.training_frame(indicators.feature_table(prices, signals)))
     # Prices and signals by (symbol, date) for their join, then the joined rows by symbol for all windows.
     assert shuffles(frame) == 3
+
+
+def test_unscaling_does_not_shuffle_the_long_rows(spark, no_broadcast):
+    rows = spark.createDataFrame([], "symbol string, date date, split string, a double, b double")
+    scaled = datasets.scale_long(rows, ["a", "b"])
+    # Only the wide rows are shuffled, for the scaled values and for the statistics.
+    assert shuffles(datasets.invert_long(scaled, datasets.fit_scalers(rows, ["a", "b"]))) == 2
