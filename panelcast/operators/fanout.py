@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,9 @@ REPLY_SCHEMA = ("reply_id BIGINT, request_id BIGINT, symbol STRING, attempt INT,
 EPOCH, PARTITION_BITS, CALL_BITS = 1_577_836_800, 13, 20
 _last_load = 0
 
+# Replies leave a task in tables of about this many characters, so that it never holds the bodies of a whole batch of requests.
+PART_CHARS = 4_000_000
+
 
 def _next_load() -> int:
     """This second, or the one after the last load's if that was as late, so that no two loads share one."""
@@ -53,6 +56,19 @@ def linear_backoff(step: float) -> Callable[[int], float]:
     return lambda attempt: step * attempt
 
 
+def in_parts(replies: Iterable[dict], most_chars: int = PART_CHARS) -> Iterator[pd.DataFrame]:
+    """The replies in order, as tables that each end with the reply that brings their bodies to ``most_chars``."""
+    part, chars = [], 0
+    for reply in replies:
+        part.append(reply)
+        chars += len(reply["body"] or "") + len(reply["request"])
+        if chars >= most_chars:
+            yield pd.DataFrame(part)
+            part, chars = [], 0
+    if part:
+        yield pd.DataFrame(part)
+
+
 def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: Callable[[int], float],
              stop_on_rate_limit: bool = False, retry_if: Callable[[int, str], bool] | None = None,
              sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None,
@@ -71,11 +87,10 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
     concurrency = min(concurrency or requests.sparkSession.sparkContext.defaultParallelism, 1 << PARTITION_BITS)
     load = _next_load() << PARTITION_BITS + CALL_BITS
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         stopped: set[str] = set()
         limited, reply_id = False, load + (TaskContext.get().partitionId() << CALL_BITS)
         for batch in batches:
-            out = []
             for request in batch.sort_values(["symbol", "request_id"]).to_dict("records"):
                 symbol = request["symbol"]
                 if limited or symbol in stopped:
@@ -88,10 +103,9 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
                     except Exception as exc:  # a transport error counts as a failed attempt
                         status, body, when = 599, f"{type(exc).__name__}: {exc}", []
                     reply_id += 1
-                    out.append({"reply_id": reply_id, "request_id": request["request_id"], "symbol": symbol, "attempt": attempt,
-                                "status": int(status),
-                                "fetched_at": when[0] if when else dt.datetime.now(dt.timezone.utc),
-                                "body": body, "request": shown})
+                    yield {"reply_id": reply_id, "request_id": request["request_id"], "symbol": symbol, "attempt": attempt,
+                           "status": int(status), "fetched_at": when[0] if when else dt.datetime.now(dt.timezone.utc),
+                           "body": body, "request": shown}
                     if status == 429 and stop_on_rate_limit:
                         limited = True
                         break
@@ -101,12 +115,10 @@ def call_all(requests: DataFrame, provider: Provider, max_attempts: int, wait: C
                         sleep(wait(attempt))
                     elif stop_on_failure:
                         stopped.add(symbol)
-            if out:
-                yield pd.DataFrame(out)
 
     ship_package(requests.sparkSession)
     ordered = requests.repartition(concurrency, "symbol").sortWithinPartitions("symbol", "request_id")
-    return ordered.mapInPandas(run, REPLY_SCHEMA)
+    return ordered.mapInPandas(lambda batches: in_parts(answers(batches)), REPLY_SCHEMA)
 
 
 def call_saved(requests: DataFrame, provider: Provider, path: str, max_attempts: int, wait: Callable[[int], float],

@@ -73,3 +73,16 @@ def test_saved_calls_go_on_after_a_stop(spark, tmp_path):
     assert {name for name, n in calls.items() if n > 1} <= {"A6", "A7", "A8", "B4"}
     assert sorted((r.symbol, r.request_id) for r in found.filter("status = 200").collect()) == \
         [("A", i) for i in range(12)] + [("B", i) for i in range(4)]
+
+
+def test_replies_leave_before_all_calls_are_made():
+    made = []
+
+    def replies():
+        for i in range(10):
+            made.append(i)
+            yield {"request_id": i, "body": "x" * 100, "request": ""}
+
+    parts = fanout.in_parts(replies(), most_chars=250)
+    assert list(next(parts)["request_id"]) == [0, 1, 2] and made == [0, 1, 2]
+    assert [i for part in parts for i in part["request_id"]] == list(range(3, 10))
