@@ -49,9 +49,10 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest feature row of every symbol."""
     from panelcast.schemas import FEATURE_COLUMNS
 
+    # The row without a next one: the rows are already in date order and need no second sort.
     return (feature_table(spark, data_dir)
-            .withColumn("_rn", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc())))
-            .filter("_rn = 1").select(*FEATURE_COLUMNS))
+            .withColumn("_next", F.lead(F.lit(1)).over(Window.partitionBy("symbol").orderBy("date")))
+            .filter("_next is null").select(*FEATURE_COLUMNS))
 
 
 def build_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from panelcast.operators import datasets, indicators
+from panelcast.plans import features
 from panelcast.schemas import PRICES, SIGNAL_COLUMNS
 
 
@@ -19,11 +20,15 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def shuffles(df) -> int:
+def plan_of(df) -> str:
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         df.explain()
-    return plan.getvalue().count("Exchange hashpartitioning")
+    return plan.getvalue()
+
+
+def shuffles(df) -> int:
+    return plan_of(df).count("Exchange hashpartitioning")
 
 
 def test_feature_rows_are_not_shuffled_after_their_windows(spark, no_broadcast):
@@ -34,6 +39,10 @@ def test_feature_rows_are_not_shuffled_after_their_windows(spark, no_broadcast):
     assert shuffles(frame) == 3
 
 
+def test_feature_rows_are_not_sorted_again_for_the_newest_ones(spark, sf_small):
+    assert "DESC" not in plan_of(features.latest_features(spark, sf_small))
+
+
 def test_unscaling_does_not_shuffle_the_long_rows(spark, no_broadcast):
     rows = spark.createDataFrame([], "symbol string, date date, split string, a double, b double")
     scaled = datasets.scale_long(rows, ["a", "b"])
