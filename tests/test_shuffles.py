@@ -43,7 +43,7 @@ def test_feature_rows_are_not_sorted_again_for_the_newest_ones(spark, sf_small):
     assert "DESC" not in plan_of(features.latest_features(spark, sf_small))
 
 
-@pytest.mark.parametrize("job", [features.next_step_windows])
+@pytest.mark.parametrize("job", [features.next_step_windows, features.next_close_dataset])
 def test_indicator_rows_are_not_shuffled_after_their_windows(spark, sf_small, job):
     # The plan starts with the last step.
     last_steps, before_the_last_shuffle = plan_of(job(spark, sf_small)).split("Exchange hashpartitioning(symbol", 1)
