@@ -72,29 +72,34 @@ class Network:
         return (rows - self.t["features_scaler.mean"]) / self.t["features_scaler.scale"]
 
     def predict(self, rows: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-        """Target values for the windows of ``length`` standardised rows that end at the rows ``ends``."""
+        """Target values for the windows of ``length`` standardised rows that end at the rows ``ends``, which are consecutive."""
         t, norm = self.t, "input_proj.1."
         x = self._linear("input_proj.0", rows)
         x = (x - t[norm + "running_mean"]) / np.sqrt(t[norm + "running_var"] + EPSILON) * t[norm + "weight"] + t[norm + "bias"]
         x = np.maximum(x, 0)
-        # Rows are projected once, although they are in many windows.
-        steps = [x[ends - length + 1 + i] for i in range(length)]
+        steps, first, n_windows = [None] * length, ends[0] - length + 1, len(ends)
         for n in range(self.layers):
-            into, back = t[f"lstm.weight_ih_l{n}"].T, t[f"lstm.weight_hh_l{n}"].T
-            bias = t[f"lstm.bias_ih_l{n}"] + t[f"lstm.bias_hh_l{n}"]
-            h = c = np.zeros((len(ends), back.shape[0]))
+            # sigmoid(x) = (1 + tanh(x / 2)) / 2, so with halved weights one tanh does for all gates.
+            half = np.repeat([0.5, 0.5, 1.0, 0.5], t[f"lstm.weight_hh_l{n}"].shape[1])[:, None]
+            into, back = half * t[f"lstm.weight_ih_l{n}"], half * t[f"lstm.weight_hh_l{n}"]
+            bias = half * (t[f"lstm.bias_ih_l{n}"] + t[f"lstm.bias_hh_l{n}"])[:, None]
+            # Rows enter the first layer once, although they are in many windows.
+            entered = into @ x.T + bias if n == 0 else None
+            h = c = np.zeros((back.shape[1], n_windows))
             for i, step in enumerate(steps):
-                put, forget, cell, out = np.split(step @ into + h @ back + bias, 4, axis=1)
-                c = _sigmoid(forget) * c + _sigmoid(put) * np.tanh(cell)
-                steps[i] = h = _sigmoid(out) * np.tanh(c)
-        y = self._linear("output_layer.3", np.maximum(self._linear("output_layer.0", steps[-1]), 0))
+                gates = back @ h
+                if n == 0:
+                    gates += entered[:, first + i:first + i + n_windows]
+                else:
+                    gates += into @ step
+                    gates += bias
+                put, forget, cell, out = np.split(np.tanh(gates, out=gates), 4)
+                c = 0.5 * ((1 + forget) * c + (1 + put) * cell)
+                steps[i] = h = 0.5 * (1 + out) * np.tanh(c)
+        y = self._linear("output_layer.3", np.maximum(self._linear("output_layer.0", steps[-1].T), 0))
         return y * t["targets_scaler.scale"] + t["targets_scaler.mean"]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
-
-
 def scorable_models(models: DataFrame, weights: DataFrame) -> DataFrame:
     """``models`` whose run has a complete and fitting network, with its ``tensors``.
 
@@ -199,6 +204,7 @@ def feature_gains(scores: DataFrame) -> DataFrame:
     keys = ["name", "version", "target"]
     found = scores.filter("predicted is not null and actual is not null").groupBy(*keys, "held") \
         .agg(F.count(F.lit(1)).alias("n"), F.avg(error * error).alias("mse"))
-    whole = found.filter("held is null").select(*keys, "n", "mse")
-    held = found.filter("held is not null").select(*keys, F.col("held").alias("feature"), F.col("mse").alias("mse_without"))
-    return whole.join(held, keys).select(*keys, "feature", "n", "mse", "mse_without")
+    # The error as it is comes from a window and not from a join, for which the models would predict everything twice.
+    whole = F.max(F.when(F.col("held").isNull(), F.struct("n", "mse"))).over(Window.partitionBy(*keys))
+    return found.withColumn("whole", whole).filter("held is not null and whole is not null") \
+        .select(*keys, F.col("held").alias("feature"), "whole.n", "whole.mse", F.col("mse").alias("mse_without"))

@@ -141,3 +141,9 @@ def test_jobs_agree_with_each_other(spark):
     assert best and {r.name for r in best} == {r.name for r in best if r.best}
     gains = jobs.feature_importance(spark, DATA).collect()
     assert gains and len({(r.name, r.version, r.target, r.n, r.mse) for r in gains}) == len({(r.name, r.version, r.target) for r in gains})
+
+
+def test_models_predict_once_for_the_gains_of_their_features(spark):
+    scores = spark.createDataFrame([], networks.SCORES + ", actual double")
+    predicted = scores.mapInArrow(lambda batches: batches, scores.schema)
+    assert networks.feature_gains(predicted)._jdf.queryExecution().executedPlan().toString().count("MapInArrow ") == 1
